@@ -54,20 +54,26 @@ def first_arrival(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return df.withColumn("_arrival", F.row_number().over(w)).where(F.col("_arrival") == 1).drop("_arrival")
 
 
-def valid_readings(telemetry: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def valid_readings(telemetry: DataFrame, columns: Sequence[str] | None = None, nan_as_null: bool = True) -> DataFrame:
     """One row per (turbine_id, ts): rows without a time dropped, the earliest ingested copy kept.
 
-    ``columns`` narrows the measurement columns carried along, so the shuffle moves only what a
-    job needs. NaN in double columns becomes NULL.
+    ``columns`` narrows the measurement columns carried along, so the scan reads and the shuffle
+    moves only what a job needs. Copies tied on ``ingested_at`` are resolved towards the most
+    complete one (fewest NULLs among the carried columns), then by the values in schema order.
+    NaN in double columns becomes NULL unless ``nan_as_null`` is false.
     """
     keep = list(columns) if columns is not None else [c for c in telemetry.columns if c not in ("turbine_id", "ts")]
     base = ["turbine_id", "ts"]
     cols = base + [c for c in keep if c not in base]
     if "ingested_at" not in cols:
         cols.append("ingested_at")
-    df = nans_to_nulls(telemetry.where(F.col("ts").isNotNull()).select(*cols))
-    tiebreak = [F.col(c).asc_nulls_last() for c in cols if c not in ("turbine_id", "ts", "ingested_at")]
-    out = first_arrival(df, base, [F.col("ingested_at").asc_nulls_last(), *tiebreak])
+    df = telemetry.where(F.col("ts").isNotNull()).select(*cols)
+    if nan_as_null:
+        df = nans_to_nulls(df)
+    values = [c for c in telemetry.columns if c in cols and c not in ("turbine_id", "ts", "ingested_at")]
+    gaps = sum((F.col(c).isNull().cast("int") for c in values), F.lit(0))
+    order = [F.col("ingested_at").asc_nulls_last(), gaps.asc(), *[F.col(c).asc_nulls_last() for c in values]]
+    out = first_arrival(df, base, order)
     wanted = base + [c for c in keep if c not in base]
     return out.select(*wanted)
 

@@ -18,7 +18,8 @@ def nan_as_null(column: str) -> str:
     """
     return f"CASE WHEN lower(CAST({column} AS VARCHAR)) = 'nan' THEN NULL ELSE {column} END"
 
-# Readings: rows with a time, NaN as NULL (tested as text, see nan_as_null), the first-ingested copy per (turbine_id, ts).
+# Readings: rows with a time, NaN as NULL (tested as text, see nan_as_null), the first-ingested copy per
+# (turbine_id, ts); copies tied on ingested_at resolve to the most complete, then by value.
 READINGS = """
 readings AS (
   SELECT * EXCLUDE (rn) FROM (
@@ -37,8 +38,14 @@ readings AS (
       CASE WHEN lower(CAST(wind_direction AS VARCHAR)) = 'nan' THEN NULL ELSE wind_direction END AS wind_direction,
       CASE WHEN lower(CAST(power_kw AS VARCHAR)) = 'nan' THEN NULL ELSE power_kw END AS power_kw,
       fault_code, ingested_at,
-      row_number() OVER (PARTITION BY turbine_id, ts ORDER BY ingested_at, temp_c, wind_speed, wind_speed_std,
-                         rotor_rpm, generator_rpm, rainfall, power_kw, site, farm_id) AS rn
+      row_number() OVER (PARTITION BY turbine_id, ts ORDER BY ingested_at,
+        (site IS NULL)::INT + (farm_id IS NULL)::INT + (temp_c IS NULL)::INT + (wind_speed IS NULL)::INT
+        + (wind_speed_std IS NULL)::INT + (rotor_rpm IS NULL)::INT + (generator_rpm IS NULL)::INT
+        + (rainfall IS NULL)::INT + (pitch_target IS NULL)::INT + (pitch_1 IS NULL)::INT + (pitch_2 IS NULL)::INT
+        + (pitch_3 IS NULL)::INT + (gear_oil_c IS NULL)::INT + (wind_direction IS NULL)::INT
+        + (power_kw IS NULL)::INT + (fault_code IS NULL)::INT,
+        site, farm_id, temp_c, wind_speed, wind_speed_std, rotor_rpm, generator_rpm, rainfall, pitch_target,
+        pitch_1, pitch_2, pitch_3, gear_oil_c, wind_direction, power_kw, fault_code) AS rn
     FROM telemetry WHERE ts IS NOT NULL) r
   WHERE rn = 1
 )"""
