@@ -126,6 +126,11 @@ def icing_flag(air_temp_c: Column | str, wind_icefree: Column | str, wind: Colum
     return F.when(cond, F.lit(1)).otherwise(F.lit(0))
 
 
+def met_turbulence(wind_std: Column | str, wind: Column | str) -> Column:
+    """Turbulence intensity of a met-mast anemometer; NULL when the mean speed is 0 or missing."""
+    return F.try_divide(_col(wind_std), _col(wind))
+
+
 def wind_shear(v_high: Column | str, v_low: Column | str, z_high: float = 80.0, z_low: float = 40.0) -> Column:
     """Power-law shear exponent ``ln(v_hi / v_lo) / ln(z_hi / z_lo)``; NULL unless both speeds are positive."""
     hi, lo = _col(v_high), _col(v_low)
