@@ -14,8 +14,8 @@ ASSET_COLUMNS = ["turbine_id", "farm_id", "site", "elevation_m", "model_id", "oe
 def turbine_dims(turbines: DataFrame, turbine_models: DataFrame) -> DataFrame:
     """Register attributes used by the snapshot: model, maker, commissioning date, rotor diameter."""
     models = turbine_models.dropDuplicates(["model_id"]).select("model_id", "rotor_diameter_m", "hub_height_m", "rated_kw")
-    reg = register(turbines).select("turbine_id", "farm_id", "model_id", "oem_id",
-                                    iso_date("cod_date").alias("commissioned_on"))
+    reg = register(turbines, ["farm_id", "model_id", "oem_id", "cod_date"]).select(
+        "turbine_id", "farm_id", "model_id", "oem_id", iso_date("cod_date").alias("commissioned_on"))
     return reg.join(models, "model_id", "left")
 
 

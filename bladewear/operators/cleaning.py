@@ -54,13 +54,20 @@ def first_arrival(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return df.withColumn("_arrival", F.row_number().over(w)).where(F.col("_arrival") == 1).drop("_arrival")
 
 
-def valid_readings(telemetry: DataFrame, columns: Sequence[str] | None = None, nan_as_null: bool = True) -> DataFrame:
+def valid_readings(telemetry: DataFrame, columns: Sequence[str] | None = None, nan_as_null: bool = True,
+                   with_day: bool = False) -> DataFrame:
     """One row per (turbine_id, ts): rows without a time dropped, the earliest ingested copy kept.
 
     ``columns`` narrows the measurement columns carried along, so the scan reads and the shuffle
     moves only what a job needs. Copies tied on ``ingested_at`` are resolved towards the most
     complete one (fewest NULLs among the carried columns), then by the values in schema order.
     NaN in double columns becomes NULL unless ``nan_as_null`` is false.
+
+    Rows are hash-partitioned once by (turbine_id, day of ts). That key is as fine as a day of
+    one turbine's logger, so a turbine holding a large share of all rows still spreads over
+    as many tasks as it has days, and it already clusters every later per-turbine, per-day
+    aggregation: a job that groups by ``day`` (``with_day=True`` keeps that column) pays a
+    single shuffle of raw rows for both the de-duplication and its daily totals.
     """
     keep = list(columns) if columns is not None else [c for c in telemetry.columns if c not in ("turbine_id", "ts")]
     base = ["turbine_id", "ts"]
@@ -73,8 +80,9 @@ def valid_readings(telemetry: DataFrame, columns: Sequence[str] | None = None, n
     values = [c for c in telemetry.columns if c in cols and c not in ("turbine_id", "ts", "ingested_at")]
     gaps = sum((F.col(c).isNull().cast("int") for c in values), F.lit(0))
     order = [F.col("ingested_at").asc_nulls_last(), gaps.asc(), *[F.col(c).asc_nulls_last() for c in values]]
-    out = first_arrival(df, base, order)
-    wanted = base + [c for c in keep if c not in base]
+    df = df.withColumn("day", F.to_date("ts")).repartition("turbine_id", "day")
+    out = first_arrival(df, ["turbine_id", "day", "ts"], order)
+    wanted = base + [c for c in keep if c not in base] + (["day"] if with_day else [])
     return out.select(*wanted)
 
 
@@ -84,16 +92,23 @@ def normalise_code(c: Column | str, upper: bool = False) -> Column:
     return F.upper(col) if upper else F.lower(col)
 
 
-def distinct_defects(defects: DataFrame) -> DataFrame:
-    """One row per defect_id; repeated deliveries are exact copies."""
-    return defects.dropDuplicates(["defect_id"])
+def distinct_defects(defects: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per defect_id; repeated deliveries are exact copies.
+
+    With ``columns``, the rows are narrowed first and de-duplicated as whole rows, a hash
+    aggregation over just those columns (copies agree on every column, so on any subset).
+    """
+    if columns is None:
+        return defects.dropDuplicates(["defect_id"])
+    cols = ["defect_id"] + [c for c in columns if c != "defect_id"]
+    return defects.select(*cols).distinct()
 
 
 def distinct_score_scales(score_scales: DataFrame) -> DataFrame:
     return score_scales.dropDuplicates(["vendor", "vendor_score"])
 
 
-def harmonised_defects(defects: DataFrame, score_scales: DataFrame) -> DataFrame:
+def harmonised_defects(defects: DataFrame, score_scales: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Distinct defects with site trimmed and upper-cased and severity on the common scale.
 
     A NULL severity is looked up in the grade table by (vendor, vendor_score). The grade table is
@@ -102,7 +117,9 @@ def harmonised_defects(defects: DataFrame, score_scales: DataFrame) -> DataFrame
     """
     scales = distinct_score_scales(score_scales).select(
         "vendor", "vendor_score", F.col("severity").alias("mapped_severity"))
-    d = distinct_defects(defects).join(scales, ["vendor", "vendor_score"], "left")
+    if columns is not None:
+        columns = list(dict.fromkeys([*columns, "site", "severity", "vendor", "vendor_score"]))
+    d = distinct_defects(defects, columns).join(scales, ["vendor", "vendor_score"], "left")
     return d.withColumns({
         "site": normalise_code("site", upper=True),
         "reported_severity": F.col("severity"),
@@ -110,9 +127,15 @@ def harmonised_defects(defects: DataFrame, score_scales: DataFrame) -> DataFrame
     })
 
 
-def register(turbines: DataFrame) -> DataFrame:
-    """The asset register with exact copies removed, one row per turbine_id."""
-    return turbines.dropDuplicates(["turbine_id"])
+def register(turbines: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The asset register with exact copies removed, one row per turbine_id.
+
+    With ``columns`` the sheet is narrowed first and de-duplicated as whole rows (copies agree
+    on every column).
+    """
+    if columns is None:
+        return turbines.dropDuplicates(["turbine_id"])
+    return turbines.select("turbine_id", *[c for c in columns if c != "turbine_id"]).distinct()
 
 
 def iso_date(c: Column | str) -> Column:

@@ -16,7 +16,7 @@ ZERO_FILLED = ["temp_c", "wind_speed", "wind_speed_std", "rotor_rpm", "generator
 def rotor_diameters(turbines: DataFrame, turbine_models: DataFrame) -> DataFrame:
     """turbine_id -> model_id, rotor_diameter_m through the register (copies counted once)."""
     models = turbine_models.dropDuplicates(["model_id"]).select("model_id", "rotor_diameter_m")
-    return register(turbines).select("turbine_id", "model_id").join(models, "model_id", "left")
+    return register(turbines, ["model_id"]).join(models, "model_id", "left")
 
 
 def with_rotor_diameter(df: DataFrame, turbines: DataFrame, turbine_models: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ def erosion_defects(defects: DataFrame, score_scales: DataFrame, site: str | Non
     Both bounds are strict and a NULL fails either test. ``site`` is compared after trimming and
     ignoring case.
     """
-    d = harmonised_defects(defects, score_scales)
+    d = harmonised_defects(defects, score_scales, ["site", "farm_id", "turbine_id", "inspected_on", "defect_distance"])
     kept = d.where((F.col("severity") > F.lit(severity_above)) & (F.col("defect_distance") > F.lit(float(distance_above))))
     if site is not None:
         kept = kept.where(F.col("site") == F.lit(site.strip().upper()))

@@ -41,7 +41,7 @@ def inspection_history(tables: FleetTables, stress_wind_min: float = STRESS_WIND
     readings = exposure_readings(tables.telemetry, extra=["fault_code"])
     stressed = (F.col("wind_speed") >= F.lit(stress_wind_min)) | (F.col("turbulence") >= F.lit(stress_turbulence_min))
     high = F.col("wind_speed") >= F.lit(high_wind_min)
-    daily = daily_totals(readings, READING_KEY, F.to_date("ts"), {
+    daily = daily_totals(readings, READING_KEY, "day", {
         "readings": F.count(F.lit(1)),
         "turbulence_sum": F.sum("turbulence"),
         "turbulence_n": F.count("turbulence"),
@@ -52,7 +52,7 @@ def inspection_history(tables: FleetTables, stress_wind_min: float = STRESS_WIND
         "fault_readings": F.count("fault_code"),
     })
     first_seen = (readings.where(F.col("fault_code").isNotNull())
-                  .groupBy(*READING_KEY, "fault_code").agg(F.min(F.to_date("ts")).alias("first_day")))
+                  .groupBy(*READING_KEY, "fault_code").agg(F.min("day").alias("first_day")))
     new_codes = daily_totals(first_seen, READING_KEY, "first_day", {"new_fault_codes": F.count(F.lit(1))})
     events = daily.unionByName(new_codes, allowMissingColumns=True)
     acc = accumulate_before(events, insp, READING_KEY, "inspected_on", _HISTORY_METRICS)

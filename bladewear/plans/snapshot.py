@@ -31,9 +31,9 @@ SNAPSHOT_COLUMNS = ["site", "farm_id", "turbine_id", "inspected_on", "severity",
 
 
 def exposure_readings(telemetry: DataFrame, extra: list[str] | None = None, physical: bool = False) -> DataFrame:
-    """Valid readings with their exposure terms (``turbulence``, ``rain_rpm``)."""
+    """Valid readings with their exposure terms (``turbulence``, ``rain_rpm``) and their ``day``."""
     cols = EXPOSURE_INPUTS + [c for c in (extra or []) if c not in EXPOSURE_INPUTS]
-    return exposure_terms(valid_readings(telemetry, cols), physical=physical)
+    return exposure_terms(valid_readings(telemetry, cols, with_day=True), physical=physical)
 
 
 def exposure_daily(readings: DataFrame, keys: list[str] | None = None, extra: dict | None = None) -> DataFrame:
@@ -44,7 +44,7 @@ def exposure_daily(readings: DataFrame, keys: list[str] | None = None, extra: di
         "rain_rpm_sum": F.sum("rain_rpm"),
     }
     metrics.update(extra or {})
-    return daily_totals(readings, keys or READING_KEY, F.to_date("ts"), metrics)
+    return daily_totals(readings, keys or READING_KEY, "day", metrics)
 
 
 def with_assets(df: DataFrame, turbines: DataFrame, turbine_models: DataFrame, physical: bool = False) -> DataFrame:
@@ -78,8 +78,8 @@ def inspections_without_history(tables: FleetTables) -> DataFrame:
     turbine's telemetry is from covering them.
     """
     insp = inspection_severity(tables.defects, tables.score_scales).drop("defects")
-    readings = valid_readings(tables.telemetry, ["site"])
-    daily = daily_totals(readings, READING_KEY, F.to_date("ts"), {"readings": F.count(F.lit(1)), "first_ts": F.min("ts")})
+    readings = valid_readings(tables.telemetry, ["site"], with_day=True)
+    daily = daily_totals(readings, READING_KEY, "day", {"readings": F.count(F.lit(1)), "first_ts": F.min("ts")})
     acc = inspection_exposure(insp, daily, ["readings"])
     firsts = daily.groupBy(*READING_KEY).agg(F.min("first_ts").alias("first_reading_ts"))
     missing = acc.where(F.col("readings").isNull() | (F.col("readings") == 0))

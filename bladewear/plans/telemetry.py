@@ -50,7 +50,7 @@ def fatigue_timeline(tables: FleetTables) -> DataFrame:
     bounded by the calendar, not by how often a turbine logs.
     """
     r = exposure_readings(tables.telemetry)
-    daily = r.groupBy("turbine_id", F.to_date("ts").alias("day")).agg(
+    daily = r.groupBy("turbine_id", "day").agg(
         F.count(F.lit(1)).alias("readings"),
         F.sum("turbulence").alias("turbulence_day"),
         F.sum("rain_rpm").alias("rain_rpm_day"))
@@ -68,8 +68,8 @@ def tip_speed_profile(tables: FleetTables) -> DataFrame:
     scaled afterwards. The model plateau is a grouped maximum joined back, not a window over all
     turbines of a model.
     """
-    r = fill_zero(valid_readings(tables.telemetry, ["rotor_rpm"]), ["rotor_rpm"])
-    daily = r.groupBy("turbine_id", F.to_date("ts").alias("day")).agg(
+    r = fill_zero(valid_readings(tables.telemetry, ["rotor_rpm"], with_day=True), ["rotor_rpm"])
+    daily = r.groupBy("turbine_id", "day").agg(
         F.avg(F.when(F.col("rotor_rpm") > 0, F.col("rotor_rpm"))).alias("rpm_mean"),
         F.max("rotor_rpm").alias("rpm_max"))
     listed = _listed_models(tables)
@@ -108,9 +108,9 @@ def ten_minute_start(ts: Column, minutes: int) -> Column:
 
 def telemetry_coverage(tables: FleetTables) -> DataFrame:
     """Share of the ten-minute grid each turbine's telemetry covers per day, and late arrivals."""
-    r = valid_readings(tables.telemetry, ["ingested_at"])
+    r = valid_readings(tables.telemetry, ["ingested_at"], with_day=True)
     late = F.col("ingested_at") > F.col("ts") + F.expr("INTERVAL 1 HOUR")
-    return (r.groupBy("turbine_id", F.to_date("ts").alias("day")).agg(
+    return (r.groupBy("turbine_id", "day").agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_distinct(ten_minute_start(F.col("ts"), 10)).alias("slots"),
         F.count_if(late).alias("late_readings"))
@@ -224,9 +224,8 @@ def rain_episodes(tables: FleetTables, gap_minutes: int = 30) -> DataFrame:
     of readings, and a turbine's calendar of rainy days.
     """
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
-    r = valid_readings(tables.telemetry, ["wind_speed", "rotor_rpm", "rainfall"])
+    r = valid_readings(tables.telemetry, ["wind_speed", "rotor_rpm", "rainfall"], with_day=True)
     rainy = (r.where(F.col("rainfall") > 0)
-             .withColumn("day", F.to_date("ts"))
              .withColumn("wind_speed", F.coalesce(F.col("wind_speed"), F.lit(0.0)))
              .withColumn("rain_rpm", (F.col("rainfall") + F.lit(1.0)) * F.coalesce(F.col("rotor_rpm"), F.lit(0.0))))
     w_day = Window.partitionBy("turbine_id", "day").orderBy("ts")
