@@ -62,10 +62,16 @@ class SnapshotState:
 
 
 def _new_readings(state: SnapshotState, telemetry: DataFrame, run: int) -> DataFrame:
+    """Readings of a slice whose (turbine_id, ts) no earlier run recorded.
+
+    The key ledger is partitioned by month of ts, so the anti-join reads only the months the
+    slice touches (dynamic partition pruning on ``kmonth``).
+    """
     spark = telemetry.sparkSession
-    batch = exposure_terms(valid_readings(telemetry, EXPOSURE_INPUTS)).withColumn("kday", F.to_date("ts"))
-    seen = st.before(state.table(spark, "reading_keys", KEYS, T.StructField("kday", T.DateType())), run)
-    return batch.join(seen.select("turbine_id", "ts", "kday"), ["turbine_id", "ts", "kday"], "left_anti")
+    batch = exposure_terms(valid_readings(telemetry, EXPOSURE_INPUTS, with_day=True)).withColumn(
+        "kmonth", F.trunc("day", "month"))
+    seen = st.before(state.table(spark, "reading_keys", KEYS, T.StructField("kmonth", T.DateType())), run)
+    return batch.join(seen.select("turbine_id", "ts", "kmonth"), ["turbine_id", "ts", "kmonth"], "left_anti")
 
 
 def apply_run(state: SnapshotState, run: int, defects: DataFrame, telemetry: DataFrame, turbines: DataFrame,
@@ -74,8 +80,8 @@ def apply_run(state: SnapshotState, run: int, defects: DataFrame, telemetry: Dat
     spark = defects.sparkSession
 
     fresh = _new_readings(state, telemetry, run).persist()
-    st.write_run(fresh.select("turbine_id", "ts", "kday"), state.path("reading_keys"), run, ["kday"])
-    daily = fresh.groupBy("site", "turbine_id", F.to_date("ts").alias(DAY)).agg(
+    st.write_run(fresh.select("turbine_id", "ts", "kmonth"), state.path("reading_keys"), run, ["kmonth"])
+    daily = fresh.groupBy("site", "turbine_id", F.col("day").alias(DAY)).agg(
         F.count(F.lit(1)).alias("readings"), F.sum("turbulence").alias("turbulence_sum"),
         F.sum("rain_rpm").alias("rain_rpm_sum"))
     st.write_run(daily, state.path("daily"), run)

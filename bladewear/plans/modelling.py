@@ -39,7 +39,8 @@ class TrainingSettings:
     candidates: int = 2
     max_iter: int = 100
     step_size: float = 0.1
-    parallelism: int = 6
+    parallelism: int = 8
+    refit_all: bool = True
     depths: tuple[int, ...] = field(default_factory=lambda: tuple(DEPTHS))
 
     def drawn_depths(self) -> list[int]:
@@ -87,7 +88,8 @@ def feature_pipeline(settings: TrainingSettings, max_depth: int = 5) -> tuple[Pi
     encoder = OneHotEncoder(inputCols=["model_index"], outputCols=["model_vec"], dropLast=True, handleInvalid="keep")
     assembler = VectorAssembler(inputCols=NUMERIC_FEATURES + ["model_vec"], outputCol="features", handleInvalid="keep")
     gbt = GBTRegressor(featuresCol="features", labelCol=LABEL, lossType="squared", maxIter=settings.max_iter,
-                       stepSize=settings.step_size, maxDepth=max_depth, seed=settings.seed, checkpointInterval=10)
+                       stepSize=settings.step_size, maxDepth=max_depth, seed=settings.seed, checkpointInterval=10,
+                       cacheNodeIds=True)
     return Pipeline(stages=[indexer, encoder, assembler, gbt]), gbt
 
 
@@ -110,8 +112,10 @@ def fit_severity_model(train: DataFrame, settings: TrainingSettings) -> Severity
     """Cross-validate the drawn depths on turbine folds, refit the best on all training rows.
 
     All (depth, fold) fits are independent Spark jobs, so they are submitted together from a
-    thread pool (the same scheme MLlib's tuners use for parallel candidates); the refit of the
-    chosen depth runs after them. Ties on the mean MSE go to the smaller depth.
+    thread pool (the same scheme MLlib's tuners use for parallel candidates). With
+    ``refit_all`` every candidate is also refitted on all training rows alongside the folds and
+    the chosen one is kept: one extra fit of compute for not waiting on a sequential refit.
+    Ties on the mean MSE go to the smaller depth.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -124,13 +128,18 @@ def fit_severity_model(train: DataFrame, settings: TrainingSettings) -> Severity
         fitted = pipeline.fit(data.where(F.col("fold") != fold), {gbt.maxDepth: depth})
         return float(evaluator.evaluate(fitted.transform(data.where(F.col("fold") == fold))))
 
+    def full_fit(depth: int):
+        return pipeline.fit(data, {gbt.maxDepth: depth})
+
     jobs = [(d, k) for d in depths for k in range(settings.folds)]
-    workers = max(1, min(len(jobs), settings.parallelism))
+    workers = max(1, min(len(jobs) + len(depths), settings.parallelism))
     with ThreadPoolExecutor(max_workers=workers) as pool:
-        scores = list(pool.map(lambda job: fold_mse(*job), jobs))
-    metrics = [sum(scores[i * settings.folds:(i + 1) * settings.folds]) / settings.folds for i in range(len(depths))]
-    best = min(range(len(depths)), key=lambda i: (metrics[i], depths[i]))
-    model = pipeline.fit(data, {gbt.maxDepth: depths[best]})
+        fold_runs = [pool.submit(fold_mse, d, k) for d, k in jobs]
+        refits = {d: pool.submit(full_fit, d) for d in depths} if settings.refit_all else {}
+        scores = [f.result() for f in fold_runs]
+        metrics = [sum(scores[i * settings.folds:(i + 1) * settings.folds]) / settings.folds for i in range(len(depths))]
+        best = min(range(len(depths)), key=lambda i: (metrics[i], depths[i]))
+        model = refits[depths[best]].result() if refits else full_fit(depths[best])
     return SeverityModel(model=model, depths=depths, cv_mse=metrics, chosen_depth=depths[best], settings=settings)
 
 
