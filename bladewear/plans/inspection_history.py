@@ -274,3 +274,10 @@ def wear_rate_query(spark: SparkSession, root: str) -> DataFrame:
 def fatigue_as_of_query(spark: SparkSession, root: str) -> DataFrame:
     return fatigue_as_of(FleetTables(spark, root))
 
+
+
+def run_inspection_feature_table(spark: SparkSession, root: str, out: str) -> None:
+    """Write the wide per-inspection feature table, overwritten."""
+    from bladewear.sources import sinks
+
+    sinks.write_parquet(inspection_feature_table(FleetTables(spark, root)), out)

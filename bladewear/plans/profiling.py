@@ -264,3 +264,28 @@ def ordinal_encode_models_query(spark: SparkSession, root: str) -> DataFrame:
 
 def exposure_severity_correlation_query(spark: SparkSession, root: str) -> DataFrame:
     return exposure_severity_correlation(FleetTables(spark, root))
+
+
+def snapshot_from_sql(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
+    """The snapshot as published to a SQL table, conformed to the declared snapshot schema."""
+    from bladewear.sources import schemas, sinks
+
+    raw = sinks.read_sql_table(spark, url, table=table, properties=properties)
+    return sinks.conform(raw.toDF(*[c.lower() for c in raw.columns]), schemas.SNAPSHOT)
+
+
+def snapshot_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The snapshot from its CSV export, read with the declared schema."""
+    from bladewear.sources import schemas, sinks
+
+    return sinks.read_csv_export(spark, path, schemas.SNAPSHOT)
+
+
+def model_frame_report(snapshot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Row counts before and after cleaning, and NULLs per column of the snapshot."""
+    from bladewear.plans.quality import null_profile_of
+
+    frame = model_frame_of(snapshot)
+    counts = (snapshot.agg(F.lit("snapshot").alias("stage"), F.count(F.lit(1)).alias("row_count"))
+              .unionByName(frame.agg(F.lit("model_frame").alias("stage"), F.count(F.lit(1)).alias("row_count"))))
+    return counts, null_profile_of("snapshot", snapshot)

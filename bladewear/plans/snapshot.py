@@ -138,3 +138,26 @@ def daily_exposure_query(spark: SparkSession, root: str) -> DataFrame:
 
 def service_interval_snapshot_query(spark: SparkSession, root: str) -> DataFrame:
     return service_interval_snapshot(FleetTables(spark, root))
+
+
+def run_fleet_snapshot(spark: SparkSession, root: str, out: str, url: str | None = None, table: str = "SNAPSHOT",
+                       properties: dict[str, str] | None = None) -> DataFrame:
+    """The snapshot job: compute once, then export it per site, for the fleet and to SQL.
+
+    ``<out>/snapshot`` holds the computed table (Parquet), which every export then reads, so the
+    plan runs once however many sinks there are. ``<out>/by_site`` is CSV with a header, one
+    folder per site, replacing only the sites in this run; ``<out>/fleet`` is one CSV dataset,
+    overwritten; ``<out>/without_history`` lists the inspections skipped for lack of readings.
+    With ``url`` the snapshot is also written to the SQL table ``table``.
+    """
+    from bladewear.sources import schemas, sinks
+
+    tables = FleetTables(spark, root)
+    sinks.write_parquet(fleet_snapshot(tables), f"{out}/snapshot")
+    snap = spark.read.schema(schemas.SNAPSHOT).parquet(f"{out}/snapshot")
+    sinks.write_site_csv(snap, f"{out}/by_site")
+    sinks.write_fleet_csv(snap, f"{out}/fleet")
+    sinks.write_parquet(inspections_without_history(tables), f"{out}/without_history")
+    if url is not None:
+        sinks.write_sql_table(snap, url, table, "overwrite", properties)
+    return snap
