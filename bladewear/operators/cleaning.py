@@ -39,6 +39,18 @@ def sentinel_to_null(c: Column | str, sentinel: float) -> Column:
     return F.when(col != F.lit(sentinel), col)
 
 
+def default_missing_column(df: DataFrame, column: str, value, data_type: str = "double") -> DataFrame:
+    """Add ``column`` as a constant when the schema lacks it (a site without that sensor)."""
+    if column in df.columns:
+        return df
+    return df.withColumn(column, F.lit(value).cast(data_type))
+
+
+def select_by_type(df: DataFrame, *types: type) -> DataFrame:
+    """Keep the columns whose Spark type is one of ``types`` (for example ``T.DoubleType``)."""
+    return df.select(*[f.name for f in df.schema.fields if isinstance(f.dataType, types)])
+
+
 def fill_zero(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """NULL and NaN become 0 in the given numeric columns."""
     return df.na.fill(0, subset=list(columns))

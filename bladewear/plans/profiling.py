@@ -50,6 +50,18 @@ def model_frame(tables: FleetTables) -> DataFrame:
     return model_frame_of(fleet_snapshot(tables))
 
 
+def standardize(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Centre each column on its mean and scale by its population deviation (0 for a constant column).
+
+    The means and deviations come from one aggregation, used as a scalar subquery.
+    """
+    stats = df.agg(*[F.avg(c).alias(f"{c}__m") for c in columns],
+                   *[F.stddev_pop(c).alias(f"{c}__s") for c in columns])
+    one = stats.select(F.struct(*stats.columns).alias("s")).scalar()
+    return df.withColumns({c: F.when(one[f"{c}__s"] > 0, (F.col(c) - one[f"{c}__m"]) / one[f"{c}__s"])
+                           .when(F.col(c).isNotNull(), F.lit(0.0)) for c in columns})
+
+
 def numeric_columns(df: DataFrame) -> list[str]:
     kinds = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType)
     return [f.name for f in df.schema.fields if isinstance(f.dataType, kinds)]

@@ -62,15 +62,31 @@ def inspection_exposure(inspections: DataFrame, daily: DataFrame, metrics: list[
     return accumulate_before(daily, inspections, READING_KEY, "inspected_on", metrics)
 
 
-def fleet_snapshot(tables: FleetTables, physical: bool = False) -> DataFrame:
-    """One row per inspection with earlier readings: severity label, exposure, maker, model, age."""
+def fleet_snapshot(tables: FleetTables, physical: bool = False, sites: list[str] | None = None) -> DataFrame:
+    """One row per inspection with earlier readings: severity label, exposure, maker, model, age.
+
+    ``sites`` restricts the run to some sites; the site filter reaches both scans.
+    """
     insp = inspection_severity(tables.defects, tables.score_scales).drop("defects")
-    daily = exposure_daily(exposure_readings(tables.telemetry, physical=physical))
+    telemetry = tables.telemetry
+    if sites:
+        wanted = [s.strip().upper() for s in sites]
+        insp = insp.where(F.col("site").isin(wanted))
+        telemetry = telemetry.where(F.col("site").isin(wanted))
+    daily = exposure_daily(exposure_readings(telemetry, physical=physical))
     acc = inspection_exposure(insp, daily, ["readings", "turbulence_sum", "rain_rpm_sum"])
     kept = acc.where(F.col("readings") > 0)
     return with_assets(kept, tables.turbines, tables.turbine_models, physical=physical).select(*SNAPSHOT_COLUMNS)
 
 
+def union_snapshots(frames: list[DataFrame]) -> DataFrame:
+    """Bag union by column name, for snapshots computed per site or per batch."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def inspections_without_history(tables: FleetTables) -> DataFrame:
     """Inspections with no reading of their site and turbine before the inspection date.
 

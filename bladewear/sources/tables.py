@@ -31,6 +31,21 @@ def read_csv_sheet(spark: SparkSession, path: str, schema: T.StructType | None =
     return reader.schema(schema).option("mode", "PERMISSIVE").csv(path)
 
 
+def scan_telemetry(spark: SparkSession, path: str, sites: list[str] | None = None) -> DataFrame:
+    """Telemetry from a Parquet folder, optionally only some sites.
+
+    A folder partitioned by ``site`` (``site=XYZ/`` directories, as the ingest job writes) is
+    read with partition pruning: only the listed sites' directories are opened. Columns a
+    site's files lack, such as rainfall at farms without a gauge, come back as NULL.
+    """
+    from pyspark.sql import functions as F
+
+    df = spark.read.schema(schemas.TELEMETRY).parquet(path)
+    if sites:
+        df = df.where(F.col("site").isin([s.strip().upper() for s in sites]))
+    return df
+
+
 class FleetTables:
     """Lazy handles on the landed tables under one root folder."""
 
