@@ -61,6 +61,22 @@ def fatigue_timeline(tables: FleetTables) -> DataFrame:
                         F.sum("rain_wind_day").over(w).alias("rain_wind_total"))
 
 
+def exposure_rate_trend(tables: FleetTables) -> DataFrame:
+    """Monthly rain-wind exposure rate per turbine against its long-run rate.
+
+    Rates are per day with readings, so gaps in telemetry do not read as dry months. The
+    long-run rate is a per-turbine aggregate joined back, not a window over the turbine's months.
+    """
+    daily = fatigue_timeline(tables).select("turbine_id", "day", "rain_wind_day")
+    monthly = daily.groupBy("turbine_id", F.trunc("day", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("days"), F.sum("rain_wind_day").alias("rain_wind_sum"))
+    overall = daily.groupBy("turbine_id").agg((F.sum("rain_wind_day") / F.count(F.lit(1))).alias("long_run_rate"))
+    return (monthly.join(overall, "turbine_id")
+            .select("turbine_id", "month", "days", "rain_wind_sum",
+                    (F.col("rain_wind_sum") / F.col("days")).alias("rate_per_day"), "long_run_rate",
+                    F.try_divide(F.col("rain_wind_sum") / F.col("days"), F.col("long_run_rate")).alias("rate_ratio")))
+
+
 def tip_speed_profile(tables: FleetTables) -> DataFrame:
     """Daily mean and peak tip speed per turbine beside the plateau of its model.
 
@@ -337,6 +353,10 @@ def fatigue_timeline_query(spark: SparkSession, root: str) -> DataFrame:
     return fatigue_timeline(FleetTables(spark, root))
 
 
+def exposure_rate_trend_query(spark: SparkSession, root: str) -> DataFrame:
+    return exposure_rate_trend(FleetTables(spark, root))
+
+
 def tip_speed_profile_query(spark: SparkSession, root: str) -> DataFrame:
     return tip_speed_profile(FleetTables(spark, root))
 

@@ -188,3 +188,15 @@ SELECT site, count(*) AS rows, count(*) FILTER (WHERE ts IS NULL) AS null_ts_row
   max(date_diff('microsecond', ts, ingested_at)) FILTER (WHERE ts IS NOT NULL) / 3.6e9 AS max_lag_hours
 FROM telemetry GROUP BY site
 """
+
+EXPOSURE_RATE_TREND_SQL = _FEATURE_CTES + """
+, daily AS (
+  SELECT turbine_id, CAST(ts AS DATE) AS day, sum(rain_wind) AS rw FROM feat GROUP BY turbine_id, CAST(ts AS DATE)
+),
+overall AS (SELECT turbine_id, sum(rw) / count(*) AS long_run_rate FROM daily GROUP BY turbine_id)
+SELECT d.turbine_id, CAST(date_trunc('month', d.day) AS DATE) AS month, count(*) AS days, sum(d.rw) AS rain_wind_sum,
+  sum(d.rw) / count(*) AS rate_per_day, o.long_run_rate,
+  (sum(d.rw) / count(*)) / NULLIF(o.long_run_rate, 0) AS rate_ratio
+FROM daily d JOIN overall o USING (turbine_id)
+GROUP BY d.turbine_id, CAST(date_trunc('month', d.day) AS DATE), o.long_run_rate
+"""

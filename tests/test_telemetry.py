@@ -28,6 +28,7 @@ CASES = [
     (tm.rain_episodes_query, sql.RAIN_EPISODES_SQL, ["turbine_id", "started_at"]),
     (tm.weather_enriched_telemetry_query, sql.WEATHER_ENRICHED_TELEMETRY_SQL, ["turbine_id", "ts"]),
     (tm.ingest_lag_profile_query, sql.INGEST_LAG_PROFILE_SQL, ["site"]),
+    (tm.exposure_rate_trend_query, sql.EXPOSURE_RATE_TREND_SQL, ["turbine_id", "month"]),
 ]
 
 
