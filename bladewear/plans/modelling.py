@@ -115,7 +115,8 @@ def fit_severity_model(train: DataFrame, settings: TrainingSettings) -> Severity
     thread pool (the same scheme MLlib's tuners use for parallel candidates). With
     ``refit_all`` every candidate is also refitted on all training rows alongside the folds and
     the chosen one is kept: one extra fit of compute for not waiting on a sequential refit.
-    Ties on the mean MSE go to the smaller depth.
+    Ties on the mean MSE go to the smaller depth. A fold without rows (possible with very few
+    turbines) is left out of the means.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -131,13 +132,19 @@ def fit_severity_model(train: DataFrame, settings: TrainingSettings) -> Severity
     def full_fit(depth: int):
         return pipeline.fit(data, {gbt.maxDepth: depth})
 
-    jobs = [(d, k) for d in depths for k in range(settings.folds)]
+    sizes = {r["fold"]: r["count"] for r in data.groupBy("fold").count().collect()}
+    total = sum(sizes.values())
+    folds = [k for k in range(settings.folds) if 0 < sizes.get(k, 0) < total]
+    if not folds:
+        raise ValueError("cross-validation needs training rows in at least two folds")
+    jobs = [(d, k) for d in depths for k in folds]
     workers = max(1, min(len(jobs) + len(depths), settings.parallelism))
     with ThreadPoolExecutor(max_workers=workers) as pool:
         fold_runs = [pool.submit(fold_mse, d, k) for d, k in jobs]
         refits = {d: pool.submit(full_fit, d) for d in depths} if settings.refit_all else {}
         scores = [f.result() for f in fold_runs]
-        metrics = [sum(scores[i * settings.folds:(i + 1) * settings.folds]) / settings.folds for i in range(len(depths))]
+        n = len(folds)
+        metrics = [sum(scores[i * n:(i + 1) * n]) / n for i in range(len(depths))]
         best = min(range(len(depths)), key=lambda i: (metrics[i], depths[i]))
         model = refits[depths[best]].result() if refits else full_fit(depths[best])
     return SeverityModel(model=model, depths=depths, cv_mse=metrics, chosen_depth=depths[best], settings=settings)
