@@ -40,7 +40,14 @@ DAILY = T.StructType([
     T.StructField("turbulence_sum", T.DoubleType()),
     T.StructField("rain_rpm_sum", T.DoubleType()),
 ])
-KEYS = T.StructType([T.StructField("turbine_id", T.LongType()), T.StructField("ts", T.TimestampNTZType())])
+LEDGER = T.StructType([
+    T.StructField("site", T.StringType()),
+    T.StructField("turbine_id", T.LongType()),
+    T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("turbulence", T.DoubleType()),
+    T.StructField("rain_rpm", T.DoubleType()),
+])
 TURBINE = T.StructType([T.StructField("turbine_id", T.LongType())])
 REGISTER = T.StructType([T.StructField("turbine_id", T.LongType()), T.StructField("dims_hash", T.LongType())])
 
@@ -62,33 +69,44 @@ class SnapshotState:
 
 
 def _new_readings(state: SnapshotState, telemetry: DataFrame, run: int) -> DataFrame:
-    """Readings of a slice whose (turbine_id, ts) no earlier run recorded.
+    """Readings of a slice whose (turbine_id, ts) no earlier run recorded, with exposure terms.
 
-    The key ledger is partitioned by month of ts, so the anti-join reads only the months the
-    slice touches (dynamic partition pruning on ``kmonth``).
+    The ledger is partitioned by month of ts, so the anti-join reads only the months the slice
+    touches (dynamic partition pruning on ``kmonth``).
     """
     spark = telemetry.sparkSession
     batch = exposure_terms(valid_readings(telemetry, EXPOSURE_INPUTS, with_day=True)).withColumn(
         "kmonth", F.trunc("day", "month"))
-    seen = st.before(state.table(spark, "reading_keys", KEYS, T.StructField("kmonth", T.DateType())), run)
-    return batch.join(seen.select("turbine_id", "ts", "kmonth"), ["turbine_id", "ts", "kmonth"], "left_anti")
+    seen = st.before(state.table(spark, "readings", LEDGER, T.StructField("kmonth", T.DateType())), run)
+    fresh = batch.join(seen.select("turbine_id", "ts", "kmonth"), ["turbine_id", "ts", "kmonth"], "left_anti")
+    return fresh.select(*[f.name for f in LEDGER.fields], "kmonth")
 
 
 def apply_run(state: SnapshotState, run: int, defects: DataFrame, telemetry: DataFrame, turbines: DataFrame,
               turbine_models: DataFrame, score_scales: DataFrame, defects_mark=None, readings_mark=None) -> None:
-    """Fold one slice of newly landed defects and readings into the maintained snapshot."""
+    """Fold one slice of newly landed defects and readings into the maintained snapshot.
+
+    Each step writes its run's partitions and the next step reads them back, so nothing is held
+    in memory between steps and a cached plan never reads a folder that the run then rewrites.
+    """
     spark = defects.sparkSession
 
-    fresh = _new_readings(state, telemetry, run).persist()
-    st.write_run(fresh.select("turbine_id", "ts", "kmonth"), state.path("reading_keys"), run, ["kmonth"])
+    def this_run(name: str, schema: T.StructType, *partitions: T.StructField) -> DataFrame:
+        return state.table(spark, name, schema, *partitions).where(F.col(st.RUN) == F.lit(int(run)))
+
+    def upto(df: DataFrame) -> DataFrame:
+        return df.where(F.col(st.RUN) <= F.lit(int(run)))
+
+    st.write_run(_new_readings(state, telemetry, run), state.path("readings"), run, ["kmonth"])
+    fresh = this_run("readings", LEDGER, T.StructField("kmonth", T.DateType()))
     daily = fresh.groupBy("site", "turbine_id", F.col("day").alias(DAY)).agg(
         F.count(F.lit(1)).alias("readings"), F.sum("turbulence").alias("turbulence_sum"),
         F.sum("rain_rpm").alias("rain_rpm_sum"))
     st.write_run(daily, state.path("daily"), run)
 
     known = st.before(state.table(spark, "defects", schemas.DEFECTS), run).select("defect_id")
-    new_defects = distinct_defects(defects).join(known, "defect_id", "left_anti").persist()
-    st.write_run(new_defects, state.path("defects"), run)
+    st.write_run(distinct_defects(defects).join(known, "defect_id", "left_anti"), state.path("defects"), run)
+    new_defects = this_run("defects", schemas.DEFECTS)
 
     dims = turbine_dims(turbines, turbine_models)
     hashed = dims.select("turbine_id", F.xxhash64("model_id", "oem_id", "commissioned_on", "rotor_diameter_m").alias("dims_hash"))
@@ -99,11 +117,9 @@ def apply_run(state: SnapshotState, run: int, defects: DataFrame, telemetry: Dat
     st.write_run(changed, state.path("register"), run)
 
     affected = (fresh.select("turbine_id").unionByName(new_defects.select("turbine_id"))
-                .unionByName(changed.select("turbine_id")).distinct())
+                .unionByName(this_run("register", REGISTER).select("turbine_id")).distinct())
     st.write_run(affected, state.path("recomputed"), run)
-
-    def upto(df: DataFrame) -> DataFrame:
-        return df.where(F.col(st.RUN) <= F.lit(int(run)))
+    affected = this_run("recomputed", TURBINE).select("turbine_id")
 
     all_defects = upto(state.table(spark, "defects", schemas.DEFECTS)).drop(st.RUN).join(affected, "turbine_id", "left_semi")
     all_daily = (upto(state.table(spark, "daily", DAILY)).join(affected, "turbine_id", "left_semi")
@@ -114,8 +130,6 @@ def apply_run(state: SnapshotState, run: int, defects: DataFrame, telemetry: Dat
     acc = accumulate_before(all_daily, insp, READING_KEY, "inspected_on", ["readings", "turbulence_sum", "rain_rpm_sum"])
     rows = with_assets(acc.where(F.col("readings") > 0), turbines, turbine_models).select(*SNAPSHOT_COLUMNS)
     st.write_run(rows, state.path("snapshot"), run)
-    fresh.unpersist()
-    new_defects.unpersist()
     st.commit(spark, state.path("marks"), run, defects_mark, readings_mark)
 
 

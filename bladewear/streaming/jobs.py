@@ -12,6 +12,10 @@ progress in a checkpoint folder, so it resumes after a stop. Outputs are exactly
   batch keeps the rows whose key no earlier batch wrote, and writes them into its own
   partitions. A replayed batch rewrites the same partitions, so nothing is written twice, and
   the state is the output table itself rather than an ever-growing state store.
+
+A table read lists its files when the DataFrame is created, so a batch that reads what it has
+just written reads the folder again after the write. Frames that read an output folder are never
+cached: writing to that folder would re-plan the cached frame against a changed listing.
 """
 
 from __future__ import annotations
@@ -147,13 +151,15 @@ def daily_exposure_stream(spark: SparkSession, landing: str, turbines: DataFrame
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
-        fresh = exposure_readings(batch).withColumn("day", F.to_date("ts"))
-        ledger = st.read_or_empty(spark_, ledger_path, st.with_run(T.StructType(_LEDGER.fields[:-1]), _LEDGER.fields[-1]))
+        ledger_schema = st.with_run(T.StructType(_LEDGER.fields[:-1]), _LEDGER.fields[-1])
+        fresh = exposure_readings(batch)
+        ledger = st.read_or_empty(spark_, ledger_path, ledger_schema)
         new = fresh.join(st.before(ledger, batch_id).select("turbine_id", "ts", "day"), ["turbine_id", "ts", "day"],
-                         "left_anti").select(*[f.name for f in _LEDGER.fields]).persist()
+                         "left_anti").select(*[f.name for f in _LEDGER.fields])
         st.write_run(new, ledger_path, batch_id, ["day"])
-        touched = new.select("site", "farm_id", "turbine_id", "day").distinct()
-        written = st.read_or_empty(spark_, ledger_path, st.with_run(T.StructType(_LEDGER.fields[:-1]), _LEDGER.fields[-1]))
+        written = st.read_or_empty(spark_, ledger_path, ledger_schema)
+        touched = (written.where(F.col(st.RUN) == F.lit(int(batch_id)))
+                   .select("site", "farm_id", "turbine_id", "day").distinct())
         upto = written.where(F.col(st.RUN) <= F.lit(int(batch_id)))
         days = upto.join(touched, ["site", "farm_id", "turbine_id", "day"], "left_semi")
         rows = (days.groupBy("site", "farm_id", "turbine_id", "day")
@@ -163,7 +169,6 @@ def daily_exposure_stream(spark: SparkSession, landing: str, turbines: DataFrame
                 .withColumn("rain_wind_sum", F.col("rain_rpm_sum") * ph.tip_speed_factor(F.coalesce("rotor_diameter_m", F.lit(0.0))))
                 .select(*[f.name for f in DAILY_TABLE.fields]))
         st.write_run(rows, table_path, batch_id)
-        new.unpersist()
 
     writer = landing_stream(spark, landing, schemas.TELEMETRY, max_files_per_trigger).writeStream.foreachBatch(process)
     return _start(writer, checkpoint, available_now)
@@ -190,13 +195,12 @@ def defect_ingest_stream(spark: SparkSession, landing: str, turbines: DataFrame,
         seen = (st.before(st.read_or_empty(spark_, clean_path, st.with_run(schemas.DEFECTS)), batch_id).select("defect_id")
                 .unionByName(st.before(st.read_or_empty(spark_, quarantine_path, st.with_run(reasons)), batch_id)
                              .select("defect_id")))
-        first = batch.join(seen, "defect_id", "left_anti").persist()
+        first = batch.join(seen, "defect_id", "left_anti")
         st.write_run(defects_quarantine(first, turbines, score_scales), quarantine_path, batch_id)
         good = (normalised_defects(first, score_scales)
                 .where(F.col("inspected_on").isNotNull() & F.col("severity").isNotNull())
                 .join(known_ids, "turbine_id", "left_semi").select(*DEFECT_COLUMNS))
         st.write_run(good, clean_path, batch_id)
-        first.unpersist()
 
     writer = landing_stream(spark, landing, schemas.DEFECTS, max_files_per_trigger).writeStream.foreachBatch(process)
     return _start(writer, checkpoint, available_now)
