@@ -12,7 +12,6 @@ from __future__ import annotations
 import random
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -21,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bladewear.functions.hashing import bucket_of, unit_draw
+from bladewear.operators.materialize import materialize
 from bladewear.plans.profiling import KEY, model_frame
 
 NUMERIC_FEATURES = ["rain_wind_log", "age_days", "turbulence_log"]
@@ -48,28 +48,6 @@ class TrainingSettings:
         return sorted(random.Random(self.seed).sample(list(self.depths), self.candidates))
 
 
-# Rows per partition of a materialised training frame: enough work per task to amortise the
-# per-task cost of each boosting iteration, few enough to keep many tasks busy at scale.
-ROWS_PER_PARTITION = 200_000
-
-
-def materialize(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Cut the lineage of a frame that is read many times, sized to its row count.
-
-    With a checkpoint folder configured on the session (a shared folder on a cluster) the frame is
-    written there; otherwise it is persisted to memory and disk. The result is then coalesced
-    (no shuffle) so each partition holds about ``rows_per_partition`` rows.
-    """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        out = df.checkpoint(eager=True)
-    else:
-        out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = out.count()
-    wanted = max(1, -(-rows // rows_per_partition))
-    return out.coalesce(wanted) if wanted < out.rdd.getNumPartitions() else out
-
-
 def split_by_turbine(frame: DataFrame, settings: TrainingSettings) -> DataFrame:
     """Adds ``in_test`` (about ``test_fraction`` of turbines) and ``fold`` (training turbines)."""
     in_test = unit_draw(settings.seed, "turbine_id") < F.lit(settings.test_fraction)

@@ -3,10 +3,11 @@
 Scalars such as a median or a column mean are computed as one-row aggregates and used through
 scalar subqueries, so the planner broadcasts a single value rather than joining tables.
 
-Exact quantiles use Spark's ``percentile``, whose buffer counts distinct values and merges across
-tasks. For integer columns (ages in days) that buffer is bounded by the calendar; for double
-columns it grows with the number of distinct values of the snapshot, the smallest table of the
-system (one row per inspection).
+Exact quantiles of double columns come from :mod:`bladewear.operators.quantiles`, which narrows
+a value range with bucket counts and never holds more than a fixed number of values anywhere.
+The median age uses Spark's exact ``percentile``, whose buffer counts distinct values: ages are
+whole days, so that buffer is bounded by the calendar. Per-bin and per-column summaries (a few
+dozen rows) are assembled on the driver.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bladewear.functions import physics as ph
+from bladewear.operators.materialize import materialize
+from bladewear.operators.quantiles import exact_quantiles
 from bladewear.plans.snapshot import SNAPSHOT_COLUMNS, fleet_snapshot
 from bladewear.sources.tables import FleetTables
 
@@ -70,23 +73,26 @@ def numeric_columns(df: DataFrame) -> list[str]:
 def describe_columns_of(df: DataFrame) -> DataFrame:
     """count, mean, sample deviation, extremes and interpolated quartiles of every numeric column.
 
-    One aggregation pass computes every statistic of every column; the one-row result is then
-    unpivoted to one row per column.
+    The frame is materialised once; one aggregation gives the moments and extremes of every
+    column, and the quartiles come from :func:`bladewear.operators.quantiles.exact_quantiles`.
+    The result has one row per column.
     """
     cols = numeric_columns(df)
+    data = materialize(df.select(*cols))
     aggs = []
     for c in cols:
         x = F.col(c).cast("double")
         aggs += [F.count(x).alias(f"{c}__count"), F.avg(x).alias(f"{c}__mean"),
-                 F.stddev_samp(x).alias(f"{c}__stddev"), F.min(x).alias(f"{c}__min"),
-                 F.percentile(x, [0.25, 0.5, 0.75]).alias(f"{c}__q"), F.max(x).alias(f"{c}__max")]
-    wide = df.agg(*aggs)
-    rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__count").alias("count"),
-                     F.col(f"{c}__mean").alias("mean"), F.col(f"{c}__stddev").alias("stddev"),
-                     F.col(f"{c}__min").alias("min"), F.col(f"{c}__q")[0].alias("p25"),
-                     F.col(f"{c}__q")[1].alias("p50"), F.col(f"{c}__q")[2].alias("p75"),
-                     F.col(f"{c}__max").alias("max")) for c in cols]
-    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+                 F.stddev_samp(x).alias(f"{c}__stddev"), F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max")]
+    wide = data.agg(*aggs).first()
+    rows = []
+    for c in cols:
+        _, (p25, p50, p75) = exact_quantiles(data, c, [0.25, 0.5, 0.75])
+        rows.append((c, wide[f"{c}__count"], wide[f"{c}__mean"], wide[f"{c}__stddev"], wide[f"{c}__min"],
+                     p25, p50, p75, wide[f"{c}__max"]))
+    schema = ("column_name string, count bigint, mean double, stddev double, min double, p25 double, p50 double, "
+              "p75 double, max double")
+    return df.sparkSession.createDataFrame(rows, schema)
 
 
 def describe_columns(tables: FleetTables) -> DataFrame:
@@ -96,10 +102,10 @@ def describe_columns(tables: FleetTables) -> DataFrame:
 def center_markers_of(frame: DataFrame, features: list[str] | None = None) -> DataFrame:
     """Mean and exact median of each log feature."""
     feats = features or LOG_FEATURES
-    wide = frame.agg(*[F.avg(c).alias(f"{c}__mean") for c in feats], *[F.median(c).alias(f"{c}__median") for c in feats])
-    rows = [F.struct(F.lit(c).alias("feature"), F.col(f"{c}__mean").alias("mean"), F.col(f"{c}__median").alias("median"))
-            for c in feats]
-    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    data = materialize(frame.select(*feats))
+    means = data.agg(*[F.avg(c).alias(c) for c in feats]).first()
+    rows = [(c, means[c], exact_quantiles(data, c, [0.5])[1][0]) for c in feats]
+    return frame.sparkSession.createDataFrame(rows, "feature string, mean double, median double")
 
 
 def histogram_of(df: DataFrame, column: str, feature: str | None = None, max_bins: int = 50) -> DataFrame:
@@ -110,27 +116,25 @@ def histogram_of(df: DataFrame, column: str, feature: str | None = None, max_bin
     [min, max], closed below and open above except the last.
     """
     name = feature or column
-    v = df.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
-    st = v.agg(F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"),
-               F.percentile("v", [0.25, 0.75]).alias("q"))
-    h = F.lit(2.0) * (F.col("q")[1] - F.col("q")[0]) / F.pow(F.col("n").cast("double"), F.lit(1.0 / 3.0))
-    raw = F.when(h > 0, F.ceil((F.col("hi") - F.col("lo")) / h)).otherwise(F.floor(F.sqrt(F.col("n").cast("double"))))
-    bins = F.when(F.col("n") < 2, F.lit(1)).otherwise(F.least(F.greatest(raw.cast("int"), F.lit(1)), F.lit(max_bins)))
-    stats = st.where(F.col("n") > 0).select("n", "lo", "hi", bins.alias("b"),
-                                             ((F.col("hi") - F.col("lo")) / bins).alias("width"))
-    edges = stats.select("n", "lo", "hi", "b", "width",
-                         F.explode(F.sequence(F.lit(0), F.col("b") - 1)).alias("bin"))
-    edges = edges.select("bin", "n", "b", (F.col("lo") + F.col("bin") * F.col("width")).alias("lower"),
-                         F.when(F.col("bin") == F.col("b") - 1, F.col("hi"))
-                         .otherwise(F.col("lo") + (F.col("bin") + 1) * F.col("width")).alias("upper"))
-    one = stats.select(F.struct("lo", "width", "b").alias("s")).scalar()
-    lo, width, b = one["lo"], one["width"], one["b"]
-    idx = F.when(width > 0, F.floor((F.col("v") - lo) / width).cast("int")).otherwise(F.lit(0))
-    counts = v.select(F.least(idx, b - 1).alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
-    out = edges.join(counts, "bin", "left").withColumn("count", F.coalesce(F.col("count"), F.lit(0)).cast("bigint"))
-    dens = F.when(F.col("upper") > F.col("lower"), F.col("count") / (F.col("n") * (F.col("upper") - F.col("lower"))))
-    return out.select(F.lit(name).alias("feature"), F.col("bin").cast("int").alias("bin"), "lower", "upper", "count",
-                      dens.alias("density"))
+    spark = df.sparkSession
+    v = materialize(df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull()))
+    n, (q25, q75) = exact_quantiles(v, "v", [0.25, 0.75])
+    schema = "feature string, bin int, lower double, upper double, count bigint, density double"
+    if n == 0:
+        return spark.createDataFrame([], schema)
+    lo, hi = v.agg(F.min("v"), F.max("v")).first()
+    h = 2.0 * (q75 - q25) / n ** (1.0 / 3.0)
+    raw = math.ceil((hi - lo) / h) if h > 0 else math.floor(math.sqrt(n))
+    b = 1 if n < 2 else min(max(int(raw), 1), max_bins)
+    width = (hi - lo) / b
+    edges = [(i, lo + i * width, hi if i == b - 1 else lo + (i + 1) * width) for i in range(b)]
+    idx = F.when(F.lit(width) > 0, F.floor((F.col("v") - F.lit(lo)) / F.lit(width)).cast("int")).otherwise(F.lit(0))
+    counts = dict(v.select(F.least(idx, F.lit(b - 1)).alias("bin")).groupBy("bin").count().collect())
+    rows = []
+    for i, lower, upper in edges:
+        c = int(counts.get(i, 0))
+        rows.append((name, i, lower, upper, c, c / (n * (upper - lower)) if upper > lower else None))
+    return spark.createDataFrame(rows, schema)
 
 
 def feature_histogram(tables: FleetTables, features: list[str] | None = None) -> DataFrame:
