@@ -75,11 +75,11 @@ def valid_readings(telemetry: DataFrame, columns: Sequence[str] | None = None, n
     complete one (fewest NULLs among the carried columns), then by the values in schema order.
     NaN in double columns becomes NULL unless ``nan_as_null`` is false.
 
-    Rows are hash-partitioned once by (turbine_id, day of ts). That key is as fine as a day of
-    one turbine's logger, so a turbine holding a large share of all rows still spreads over
-    as many tasks as it has days, and it already clusters every later per-turbine, per-day
-    aggregation: a job that groups by ``day`` (``with_day=True`` keeps that column) pays a
-    single shuffle of raw rows for both the de-duplication and its daily totals.
+    The window is partitioned by (turbine_id, day, ts), the same readings as (turbine_id, ts):
+    a turbine holding a large share of all rows spreads over all tasks. Because the filter keeps
+    the first row only, Spark also keeps the first row per key inside each map task before the
+    shuffle, so a reading delivered many times is collapsed before it moves. ``with_day=True``
+    keeps the ``day`` column for jobs that total readings per day.
     """
     keep = list(columns) if columns is not None else [c for c in telemetry.columns if c not in ("turbine_id", "ts")]
     base = ["turbine_id", "ts"]
@@ -92,7 +92,7 @@ def valid_readings(telemetry: DataFrame, columns: Sequence[str] | None = None, n
     values = [c for c in telemetry.columns if c in cols and c not in ("turbine_id", "ts", "ingested_at")]
     gaps = sum((F.col(c).isNull().cast("int") for c in values), F.lit(0))
     order = [F.col("ingested_at").asc_nulls_last(), gaps.asc(), *[F.col(c).asc_nulls_last() for c in values]]
-    df = df.withColumn("day", F.to_date("ts")).repartition("turbine_id", "day")
+    df = df.withColumn("day", F.to_date("ts"))
     out = first_arrival(df, ["turbine_id", "day", "ts"], order)
     wanted = base + [c for c in keep if c not in base] + (["day"] if with_day else [])
     return out.select(*wanted)
