@@ -38,15 +38,10 @@ def severity_distribution(spark: SparkSession, defects: DataFrame, score_scales:
     d = harmonised_defects(defects, score_scales).where(F.col("severity").isin(SEVERITIES))
     counts = d.groupBy("severity").agg(F.count(F.lit(1)).alias("defects"))
     full = _scale(spark).join(counts, "severity", "left").withColumn("defects", F.coalesce("defects", F.lit(0)).cast("bigint"))
-    total = F.sum("defects").over(_whole())
+    total = full.agg(F.sum("defects")).scalar()
     return full.select("severity", "defects", F.try_divide(F.col("defects"), total).alias("share"))
 
 
-def _whole():
-    from pyspark.sql import Window
-    return Window.partitionBy()
-
-
 def fleet_coverage(farms: DataFrame, turbines: DataFrame, defects: DataFrame) -> DataFrame:
     """Per farm: registered turbines, recorded defects and the share of turbines inspected."""
     reg = register(turbines).select("turbine_id", "farm_id")

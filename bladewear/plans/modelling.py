@@ -155,12 +155,11 @@ def feature_importances_of(model: SeverityModel, spark: SparkSession, k: int | N
     values[CATEGORICAL] = float(sum(imp[n_numeric:]))
     total = sum(values.values())
     rows = [(name, (v / total) if total > 0 else 0.0) for name, v in values.items()]
-    df = spark.createDataFrame(rows, "feature string, importance double")
-    from pyspark.sql import Window
-
-    w = Window.orderBy(F.col("importance").desc(), F.col("feature"))
-    ranked = df.withColumn("rank", F.row_number().over(w).cast("int"))
-    return ranked.where(F.col("rank") <= k) if k is not None else ranked
+    ordered = sorted(rows, key=lambda r: (-r[1], r[0]))
+    ranked = [(name, value, i + 1) for i, (name, value) in enumerate(ordered)]
+    if k is not None:
+        ranked = ranked[:k]
+    return spark.createDataFrame(ranked, "feature string, importance double, rank int")
 
 
 def search_results(model: SeverityModel, spark: SparkSession) -> DataFrame:
