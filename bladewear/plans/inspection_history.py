@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bladewear.functions import physics as ph
-from bladewear.operators.accumulate import accumulate_before, daily_totals
+from bladewear.operators.accumulate import DAY, accumulate_before, daily_totals
 from bladewear.operators.assets import turbine_dims
 from bladewear.operators.cleaning import normalise_code
 from bladewear.operators.inspections import INSPECTION_KEY, inspection_severity
@@ -35,7 +35,8 @@ def inspection_history(tables: FleetTables, stress_wind_min: float = STRESS_WIND
     """Snapshot rows with every history metric accumulated before the inspection date.
 
     Counts are 0 when nothing qualifies. Distinct fault codes are made additive by counting each
-    code once, on the first day the turbine reports it.
+    code once, on the first day the turbine reports it; the codes of a day are collected in the
+    same daily aggregation (a set bounded by the fault-code list), so readings are read once.
     """
     insp = inspection_severity(tables.defects, tables.score_scales).drop("defects")
     readings = exposure_readings(tables.telemetry, extra=["fault_code"])
@@ -50,11 +51,12 @@ def inspection_history(tables: FleetTables, stress_wind_min: float = STRESS_WIND
         "high_wind_readings": F.count_if(high),
         "rain_rpm_high_sum": F.sum(F.when(high, F.col("rain_rpm"))),
         "fault_readings": F.count("fault_code"),
+        "codes": F.collect_set("fault_code"),
     })
-    first_seen = (readings.where(F.col("fault_code").isNotNull())
-                  .groupBy(*READING_KEY, "fault_code").agg(F.min("day").alias("first_day")))
+    first_seen = (daily.select(*READING_KEY, DAY, F.explode("codes").alias("fault_code"))
+                  .groupBy(*READING_KEY, "fault_code").agg(F.min(DAY).alias("first_day")))
     new_codes = daily_totals(first_seen, READING_KEY, "first_day", {"new_fault_codes": F.count(F.lit(1))})
-    events = daily.unionByName(new_codes, allowMissingColumns=True)
+    events = daily.drop("codes").unionByName(new_codes, allowMissingColumns=True)
     acc = accumulate_before(events, insp, READING_KEY, "inspected_on", _HISTORY_METRICS)
     kept = acc.where(F.col("readings") > 0)
     dims = turbine_dims(tables.turbines, tables.turbine_models).select(
@@ -141,13 +143,21 @@ def storm_exposure_of(snapshot: DataFrame, storms: DataFrame) -> DataFrame:
 
 
 def storm_exposure(tables: FleetTables) -> DataFrame:
-    return storm_exposure_of(fleet_snapshot(tables), tables.storms)
+    """Storm counts and hours for every snapshot row.
+
+    Storm figures depend only on the farm and the inspection date, so they are computed for the
+    inspections themselves (defect reports only) and joined to the snapshot rows.
+    """
+    insp = inspection_severity(tables.defects, tables.score_scales).select(*INSPECTION_KEY)
+    storms = storm_exposure_of(insp, tables.storms)
+    return fleet_snapshot(tables).select(*INSPECTION_KEY).join(storms, INSPECTION_KEY, "left")
 
 
 def inspection_feature_table(tables: FleetTables) -> DataFrame:
     """One wide row per snapshot inspection: exposure, stress, high-wind rain, faults and storms."""
     h = inspection_history(tables)
-    storms = storm_exposure_of(h.select(*INSPECTION_KEY), tables.storms)
+    insp = inspection_severity(tables.defects, tables.score_scales).select(*INSPECTION_KEY)
+    storms = storm_exposure_of(insp, tables.storms)
     return h.join(storms, INSPECTION_KEY, "left").select(
         *INSPECTION_KEY, "severity", "turbulence_sum", "rain_wind_sum", "age_days", "model_id",
         (F.col("stress_readings") / F.lit(6.0)).alias("stress_hours"), "rain_wind_high_sum", "fault_readings",
