@@ -71,13 +71,13 @@ class SnapshotState:
 def _new_readings(state: SnapshotState, telemetry: DataFrame, run: int) -> DataFrame:
     """Readings of a slice whose (turbine_id, ts) no earlier run recorded, with exposure terms.
 
-    The ledger is partitioned by month of ts, so the anti-join reads only the months the slice
-    touches (dynamic partition pruning on ``kmonth``).
+    The ledger is partitioned by month of ts and read only for the months the slice touches.
     """
     spark = telemetry.sparkSession
     batch = exposure_terms(valid_readings(telemetry, EXPOSURE_INPUTS, with_day=True)).withColumn(
         "kmonth", F.trunc("day", "month"))
-    seen = st.before(state.table(spark, "readings", LEDGER, T.StructField("kmonth", T.DateType())), run)
+    ledger = state.table(spark, "readings", LEDGER, T.StructField("kmonth", T.DateType()))
+    seen = st.only_values(st.before(ledger, run), "kmonth", batch)
     fresh = batch.join(seen.select("turbine_id", "ts", "kmonth"), ["turbine_id", "ts", "kmonth"], "left_anti")
     return fresh.select(*[f.name for f in LEDGER.fields], "kmonth")
 

@@ -96,16 +96,28 @@ def ten_minute_rollup_stream(spark: SparkSession, landing: str, out: str, checkp
 
 def telemetry_ingest_stream(spark: SparkSession, landing: str, turbines: DataFrame, out: str, checkpoint: str,
                             available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Validate telemetry as it lands: clean rows by site, quarantine with a reason, each reading once."""
-    clean_path, quarantine_path = f"{out}/readings", f"{out}/quarantine"
-    clean_schema = st.with_run(schemas.TELEMETRY)
+    """Validate telemetry as it lands: clean rows by site, quarantine with a reason, each reading once.
+
+    Which readings were written before is kept in a key ledger partitioned by month of ``ts``;
+    a batch reads only the months it touches, so late copies are found without scanning the
+    whole history.
+    """
+    clean_path, quarantine_path, keys_path = f"{out}/readings", f"{out}/quarantine", f"{out}/keys"
+    keys_schema = st.with_run(T.StructType([T.StructField("turbine_id", T.LongType()),
+                                            T.StructField("ts", T.TimestampNTZType())]),
+                              T.StructField("kmonth", T.DateType()))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         st.write_run(telemetry_quarantine(batch, turbines), quarantine_path, batch_id)
-        seen = st.before(st.read_or_empty(batch.sparkSession, clean_path, clean_schema), batch_id)
-        new = clean_telemetry(batch, turbines).join(seen.select("turbine_id", "ts"), ["turbine_id", "ts"], "left_anti")
-        st.write_run(new, clean_path, batch_id, ["site"])
+        clean = clean_telemetry(batch, turbines).withColumn("kmonth", F.trunc(F.to_date("ts"), "month"))
+        ledger = st.read_or_empty(batch.sparkSession, keys_path, keys_schema)
+        seen = st.only_values(st.before(ledger, batch_id), "kmonth", clean)
+        new = clean.join(seen.select("turbine_id", "ts", "kmonth"), ["turbine_id", "ts", "kmonth"], "left_anti")
+        st.write_run(new.select("turbine_id", "ts", "kmonth"), keys_path, batch_id, ["kmonth"])
+        written = st.read_or_empty(batch.sparkSession, keys_path, keys_schema).where(F.col(st.RUN) == F.lit(int(batch_id)))
+        fresh = clean.join(written.select("turbine_id", "ts"), ["turbine_id", "ts"], "left_semi").drop("kmonth")
+        st.write_run(fresh, clean_path, batch_id, ["site"])
         batch.unpersist()
 
     writer = landing_stream(spark, landing, schemas.TELEMETRY, max_files_per_trigger).writeStream.foreachBatch(process)
@@ -154,13 +166,14 @@ def daily_exposure_stream(spark: SparkSession, landing: str, turbines: DataFrame
         ledger_schema = st.with_run(T.StructType(_LEDGER.fields[:-1]), _LEDGER.fields[-1])
         fresh = exposure_readings(batch)
         ledger = st.read_or_empty(spark_, ledger_path, ledger_schema)
-        new = fresh.join(st.before(ledger, batch_id).select("turbine_id", "ts", "day"), ["turbine_id", "ts", "day"],
+        seen = st.only_values(st.before(ledger, batch_id), "day", fresh)
+        new = fresh.join(seen.select("turbine_id", "ts", "day"), ["turbine_id", "ts", "day"],
                          "left_anti").select(*[f.name for f in _LEDGER.fields])
         st.write_run(new, ledger_path, batch_id, ["day"])
         written = st.read_or_empty(spark_, ledger_path, ledger_schema)
         touched = (written.where(F.col(st.RUN) == F.lit(int(batch_id)))
                    .select("site", "farm_id", "turbine_id", "day").distinct())
-        upto = written.where(F.col(st.RUN) <= F.lit(int(batch_id)))
+        upto = st.only_values(written.where(F.col(st.RUN) <= F.lit(int(batch_id))), "day", touched)
         days = upto.join(touched, ["site", "farm_id", "turbine_id", "day"], "left_semi")
         rows = (days.groupBy("site", "farm_id", "turbine_id", "day")
                 .agg(F.count(F.lit(1)).alias("readings"), F.sum("turbulence").alias("turbulence_sum"),

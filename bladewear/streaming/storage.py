@@ -80,3 +80,14 @@ def commit(spark: SparkSession, marks_path: str, run: int, defects_mark=None, re
     """Record a run as committed, with the arrival marks it covered. Written last by a run."""
     mark = spark.createDataFrame([(defects_mark, readings_mark)], T.StructType(MARKS.fields[1:]))
     write_run(mark, marks_path, run)
+
+
+def only_values(df: DataFrame, column: str, values_from: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose partition column takes a value present in ``values_from``.
+
+    The distinct values (months or days of a batch, a list bounded by the calendar) are read
+    first and applied as a literal filter, so Parquet partition pruning skips every other
+    partition; an anti-join alone would scan the whole history.
+    """
+    values = [r[0] for r in values_from.select(column).distinct().collect() if r[0] is not None]
+    return df.where(F.col(column).isin(values)) if values else df.where(F.lit(False))
