@@ -73,3 +73,33 @@ def exact_quantiles(df: DataFrame, column: str, qs: Sequence[float]) -> tuple[in
         a, b = stat[math.floor(p)], stat[math.ceil(p)]
         result.append(a + (p - math.floor(p)) * (b - a))
     return n, result
+
+
+def _interpolated(sorted_values: list[float], qs: Sequence[float]) -> list[float | None]:
+    n = len(sorted_values)
+    if n == 0:
+        return [None for _ in qs]
+    out = []
+    for q in qs:
+        p = q * (n - 1)
+        a, b = sorted_values[math.floor(p)], sorted_values[math.ceil(p)]
+        out.append(a + (p - math.floor(p)) * (b - a))
+    return out
+
+
+def exact_quantiles_many(df: DataFrame, columns: Sequence[str], qs: Sequence[float]) -> dict[str, tuple[int, list]]:
+    """:func:`exact_quantiles` for several columns, in one pass when every column is small.
+
+    One aggregation counts the values of every column; when no column holds more than
+    ``MAX_COLLECT`` values the columns are fetched together once, otherwise each column is
+    narrowed on its own.
+    """
+    counts = df.agg(*[F.count(F.col(c)).alias(c) for c in columns]).first()
+    if max((counts[c] for c in columns), default=0) > MAX_COLLECT:
+        return {c: exact_quantiles(df, c, qs) for c in columns}
+    rows = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).collect()
+    out = {}
+    for c in columns:
+        vals = sorted(r[c] for r in rows if r[c] is not None)
+        out[c] = (len(vals), _interpolated(vals, qs))
+    return out

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from bladewear.functions import physics as ph
 from bladewear.operators.materialize import materialize
-from bladewear.operators.quantiles import exact_quantiles
+from bladewear.operators.quantiles import exact_quantiles, exact_quantiles_many
 from bladewear.plans.snapshot import SNAPSHOT_COLUMNS, fleet_snapshot
 from bladewear.sources.tables import FleetTables
 
@@ -85,9 +85,10 @@ def describe_columns_of(df: DataFrame) -> DataFrame:
         aggs += [F.count(x).alias(f"{c}__count"), F.avg(x).alias(f"{c}__mean"),
                  F.stddev_samp(x).alias(f"{c}__stddev"), F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max")]
     wide = data.agg(*aggs).first()
+    quartiles = exact_quantiles_many(data, cols, [0.25, 0.5, 0.75])
     rows = []
     for c in cols:
-        _, (p25, p50, p75) = exact_quantiles(data, c, [0.25, 0.5, 0.75])
+        _, (p25, p50, p75) = quartiles[c]
         rows.append((c, wide[f"{c}__count"], wide[f"{c}__mean"], wide[f"{c}__stddev"], wide[f"{c}__min"],
                      p25, p50, p75, wide[f"{c}__max"]))
     schema = ("column_name string, count bigint, mean double, stddev double, min double, p25 double, p50 double, "
@@ -104,7 +105,8 @@ def center_markers_of(frame: DataFrame, features: list[str] | None = None) -> Da
     feats = features or LOG_FEATURES
     data = materialize(frame.select(*feats))
     means = data.agg(*[F.avg(c).alias(c) for c in feats]).first()
-    rows = [(c, means[c], exact_quantiles(data, c, [0.5])[1][0]) for c in feats]
+    medians = exact_quantiles_many(data, feats, [0.5])
+    rows = [(c, means[c], medians[c][1][0]) for c in feats]
     return frame.sparkSession.createDataFrame(rows, "feature string, mean double, median double")
 
 

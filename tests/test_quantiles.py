@@ -35,3 +35,12 @@ def test_constant_and_empty_columns(spark):
     assert qt.exact_quantiles(df, "x", [0.1, 0.5]) == (5, [4.0, 4.0])
     empty = spark.createDataFrame([(None,)], "x double")
     assert qt.exact_quantiles(empty, "x", [0.5]) == (0, [None])
+
+
+def test_many_columns_agree_with_one_at_a_time(spark):
+    rng = random.Random(5)
+    df = spark.createDataFrame([(rng.random(), float(rng.randint(0, 3)) if i % 3 else None) for i in range(501)],
+                               "a double, b double")
+    many = qt.exact_quantiles_many(df, ["a", "b"], [0.25, 0.5, 0.75])
+    for c in ["a", "b"]:
+        assert many[c] == qt.exact_quantiles(df, c, [0.25, 0.5, 0.75])
