@@ -50,7 +50,12 @@ def model_frame_of(snapshot: DataFrame, rain_wind_log_limit: float = 20.0, subse
 
 
 def model_frame(tables: FleetTables) -> DataFrame:
-    return model_frame_of(fleet_snapshot(tables))
+    """The modelling table of the fleet snapshot.
+
+    The snapshot is materialised first: the median age and the rows both read it, so the
+    telemetry plan runs once.
+    """
+    return model_frame_of(materialize(fleet_snapshot(tables)))
 
 
 def standardize(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -97,7 +102,7 @@ def describe_columns_of(df: DataFrame) -> DataFrame:
 
 
 def describe_columns(tables: FleetTables) -> DataFrame:
-    return describe_columns_of(impute_median_age(fleet_snapshot(tables)))
+    return describe_columns_of(impute_median_age(materialize(fleet_snapshot(tables))))
 
 
 def center_markers_of(frame: DataFrame, features: list[str] | None = None) -> DataFrame:
@@ -140,7 +145,7 @@ def histogram_of(df: DataFrame, column: str, feature: str | None = None, max_bin
 
 
 def feature_histogram(tables: FleetTables, features: list[str] | None = None) -> DataFrame:
-    frame = model_frame(tables)
+    frame = materialize(model_frame(tables).select(*(features or LOG_FEATURES)))
     parts = [histogram_of(frame, c) for c in (features or LOG_FEATURES)]
     out = parts[0]
     for p in parts[1:]:
@@ -174,7 +179,7 @@ def density_of(df: DataFrame, column: str, feature: str | None = None, points: i
 
 
 def feature_density(tables: FleetTables, features: list[str] | None = None) -> DataFrame:
-    frame = model_frame(tables)
+    frame = materialize(model_frame(tables).select(*(features or LOG_FEATURES)))
     parts = [density_of(frame, c) for c in (features or LOG_FEATURES)]
     out = parts[0]
     for p in parts[1:]:
