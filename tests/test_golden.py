@@ -122,3 +122,13 @@ def test_running_totals_equal_brute_force(spark, evs, cs):
     assert [g[:3] for g in got] == sorted(w[:3] for w in want)
     for g, w in zip(got, sorted(want, key=lambda x: x[:3])):
         assert (g[3] is None and w[3] is None) or math.isclose(g[3], w[3], rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_hand_worked_snapshot_in_physical_units(spark):
+    root = golden_tables(spark)
+    rows = {(r.turbine_id, r.inspected_on): r for r in sn.fleet_snapshot_physical_units_query(spark, root).collect()}
+    a = rows[(1, dt.date(2024, 1, 3))]
+    # Only the 2 mm reading at 10 rpm on a 100 m rotor counts: 2 * 10 * pi * 100 / 60.
+    assert math.isclose(a.rain_wind_sum, 2 * 10 * math.pi * 100 / 60, rel_tol=1e-12)
+    assert math.isclose(a.turbulence_sum, 0.1)
+    assert rows[(2, dt.date(2024, 1, 3))].rain_wind_sum == 0.0
