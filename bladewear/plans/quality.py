@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from bladewear.operators.cleaning import distinct_defects, distinct_score_scales, register
 from bladewear.operators.inspections import erosion_defects, inspection_severity
+from bladewear.operators.materialize import materialize
 from bladewear.plans.profiling import model_frame_of
 from bladewear.plans.snapshot import fleet_snapshot, inspections_without_history
 from bladewear.sources.tables import FleetTables
@@ -73,10 +74,13 @@ def referential_integrity_report(tables: FleetTables) -> DataFrame:
 
 
 def cleaning_row_counts(tables: FleetTables) -> DataFrame:
-    """Rows at each cleaning stage of the snapshot and model jobs."""
+    """Rows at each cleaning stage of the snapshot and model jobs.
+
+    The snapshot is materialised once and both its count and the modelling-table count read it.
+    """
     tel = tables.telemetry
     d = tables.defects
-    snap = fleet_snapshot(tables)
+    snap = materialize(fleet_snapshot(tables))
 
     def count(stage: str, df: DataFrame) -> DataFrame:
         return df.agg(F.lit(stage).alias("stage"), F.count(F.lit(1)).alias("row_count"))
