@@ -226,15 +226,21 @@ def residual_by_site_of(predictions: DataFrame) -> DataFrame:
 # Fitted models of this process, keyed by data folder and settings, so the tables derived from
 # the published model reuse one fit instead of refitting per table.
 _FITTED: dict[tuple, tuple[SeverityModel, DataFrame]] = {}
+_MEDIAN_AGE: dict[tuple, float | None] = {}
 
 
 def published_model(spark: SparkSession, root: str, settings: TrainingSettings | None = None) -> tuple[SeverityModel, DataFrame]:
+    """The severity model fitted on the tables under ``root``, fitted once per session."""
+    from bladewear.plans.profiling import model_frame_of
+    from bladewear.plans.snapshot import fleet_snapshot
     from bladewear.sources.tables import FleetTables
 
     s = settings or TrainingSettings()
     key = (spark.sparkContext.applicationId, root, s)
     if key not in _FITTED:
-        _FITTED[key] = train(model_frame(FleetTables(spark, root)), s)
+        snap = materialize(fleet_snapshot(FleetTables(spark, root)))
+        _MEDIAN_AGE[key] = snap.agg(F.median("age_days")).first()[0]
+        _FITTED[key] = train(model_frame_of(snap), s)
     return _FITTED[key]
 
 
@@ -277,7 +283,7 @@ def residual_by_site_query(spark: SparkSession, root: str) -> DataFrame:
     return residual_by_site_of(train_and_publish_query(spark, root))
 
 
-def score_uninspected_of(model: SeverityModel, tables, as_of=None) -> DataFrame:
+def score_uninspected_of(model: SeverityModel, tables, as_of=None, median_age: float | None = None) -> DataFrame:
     """Predicted severity of registered turbines never inspected, from exposure up to ``as_of``.
 
     Age is counted to ``as_of``; a missing commissioning date takes the median snapshot age the
@@ -293,9 +299,11 @@ def score_uninspected_of(model: SeverityModel, tables, as_of=None) -> DataFrame:
     exposure = fatigue_as_of(tables, day)
     inspected = tables.defects.select("turbine_id").distinct()
     dims = turbine_dims(tables.turbines, tables.turbine_models).select("turbine_id", "model_id", "commissioned_on")
-    median_age = fleet_snapshot(tables).agg(F.median("age_days")).scalar()
+    if median_age is None:
+        median_age = fleet_snapshot(tables).agg(F.median("age_days")).first()[0]
     rows = (exposure.join(inspected, "turbine_id", "left_anti").join(dims, "turbine_id", "left")
-            .withColumn("age_days", F.coalesce(F.datediff(F.lit(day), F.col("commissioned_on")).cast("double"), median_age))
+            .withColumn("age_days", F.coalesce(F.datediff(F.lit(day), F.col("commissioned_on")).cast("double"),
+                                               F.lit(median_age).cast("double")))
             .withColumn("turbulence_log", F.when(F.col("turbulence_sum") + 1 > 0, F.log(F.col("turbulence_sum") + 1)))
             .withColumn("rain_wind_log", F.when(F.col("rain_wind_sum") + 1 > 0, F.log(F.col("rain_wind_sum") + 1))))
     scored = model.model.transform(with_model_key(rows))
@@ -307,8 +315,10 @@ def score_uninspected_of(model: SeverityModel, tables, as_of=None) -> DataFrame:
 def score_uninspected_query(spark: SparkSession, root: str) -> DataFrame:
     from bladewear.sources.tables import FleetTables
 
-    model, _ = published_model(spark, root)
-    return score_uninspected_of(model, FleetTables(spark, root))
+    settings = TrainingSettings()
+    model, _ = published_model(spark, root, settings)
+    median = _MEDIAN_AGE[(spark.sparkContext.applicationId, root, settings)]
+    return score_uninspected_of(model, FleetTables(spark, root), median_age=median)
 
 
 def run_train_and_publish(spark: SparkSession, root: str, out: str, url: str | None = None,
