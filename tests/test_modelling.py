@@ -95,3 +95,15 @@ def test_residual_tables_follow_from_predictions(spark, fitted):
     feats = md.residual_by_feature_of(p, split).collect()
     for f in md.NUMERIC_FEATURES:
         assert sum(r.rows for r in feats if r.feature == f) == len(preds)
+
+
+def test_uninspected_scoring_covers_exactly_the_uninspected(spark, fitted, sf01):
+    model, _, _ = fitted
+    t = FleetTables(spark, sf01)
+    rows = md.score_uninspected_of(model, t).collect()
+    inspected = {r.turbine_id for r in t.defects.select("turbine_id").distinct().collect()}
+    registered = {r.turbine_id for r in t.turbines.select("turbine_id").distinct().collect()}
+    assert len(rows) == len({r.turbine_id for r in rows})
+    assert all(r.turbine_id in registered and r.turbine_id not in inspected for r in rows)
+    assert all((r.prediction is None) == (r.turbulence_sum is None) for r in rows)
+    assert all(r.age_days is not None for r in rows)
