@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from bladewear.llm.storage import id_remainder, saved, table
 from bladewear.llm.text_features import FEATURES, labelled, text_features
 
-TREES, DEPTH, MOST_RULES = 20, 3, 120
-PENALTY = 0.002
+TREES, DEPTH, MOST_RULES = 20, 4, 100
+PENALTY = 0.0003
 GOOD_FROM = 0.7
 
 # A rule: bounds (feature, at most?, value) that all hold.
@@ -64,7 +64,7 @@ class RuleEnsemble:
         if not rules:
             return cls(_log_odds(share), [])
         held = measured.select("label", array_to_vector(F.array(*[rule_column(r) for r in rules])).alias("features"))
-        lasso = LogisticRegression(elasticNetParam=1.0, regParam=PENALTY, maxIter=60, standardization=False).fit(held)
+        lasso = LogisticRegression(elasticNetParam=1.0, regParam=PENALTY, maxIter=100, standardization=False).fit(held)
         return cls(float(lasso.intercept), [(float(w), r) for w, r in zip(lasso.coefficients, rules) if w])
 
     def score(self) -> Column:

@@ -26,8 +26,8 @@ SHAPES = {
 # Words that address the reader, in English, German, French and Spanish.
 SECOND_PERSON = ["you", "your", "yours", "ur", "du", "dich", "dir", "dein", "tu", "toi", "vous", "votre", "ti", "usted", "te"]
 
-FEATURES = ["log_words", "word_length", "distinct_lines", *SHAPES]
-LEXICON_FEATURES = ["lexicon", "lexicon_near_reader"]
+FEATURES = ["log_words", "word_length", "distinct_lines", "distinct_words", *SHAPES]
+LEXICON_FEATURES = ["lexicon", "lexicon_near_reader", "lexicon_hits"]
 
 
 def text_features(docs: DataFrame, keep: Sequence[str], lexicon: Sequence[str] | None = None) -> DataFrame:
@@ -50,14 +50,16 @@ def text_features(docs: DataFrame, keep: Sequence[str], lexicon: Sequence[str] |
                 count = lambda pattern, of=text: pc.cast(pc.count_substring_regex(of, pattern), pa.float64())
                 words = count(_WORD)
                 per_word = lambda n: pc.divide(n, pc.max_element_wise(words, 1.0))
-                lines = [[x for x in t.split("\n") if x.strip()] for t in text.to_pylist()]
+                texts = text.to_pylist()
+                lines = [[x for x in t.split("\n") if x.strip()] for t in texts]
                 found = {"log_words": pc.log1p(words), "word_length": per_word(pc.cast(pc.utf8_length(text), pa.float64())),
-                         "distinct_lines": pa.array([len(set(x)) / len(x) if x else 0.0 for x in lines])}
+                         "distinct_lines": pa.array([len(set(x)) / len(x) if x else 0.0 for x in lines]),
+                         "distinct_words": per_word(pa.array([float(len(set(t.split()))) for t in texts]))}
                 found |= {name: per_word(count(pattern)) for name, pattern in SHAPES.items()}
                 if lexicon is not None:
                     low = pc.utf8_lower(text)
-                    for name, pattern in zip(LEXICON_FEATURES, (listed, near)):
-                        found[name] = per_word(count(pattern, low)) if starts else pa.array([0.0] * len(rows))
+                    hits, close = (count(p, low) if starts else pa.array([0.0] * len(rows)) for p in (listed, near))
+                    found |= {"lexicon": per_word(hits), "lexicon_near_reader": per_word(close), "lexicon_hits": hits}
                 yield pa.RecordBatch.from_arrays([rows[c] for c in keep] + [found[n] for n in names], [*keep, *names])
 
     kinds = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep] + [f"{n} double" for n in names]

@@ -54,7 +54,7 @@ def learn_lexicon(texts: DataFrame, size: int = LEXICON_SIZE) -> list[str]:
     if not total or not total["toxic"] or not total["clean"]:
         return []
     commoner = (F.col("toxic") / total["toxic"]) / ((F.col("clean") + 0.5) / total["clean"])
-    marked = (counts.where((F.col("toxic") >= max(3, total["toxic"] // 200)) & (commoner >= TIMES_COMMONER))
+    marked = (counts.where((F.col("toxic") >= max(3, total["toxic"] // 50)) & (commoner >= TIMES_COMMONER))
               .orderBy(F.desc("toxic"), F.length("start"), "start").limit(4 * size).collect())
     chosen: list[str] = []
     for row in marked:  # a start says all that its longer forms say
