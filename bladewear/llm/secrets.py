@@ -9,7 +9,6 @@ so the best tags of a text are those of its runs of such tokens, and running tex
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 

@@ -25,7 +25,7 @@ def mixed(h: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base modulo 2**64, and of its inverse."""
     both = []
     for base in (_BASE, pow(_BASE, -1, 2**64)):
@@ -61,7 +61,7 @@ def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
         edges = np.flatnonzero(white[1:] != white[:-1]) + 1
         starts, ends = edges[::2], edges[1::2]
         size = 1 << max(21, int(len(data)).bit_length())
-        power, inverse = _powers(size)
+        power, inverse = powers(size)
         sums = np.cumsum(_BYTE[data] * power[:len(data)], dtype=np.uint64)
         words = mixed((sums[ends - 1] - sums[starts - 1]) * inverse[starts])
         bounds = np.searchsorted(starts, np.cumsum([1] + [len(c) + 1 for c in chunk]))
