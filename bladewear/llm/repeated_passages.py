@@ -73,41 +73,62 @@ class Block:
         return self.docs[np.searchsorted(self.ends, at, side="right")]
 
 
-class Round:
-    """What a block sends, (sorted distinct names, a number for each), and what it makes of the answers."""
-
-    def __init__(self, block: Block, before: list[np.ndarray]):
-        self.block = block
-        starts = np.flatnonzero(np.concatenate([[True], (block.bucket[1:] != block.bucket[:-1]) | (np.diff(block.at) != 1)])[:len(block.bucket)])
-        lengths = np.diff(np.append(starts, len(block.bucket)))
-        self.buckets, inverse, runs = np.unique(block.bucket[starts], return_inverse=True, return_counts=True)
-        self.sent = self.buckets, np.zeros(len(self.buckets), dtype=np.int64)
-        self.repeated = np.zeros(0, dtype=np.int64)
-        if not before:
-            return
-        # One place can be the smallest name of HALF + 1 strings in a row; a longer run holds it twice.
-        several = runs > 1
-        several[inverse[lengths > HALF + 1]] = True
-        spread = lambda of_bucket: np.repeat(of_bucket[inverse], lengths)
-        open_bucket = before[0] | several
-        is_open = spread(open_bucket)
-        middle = is_open & (block.halves[block.at + HALF // 2] == block.bucket)
-        self._refine(block.at[middle])
-        if len(before) == 1:
-            return
-        self._learn(before[1])
-        covered = np.concatenate([[0], np.cumsum(~self.covered())])
-        undecided = is_open & (covered[block.at + LENGTH] > covered[block.at])
-        marks = np.zeros(len(self.buckets), dtype=np.int64)
-        np.maximum.at(marks, np.repeat(inverse, lengths)[undecided], 1)
-        self.sent = self.buckets[open_bucket], marks[open_bucket]
-        if len(before) == 2:
-            return
-        marked = np.zeros(len(self.buckets), dtype=bool)
-        marked[open_bucket] = before[2]
-        self._refine(block.at[spread(marked)])
-        if len(before) > 3:
-            self._learn(before[3])
+class Search:
+    """The state of a block between rounds.
+
+    ``sent`` is what the block sends next: sorted distinct names and a number for each. ``take`` takes
+    one answer for each of them and goes on to the next round.
+    """
+
+    def __init__(self, block: Block):
+        self.block, self.repeated, self._round = block, np.zeros(0, dtype=np.int64), 0
+        bucket, at = block.bucket, block.at
+        begins = np.concatenate([[True], (bucket[1:] != bucket[:-1]) | (np.diff(at) != 1)])[:len(bucket)]
+        starts = np.flatnonzero(begins)
+        self._lengths = np.diff(np.append(starts, len(bucket)))
+        self._buckets, self._inverse = np.unique(bucket[starts], return_inverse=True)
+        self._starts = starts
+        self.sent = self._buckets, np.zeros(len(self._buckets), dtype=np.int64)
+
+    def count_members(self) -> None:
+        """Marks the buckets with several members in this block, before the first round.
+
+        They come up in several runs of strings, or their smallest name stands at several places within
+        one run: the first such place in its first string is then not the last one in its last string.
+        """
+        block, last = self.block, self._starts + self._lengths - 1
+        window, several = np.arange(HALF + 1), np.bincount(self._inverse, minlength=len(self._buckets)) > 1
+        for k in range(0, len(last), 8192):
+            name = block.bucket[self._starts[k:k + 8192], None]
+            low, high = block.at[self._starts[k:k + 8192]], block.at[last[k:k + 8192]]
+            first = low + (block.halves[low[:, None] + window] == name).argmax(axis=1)
+            final = high + HALF - (block.halves[high[:, None] + HALF - window] == name).argmax(axis=1)
+            several[self._inverse[k:k + 8192][first != final]] = True
+        self.sent = self._buckets, several.astype(np.int64)
+
+    def take(self, answer: np.ndarray) -> None:
+        block, self._round = self.block, self._round + 1
+        if self._round == 1:
+            self._open = answer
+            self._is_open = self._spread(self._open)
+            self._refine(block.at[self._is_open & (block.halves[block.at + HALF // 2] == block.bucket)])
+        elif self._round == 2:
+            self._learn(answer)
+            left = np.concatenate([[0], np.cumsum(~self.covered())])
+            undecided = self._is_open & (left[block.at + LENGTH] > left[block.at])
+            marks = np.zeros(len(self._buckets), dtype=np.int64)
+            marks[np.repeat(self._inverse, self._lengths)[undecided]] = 1
+            self.sent = self._buckets[self._open], marks[self._open]
+        elif self._round == 3:
+            marked = np.zeros(len(self._buckets), dtype=bool)
+            marked[self._open] = answer
+            self._refine(block.at[self._spread(marked)])
+        else:
+            self._learn(answer)
+
+    def _spread(self, of_bucket: np.ndarray) -> np.ndarray:
+        """A value of each bucket, for all its strings."""
+        return np.repeat(of_bucket[self._inverse], self._lengths)
 
     def _refine(self, at: np.ndarray) -> None:
         """Sorts strings by name; the first of each name in this block speaks for it."""
@@ -140,9 +161,10 @@ def _groups(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.cumsum(first) - 1
 
 
-def in_several_blocks(names: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+def with_several_members(names: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """In several blocks, or several times in the one that asks."""
     _, group = _groups(names)
-    return np.bincount(group)[group] > 1 if len(group) else np.zeros(0, dtype=bool)
+    return (np.bincount(group)[group] > 1) | (numbers > 0) if len(group) else np.zeros(0, dtype=bool)
 
 
 def held_earlier(names: np.ndarray, numbers: np.ndarray) -> np.ndarray:
@@ -154,7 +176,7 @@ def marked_anywhere(names: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     return np.bincount(group, weights=numbers)[group] > 0 if len(group) else np.zeros(0, dtype=bool)
 
 
-ROUNDS: list[Answer] = [in_several_blocks, held_earlier, marked_anywhere, held_earlier]
+ROUNDS: list[Answer] = [with_several_members, held_earlier, marked_anywhere, held_earlier]
 
 
 def text_blocks(docs: DataFrame) -> DataFrame:
@@ -194,20 +216,18 @@ def _rounds(blocks: DataFrame, answers: DataFrame | None) -> DataFrame:
     return blocks.join(answers.groupBy("block").agg(F.collect_list(F.struct("round", "part", "bits")).alias("answers")), "block", "left")
 
 
-def _replay(row, rounds: int, parts: int) -> Round:
+def _replay(row, rounds: int, parts: int) -> Search:
     """The state of a block after ``rounds`` rounds; answers come as one bit for each name sent, by part."""
-    block, before = Block(row.data, np.array(row.docs, dtype=np.int64), np.array(row.lengths, dtype=np.int64)), []
-    state = Round(block, before)
+    search = Search(Block(row.data, np.array(row.docs, dtype=np.int64), np.array(row.lengths, dtype=np.int64)))
     for k in range(rounds):
-        part = _part(state.sent[0], parts)
+        part = _part(search.sent[0], parts)
         known = np.zeros(len(part), dtype=bool)
         for answer in row.answers if row.answers is not None else ():
             if answer["round"] == k:
                 mine = slice(*np.searchsorted(part, [answer["part"], answer["part"] + 1]))
                 known[mine] = np.unpackbits(np.frombuffer(answer["bits"], dtype=np.uint8), count=mine.stop - mine.start)
-        before.append(known)
-        state = Round(block, before)
-    return state
+        search.take(known)
+    return search
 
 
 def _part(names: np.ndarray, parts: int) -> np.ndarray:
@@ -219,7 +239,10 @@ def _send(blocks: DataFrame, rounds: int, parts: int) -> DataFrame:
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                names, numbers = _replay(row, rounds, parts).sent
+                search = _replay(row, rounds, parts)
+                if not rounds:
+                    search.count_members()
+                names, numbers = search.sent
                 base = int(numbers.min()) if len(numbers) else 0
                 numbers = (numbers - base).astype(np.min_scalar_type(int(numbers.max()) - base if len(numbers) else 0))
                 bounds = np.searchsorted(_part(names, parts), np.arange(parts + 1))
