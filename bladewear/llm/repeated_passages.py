@@ -10,10 +10,10 @@ Texts are kept in blocks of a few megabytes, and blocks exchange only sorted nam
 
 1. Initial buckets. Every 100-byte string is filed under the smallest of its 51 50-byte names. Blocks learn
    which of these buckets have members elsewhere; all others are done.
-2. Refinement at the strings that have their smallest name right in their middle, about one in fifty.
-   In a long repeated passage these alone cover every byte.
-3. What they leave open lies near the ends of passages. The buckets of those strings are marked in all blocks.
-4. Marked buckets are refined in full.
+2. Refinement at the strings that have their smallest name right in their middle, about one in fifty, and
+   at the stretches from one of them to the next. An earlier copy of a stretch settles all strings in it.
+3. What is left open lies near the ends of passages. The buckets of those strings are marked in all blocks.
+4. Marked buckets are refined in full, but for strings already known to be repeated: the first of a name never is.
 
 A name is sent once per block, with the first document that holds it, so a passage that stands in a
 third of all documents costs one entry a block and never gathers anywhere.
@@ -53,6 +53,7 @@ class Block:
         n = len(self.data)
         power, inverse = powers(1 << max(21, int(n).bit_length()))
         sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(_BYTE[self.data] * power[:n], dtype=np.uint64)])
+        self._sums, self._inverse = sums, inverse
         halves = mixed((sums[HALF:] - sums[:-HALF]) * inverse[:max(0, n + 1 - HALF)]) if n >= HALF else sums[:0]
         count = max(0, n - LENGTH + 1)
         whole = np.ones(n, dtype=bool)
@@ -69,6 +70,10 @@ class Block:
     def names(self, at: np.ndarray) -> np.ndarray:
         return mixed(self.halves[at] * _OFFSET + self.halves[at + HALF])
 
+    def stretch_names(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Names of longer strings, which their lengths tell from other names."""
+        return mixed((self._sums[end] - self._sums[start]) * self._inverse[start] + mixed((end - start).astype(np.uint64)))
+
     def doc_of(self, at: np.ndarray) -> np.ndarray:
         return self.docs[np.searchsorted(self.ends, at, side="right")]
 
@@ -81,7 +86,7 @@ class Search:
     """
 
     def __init__(self, block: Block):
-        self.block, self.repeated, self._round = block, np.zeros(0, dtype=np.int64), 0
+        self.block, self.repeated, self._round = block, np.zeros((0, 2), dtype=np.int64), 0
         bucket, at = block.bucket, block.at
         begins = np.concatenate([[True], (bucket[1:] != bucket[:-1]) | (np.diff(at) != 1)])[:len(bucket)]
         starts = np.flatnonzero(begins)
@@ -111,7 +116,12 @@ class Search:
         if self._round == 1:
             self._open = answer
             self._is_open = self._spread(self._open)
-            self._refine(block.at[self._is_open & (block.halves[block.at + HALF // 2] == block.bucket)])
+            middle = block.at[self._is_open & (block.halves[block.at + HALF // 2] == block.bucket)]
+            joined = np.flatnonzero(np.diff(middle) <= LENGTH)
+            joined = joined[np.searchsorted(block.ends, middle[joined], side="right") == np.searchsorted(block.ends, middle[joined + 1], side="right")]
+            begin, end = middle[joined], middle[joined + 1] + LENGTH
+            self._refine(np.concatenate([middle, begin]), np.concatenate([middle + LENGTH, end]),
+                         np.concatenate([block.names(middle), block.stretch_names(begin, end)]))
         elif self._round == 2:
             self._learn(answer)
             left = np.concatenate([[0], np.cumsum(~self.covered())])
@@ -122,7 +132,11 @@ class Search:
         elif self._round == 3:
             marked = np.zeros(len(self._buckets), dtype=bool)
             marked[self._open] = answer
-            self._refine(block.at[self._spread(marked)])
+            known = np.zeros(len(block.data), dtype=bool)
+            known[self._repeated_strings()] = True
+            at = block.at[self._spread(marked)]
+            at = at[~known[at]]
+            self._refine(at, at + LENGTH, block.names(at))
         else:
             self._learn(answer)
 
@@ -130,27 +144,33 @@ class Search:
         """A value of each bucket, for all its strings."""
         return np.repeat(of_bucket[self._inverse], self._lengths)
 
-    def _refine(self, at: np.ndarray) -> None:
+    def _refine(self, start: np.ndarray, end: np.ndarray, names: np.ndarray) -> None:
         """Sorts strings by name; the first of each name in this block speaks for it."""
-        names = self.block.names(at)
-        order = np.argsort(names, kind="stable")
-        names, self._at = names[order], at[order]
+        order = np.lexsort((start, names))
+        names, self._start, self._end = names[order], start[order], end[order]
         self._first = np.concatenate([[True], names[1:] != names[:-1]])[:len(names)]
-        self.sent = names[self._first], self.block.doc_of(self._at[self._first])
+        self.sent = names[self._first], self.block.doc_of(self._start[self._first])
 
     def _learn(self, earlier: np.ndarray) -> None:
         """A string is repeated unless it is the first of its name here and no other block has it earlier."""
         again = ~self._first
         again[self._first] = earlier
-        self.repeated = np.concatenate([self.repeated, self._at[again]])
+        self.repeated = np.concatenate([self.repeated, np.stack([self._start[again], self._end[again]], axis=1)])
 
-    def covered(self) -> np.ndarray:
-        """Per byte, whether a repeated string covers it."""
+    def _over(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         edges = np.zeros(len(self.block.data) + 1, dtype=np.int32)
-        np.add.at(edges, self.repeated, 1)
-        np.add.at(edges, self.repeated + LENGTH, -1)
+        np.add.at(edges, starts, 1)
+        np.add.at(edges, ends, -1)
         return np.cumsum(edges[:-1]) > 0
 
+    def _repeated_strings(self) -> np.ndarray:
+        """Where the strings start that lie within one repeated stretch."""
+        return np.flatnonzero(self._over(self.repeated[:, 0], self.repeated[:, 1] - LENGTH + 1))
+
+    def covered(self) -> np.ndarray:
+        """Per byte, whether a repeated string covers it."""
+        return self._over(self.repeated[:, 0], self.repeated[:, 1])
+
 
 # Answers to the names of one part, from parallel arrays sorted by name: names, numbers, blocks.
 Answer = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -235,6 +255,11 @@ def _part(names: np.ndarray, parts: int) -> np.ndarray:
     return ((names >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
+def _planes(names: np.ndarray) -> bytes:
+    """Sorted numbers byte by byte, their like leading bytes side by side, which compresses well."""
+    return np.ascontiguousarray(names).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
 def _send(blocks: DataFrame, rounds: int, parts: int) -> DataFrame:
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -246,7 +271,7 @@ def _send(blocks: DataFrame, rounds: int, parts: int) -> DataFrame:
                 base = int(numbers.min()) if len(numbers) else 0
                 numbers = (numbers - base).astype(np.min_scalar_type(int(numbers.max()) - base if len(numbers) else 0))
                 bounds = np.searchsorted(_part(names, parts), np.arange(parts + 1))
-                yield pd.DataFrame([(p, row.block, names[a:b].tobytes(), base, numbers.itemsize, numbers[a:b].tobytes())
+                yield pd.DataFrame([(p, row.block, _planes(names[a:b]), base, numbers.itemsize, numbers[a:b].tobytes())
                                     for p, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a],
                                    columns=["part", "block", "names", "base", "width", "numbers"])
 
@@ -258,7 +283,7 @@ def _answer(sent: DataFrame, rounds: int) -> DataFrame:
 
     def answer(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("block")
-        names = [np.frombuffer(x, dtype=np.uint64) for x in group["names"]]
+        names = [np.frombuffer(x, dtype=np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel() for x in group["names"]]
         numbers = [np.frombuffer(x, dtype=f"u{w}").astype(np.int64) + b for x, w, b in zip(group["numbers"], group["width"], group["base"])]
         sizes = np.cumsum([0] + [len(x) for x in names])
         every, number = np.concatenate(names), np.concatenate(numbers)
