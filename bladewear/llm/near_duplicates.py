@@ -29,7 +29,7 @@ BANDS, BAND_ROWS = 32, 4
 HASHES = BANDS * BAND_ROWS
 BATCH = 32
 MISS = 1e-6
-BLOCK = 1000
+BLOCK = 2000
 
 _RANDOM = np.random.default_rng(77)
 _FACTORS = _RANDOM.integers(0, 2**32, HASHES, dtype=np.uint32) | np.uint32(1)
@@ -91,6 +91,11 @@ def _signatures(column: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(column), dtype=np.uint32).reshape(-1, HASHES)
 
 
+def _held(values: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """1 for each value that the sorted ``among`` holds."""
+    return (among[np.minimum(np.searchsorted(among, values), len(among) - 1)] == values).astype(np.int64)
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
 
@@ -151,19 +156,32 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, miss: float = MISS)
              .select("band", F.least("own", "other").alias("lo"), F.greatest("own", "other").alias("hi"), "own", "id", "component"))
 
     def across(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        """Plausible pairs between components; pairs within one block are found where both blocks are it."""
-        signature, component, block = _signatures(group["signature"]), group["component"].to_numpy(), group["own"].to_numpy()
-        ids, found = group["id"].to_numpy(), []
+        """Links between components, no more than it takes to join them; pairs within one block are compared where both blocks are it."""
+        signature, block, ids = _signatures(group["signature"]), group["own"].to_numpy(), group["id"].to_numpy()
+        bands, texts, found = np.stack(group["bands"]), group["text"].to_numpy(), []
+        component, here = group["component"].to_numpy().copy(), np.flatnonzero(bands[0] == key[0])[0]
+        sets: dict[int, np.ndarray] = {}
         for k in range(len(group) - 1):
             rest = np.arange(k + 1, len(group))
             rest = rest[(component[rest] != component[k]) & ((block[rest] != block[k]) | (key[1] == key[2]))]
-            near = rest[plausible(np.broadcast_to(signature[k], (len(rest), HASHES)), signature[rest], bounds)]
-            found += [(min(ids[k], ids[j]), max(ids[k], ids[j])) for j in near]
+            rest = rest[~(bands[rest, :here] == bands[k, :here]).any(axis=1)]  # those met in an earlier band
+            rest = rest[plausible(np.broadcast_to(signature[k], (len(rest), HASHES)), signature[rest], bounds)]
+            if not len(rest):
+                continue
+            for i in (k, *rest):
+                if i not in sets:
+                    sets[i] = next(shingle_sets([texts[i]]))
+            sizes = np.array([len(sets[i]) for i in rest])
+            both = np.add.reduceat(_held(np.concatenate([sets[i] for i in rest]), sets[k]), np.concatenate([[0], np.cumsum(sizes)[:-1]]))
+            for i in rest[100 * both >= percent * (sizes + len(sets[k]) - both)]:
+                if component[i] != component[k]:
+                    found.append((ids[k], ids[i]))
+                    component[component == component[i]] = component[k]
         return pd.DataFrame(found, columns=["a", "b"])
 
-    crossing = (dealt.join(classes.select("id", "signature"), "id").groupBy("band", "lo", "hi").applyInPandas(across, kinds)
-                .distinct().join(starred, ["a", "b"], "left_anti"))
-    more = saved(confirmed(crossing, known, percent))
+    texts = known.select(F.col("doc_id").alias("id"), "text")
+    more = saved(dealt.join(classes.select("id", "signature", "bands"), "id").join(texts, "id")
+                 .groupBy("band", "lo", "hi").applyInPandas(across, kinds))
     if more.head(1):
         joined = components(links.unionByName(more))
     by_set = (classes.select("set_id", "id").join(joined, F.col("id") == F.col("node"), "left")
