@@ -5,23 +5,13 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-# Rows per partition of a materialised training frame: enough work per task to amortise the
-# per-task cost of each boosting iteration, few enough to keep many tasks busy at scale.
-ROWS_PER_PARTITION = 200_000
 
-
-def materialize(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Cut the lineage of a frame that is read many times, sized to its row count.
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a frame that is read many times.
 
     With a checkpoint folder configured on the session (a shared folder on a cluster) the frame is
-    written there; otherwise it is persisted to memory and disk. The result is then coalesced
-    (no shuffle) so each partition holds about ``rows_per_partition`` rows.
+    written there; otherwise it is persisted to memory and disk.
     """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        out = df.checkpoint(eager=True)
-    else:
-        out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = out.count()
-    wanted = max(1, -(-rows // rows_per_partition))
-    return out.coalesce(wanted) if wanted < out.rdd.getNumPartitions() else out
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -1,12 +1,9 @@
-"""Exact quantiles with bounded memory in every task and on the driver.
+"""Exact quantiles of columns of any size.
 
-Spark's exact ``percentile`` keeps every distinct value of a group in one buffer, merged in a
-single task, so its memory grows with the data. Here an order statistic is found by narrowing a
-value range instead: a pass counts the values per equal-width bucket of the current range (an
-aggregation with at most ``buckets`` groups), the bucket holding the wanted rank becomes the new
-range, and once a range holds at most ``max_collect`` values they are fetched and sorted. Every
-pass is one aggregation job; the driver only ever sees bucket counts and at most
-``max_collect`` values. Quantiles interpolate linearly between order statistics at position
+Rows are first counted per column and value, so a repeated value costs no more than one. The distinct
+values are then dealt to partitions by range, and running counts within a partition, added to the
+counts of the partitions before it, give the ranks that each value holds. Only the values at the
+wanted ranks leave Spark. Quantiles interpolate linearly between order statistics at position
 ``q * (n - 1)``, counted from 0.
 """
 
@@ -15,91 +12,41 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKETS = 4096
-MAX_COLLECT = 100_000
-
-
-def _bucket(lo: float, width: float, buckets: int) -> Column:
-    return F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)).cast("int"), F.lit(buckets - 1))
-
-
-def order_statistics(values: DataFrame, ranks: Sequence[int], n: int, lo: float, hi: float,
-                     buckets: int = BUCKETS, max_collect: int = MAX_COLLECT) -> dict[int, float]:
-    """The values at the given 0-based ranks of column ``v`` (no NULLs), which holds ``n`` values in [lo, hi]."""
-    out: dict[int, float] = {}
-    for rank in sorted(set(ranks)):
-        frame, below, count, low, high = values, 0, n, lo, hi
-        while True:
-            if low == high:
-                out[rank] = low
-                break
-            if count <= max_collect:
-                vals = sorted(r[0] for r in frame.select("v").collect())
-                out[rank] = vals[rank - below]
-                break
-            width = (high - low) / buckets
-            if width <= 0:
-                out[rank] = low
-                break
-            counts = dict(frame.groupBy(_bucket(low, width, buckets).alias("b")).count().collect())
-            seen = below
-            for b in range(buckets):
-                c = counts.get(b, 0)
-                if seen + c > rank:
-                    break
-                seen += c
-            frame = frame.where(_bucket(low, width, buckets) == F.lit(b))
-            below, count = seen, c
-            bounds = frame.agg(F.min("v"), F.max("v")).first()
-            low, high = bounds[0], bounds[1]
-    return out
+from bladewear.operators.materialize import materialize
+
+
+def exact_quantiles_many(df: DataFrame, columns: Sequence[str], qs: Sequence[float]) -> dict[str, tuple[int, list[float | None]]]:
+    """Per column, the count of its non-NULL values and their quantiles at ``qs`` (NULL for an empty column)."""
+    cells = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("c"), F.col(name).cast("double").alias("v")) for i, name in enumerate(columns)])).alias("cell"))
+    counts = cells.select("cell.*").where(F.col("v").isNotNull()).groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
+    dealt = materialize(counts.repartitionByRange("c", "v").withColumn("part", F.spark_partition_id()))
+    parts = dealt.groupBy("c", "part").agg(F.sum("n").alias("in_part"))
+    by_column = Window.partitionBy("c")
+    parts = parts.select("c", "part", (F.sum("in_part").over(by_column.orderBy("part")) - F.col("in_part")).alias("before"),
+                         F.sum("in_part").over(by_column).alias("total"))
+    after = F.col("before") + F.sum("n").over(Window.partitionBy("c", "part").orderBy("v"))
+    ranked = dealt.join(parts, ["c", "part"]).withColumn("after", after)
+    positions = [F.lit(float(q)) * (F.col("total") - 1) for q in qs]
+    wanted = F.array_distinct(F.array(*[f(p).cast("long") for p in positions for f in (F.floor, F.ceil)]))
+    held = F.filter(wanted, lambda rank: (rank >= F.col("after") - F.col("n")) & (rank < F.col("after")))
+    found = ranked.select("c", "total", "v", F.explode(held).alias("rank")).collect()
+    totals = {r["c"]: r["total"] for r in found}
+    value = {(r["c"], r["rank"]): r["v"] for r in found}
+
+    def at(c: int, q: float) -> float | None:
+        if c not in totals:
+            return None
+        p = q * (totals[c] - 1)
+        low, high = value[c, math.floor(p)], value[c, math.ceil(p)]
+        return low + (p - math.floor(p)) * (high - low)
+
+    return {name: (totals.get(c, 0), [at(c, q) for q in qs]) for c, name in enumerate(columns)}
 
 
 def exact_quantiles(df: DataFrame, column: str, qs: Sequence[float]) -> tuple[int, list[float | None]]:
-    """(count of non-NULL values, their quantiles at ``qs`` with linear interpolation)."""
-    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    stats = values.agg(F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-    n = int(stats["n"])
-    if n == 0:
-        return 0, [None for _ in qs]
-    positions = [q * (n - 1) for q in qs]
-    ranks = sorted({math.floor(p) for p in positions} | {math.ceil(p) for p in positions})
-    stat = order_statistics(values, ranks, n, stats["lo"], stats["hi"])
-    result = []
-    for p in positions:
-        a, b = stat[math.floor(p)], stat[math.ceil(p)]
-        result.append(a + (p - math.floor(p)) * (b - a))
-    return n, result
-
-
-def _interpolated(sorted_values: list[float], qs: Sequence[float]) -> list[float | None]:
-    n = len(sorted_values)
-    if n == 0:
-        return [None for _ in qs]
-    out = []
-    for q in qs:
-        p = q * (n - 1)
-        a, b = sorted_values[math.floor(p)], sorted_values[math.ceil(p)]
-        out.append(a + (p - math.floor(p)) * (b - a))
-    return out
-
-
-def exact_quantiles_many(df: DataFrame, columns: Sequence[str], qs: Sequence[float]) -> dict[str, tuple[int, list]]:
-    """:func:`exact_quantiles` for several columns, in one pass when every column is small.
-
-    One aggregation counts the values of every column; when no column holds more than
-    ``MAX_COLLECT`` values the columns are fetched together once, otherwise each column is
-    narrowed on its own.
-    """
-    counts = df.agg(*[F.count(F.col(c)).alias(c) for c in columns]).first()
-    if max((counts[c] for c in columns), default=0) > MAX_COLLECT:
-        return {c: exact_quantiles(df, c, qs) for c in columns}
-    rows = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).collect()
-    out = {}
-    for c in columns:
-        vals = sorted(r[c] for r in rows if r[c] is not None)
-        out[c] = (len(vals), _interpolated(vals, qs))
-    return out
+    """:func:`exact_quantiles_many` for one column."""
+    return exact_quantiles_many(df, [column], qs)[column]

@@ -63,7 +63,7 @@ def feature_pipeline(settings: TrainingSettings, max_depth: int = 5) -> tuple[Pi
     """
     indexer = StringIndexer(inputCol="model_key", outputCol="model_index", handleInvalid="keep",
                             stringOrderType="alphabetAsc")
-    encoder = OneHotEncoder(inputCols=["model_index"], outputCols=["model_vec"], dropLast=True, handleInvalid="keep")
+    encoder = OneHotEncoder(inputCols=["model_index"], outputCols=["model_vec"], dropLast=True)
     assembler = VectorAssembler(inputCols=NUMERIC_FEATURES + ["model_vec"], outputCol="features", handleInvalid="keep")
     gbt = GBTRegressor(featuresCol="features", labelCol=LABEL, lossType="squared", maxIter=settings.max_iter,
                        stepSize=settings.step_size, maxDepth=max_depth, seed=settings.seed, checkpointInterval=10,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import check_against_sql, scale_dir
+from fleet_tables import check_against_sql, scale_dir
 
 from bladewear.operators.inspections import erosion_defects
 from bladewear.plans import defect_reports as dr

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import check_against_sql, scale_dir
+from fleet_tables import check_against_sql, scale_dir
 from hypothesis import given, settings
 from hypothesis import strategies as st
 

@@ -6,7 +6,7 @@ import os
 import tempfile
 
 import pytest
-from conftest import assert_same_rows, check_against_sql, scale_dir
+from fleet_tables import assert_same_rows, check_against_sql, scale_dir
 from pyspark.sql import functions as F
 
 from bladewear.plans import ingest as ig

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import check_against_sql, scale_dir
+from fleet_tables import check_against_sql, scale_dir
 
 from bladewear.plans import inspection_history as ih
 from bladewear.plans import inspection_history_sql as sql

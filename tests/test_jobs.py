@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from conftest import assert_same_rows
+from fleet_tables import assert_same_rows
 from pyspark.sql import functions as F
 
 from bladewear.plans import modelling as md

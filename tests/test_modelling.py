@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
-from conftest import scale_dir
+from fleet_tables import scale_dir
 from pyspark.sql import functions as F
 
 from bladewear.plans import modelling as md

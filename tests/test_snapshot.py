@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import check_against_sql
+from fleet_tables import check_against_sql
 
 from bladewear.plans import snapshot as snap
 from bladewear.plans import snapshot_sql as sql
@@ -22,7 +22,7 @@ CASES = [
 @pytest.mark.parametrize("query,reference,key", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, query, reference, key, scale):
-    from conftest import scale_dir
+    from fleet_tables import scale_dir
     root = scale_dir(scale)
     check_against_sql(query(spark, root), root, reference, key)
 
@@ -54,7 +54,7 @@ def test_later_readings_never_change_a_row(spark, sf001):
             last = self.read("defects").agg(F.max("inspected_on")).first()[0]
             return self.read("telemetry").where(F.col("ts") < F.lit(last))
 
-    from conftest import assert_same_rows
+    from fleet_tables import assert_same_rows
 
     trimmed = snap.fleet_snapshot(Trimmed(spark, sf001))
     assert_same_rows(trimmed.toPandas(), base.toPandas(), KEY)
