@@ -79,7 +79,7 @@ def _log_odds(share: float) -> float:
     return log(share / (1 - share))
 
 
-def classify_quality(docs: DataFrame, labels: DataFrame, usable: Column = F.lit(True)) -> DataFrame:
+def classify_quality(docs: DataFrame, labels: DataFrame, usable: Column | None = None) -> DataFrame:
     """(doc_id, score) of every row, learned from the usable rows of ``labels``.
 
     Whole texts are measured. An empty or null text is scored by its zero rates; rows that repeat an

@@ -94,11 +94,12 @@ def fit_accuracies(patterns: Sequence[tuple[tuple[int, ...], int]], rules: int,
     """Log odds of a good text before any vote, and per rule what each vote adds, by expectation-maximisation.
 
     ``patterns`` counts documents by votes (1 good, -1 bad, 0 abstained). Given the true class, rules are
-    taken as independent. The start trusts every rule to be right seven times in ten, which also fixes
-    which class is the good one; counts are smoothed, so that no vote is ever proof.
+    taken as independent. The start takes a bad vote for a stronger sign than a good one, since a bad text
+    has few of the defects that rules look for; it also fixes which class is the good one. Counts are
+    smoothed, so that no vote is ever proof.
     """
     votes = (1, 0, -1)
-    good, likely = 0.5, [{1: (0.7, 0.3), 0: (0.5, 0.5), -1: (0.3, 0.7)} for _ in range(rules)]
+    good, likely = 0.5, [{1: (0.85, 0.5), 0: (0.05, 0.1), -1: (0.1, 0.4)} for _ in range(rules)]
     total = sum(n for _, n in patterns)
     for _ in range(steps if total else 0):
         sums = [{v: [1.0, 1.0] for v in votes} for _ in range(rules)]

@@ -66,13 +66,13 @@ def text_features(docs: DataFrame, keep: Sequence[str], lexicon: Sequence[str] |
     return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(measure, ", ".join(kinds))
 
 
-def labelled(docs: DataFrame, labels: DataFrame, label: str, usable: Column, most: int = TRAINING_ROWS) -> DataFrame:
+def labelled(docs: DataFrame, labels: DataFrame, label: str, usable: Column | None = None, most: int = TRAINING_ROWS) -> DataFrame:
     """(doc_id, text, label, draw) of labelled documents to learn from, about ``most`` of them at most.
 
-    ``usable`` is a condition on the label rows. Which rows are taken depends on a hash of their
+    ``usable`` is a condition on the label rows, by default none. Which rows are taken depends on a hash of their
     identifier alone, as does ``draw``, an even number in [0, 100) that splits them for separate steps.
     """
-    known = labels.where(usable & F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).cast("double").alias("label"))
+    known = (labels if usable is None else labels.where(usable)).where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).cast("double").alias("label"))
     share = min(1.0, most / max(1, known.count()))
     place = F.pmod(F.xxhash64("doc_id", F.lit(label)), F.lit(1_000_000))
     drawn = known.where(place < int(share * 1_000_000)).withColumn("draw", F.pmod(F.xxhash64(F.lit("split"), "doc_id"), F.lit(100)).cast("int"))

@@ -19,7 +19,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bladewear.llm.storage import id_remainder, saved, table
@@ -66,7 +66,7 @@ def learn_lexicon(texts: DataFrame, size: int = LEXICON_SIZE) -> list[str]:
 class ToxicityModel:
     """A fitted lexicon, trees and calibration. Without both labels to learn from, the score is the share seen."""
 
-    def __init__(self, docs: DataFrame, labels: DataFrame, usable=F.lit(True)):
+    def __init__(self, docs: DataFrame, labels: DataFrame, usable: Column | None = None):
         rows = labelled(docs, labels, "toxic", usable)
         self.lexicon = learn_lexicon(rows.where("draw < 40"))
         measured = saved(text_features(rows.where("draw >= 40"), ["label", "draw"], self.lexicon))
