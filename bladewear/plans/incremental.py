@@ -1,12 +1,12 @@
 """Incremental maintenance of the fleet snapshot as defect reports and late telemetry land.
 
 A run takes the newly landed defects and readings, records them in run-partitioned ledgers
-(first arrivals only), and recomputes the snapshot rows of every turbine whose inputs changed:
-a new defect, a new reading, or a changed register entry. Recomputation reads only those
+(first arrivals only), and recomputes the snapshot rows whose inputs changed: a new defect of the
+inspection, a new reading before it, or a changed register entry. Recomputation reads only those
 turbines' ledger rows (daily exposure totals, not raw readings) and reuses the snapshot's
 point-in-time accumulation, so a run's cost follows what landed, not the size of history.
 
-Snapshot rows are versioned by run: the current table holds, for each turbine, the rows written
+Snapshot rows are versioned by run: the current table holds, for each inspection, the row written
 by the latest committed run that recomputed it. Each run commits its mark last; a run stopped
 half-way is simply run again and overwrites its own partitions (see
 :mod:`bladewear.streaming.storage`), so the table never double counts.
@@ -15,10 +15,10 @@ half-way is simply run again and overwrites its own partitions (see
 from __future__ import annotations
 
 import datetime
-from collections.abc import Sequence
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,7 +26,8 @@ from bladewear.operators.accumulate import DAY, accumulate_before
 from bladewear.operators.assets import turbine_dims
 from bladewear.operators.cleaning import distinct_defects, valid_readings
 from bladewear.operators.features import exposure_terms
-from bladewear.operators.inspections import inspection_severity
+from bladewear.operators.inspections import INSPECTION_KEY, inspection_severity
+from bladewear.operators.materialize import shared_folder
 from bladewear.plans.snapshot import EXPOSURE_INPUTS, READING_KEY, SNAPSHOT_COLUMNS, with_assets
 from bladewear.sources import schemas
 from bladewear.sources.tables import FleetTables
@@ -48,8 +49,15 @@ LEDGER = T.StructType([
     T.StructField("turbulence", T.DoubleType()),
     T.StructField("rain_rpm", T.DoubleType()),
 ])
-TURBINE = T.StructType([T.StructField("turbine_id", T.LongType())])
+INSPECTIONS = T.StructType([
+    T.StructField("site", T.StringType()),
+    T.StructField("farm_id", T.IntegerType()),
+    T.StructField("turbine_id", T.LongType()),
+    T.StructField("inspected_on", T.DateType()),
+    T.StructField("severity", T.DoubleType()),
+])
 REGISTER = T.StructType([T.StructField("turbine_id", T.LongType()), T.StructField("dims_hash", T.LongType())])
+HALF_YEARS = [datetime.datetime(2023, 7, 1), datetime.datetime(2024, 1, 1), datetime.datetime(2024, 7, 1)]
 
 
 @dataclass
@@ -77,7 +85,8 @@ def _new_readings(state: SnapshotState, telemetry: DataFrame, run: int) -> DataF
     batch = exposure_terms(valid_readings(telemetry, EXPOSURE_INPUTS, with_day=True)).withColumn(
         "kmonth", F.trunc("day", "month"))
     ledger = state.table(spark, "readings", LEDGER, T.StructField("kmonth", T.DateType()))
-    seen = st.only_values(st.before(ledger, run), "kmonth", batch)
+    months = telemetry.select(F.trunc(F.to_date("ts"), "month").alias("kmonth"))
+    seen = st.only_values(st.before(ledger, run), "kmonth", months)
     fresh = batch.join(seen.select("turbine_id", "ts", "kmonth"), ["turbine_id", "ts", "kmonth"], "left_anti")
     return fresh.select(*[f.name for f in LEDGER.fields], "kmonth")
 
@@ -116,17 +125,22 @@ def apply_run(state: SnapshotState, run: int, defects: DataFrame, telemetry: Dat
         F.col("prev_hash").isNull() | (F.col("prev_hash") != F.col("dims_hash"))).select("turbine_id", "dims_hash")
     st.write_run(changed, state.path("register"), run)
 
-    affected = (fresh.select("turbine_id").unionByName(new_defects.select("turbine_id"))
-                .unionByName(this_run("register", REGISTER).select("turbine_id")).distinct())
-    st.write_run(affected, state.path("recomputed"), run)
-    affected = this_run("recomputed", TURBINE).select("turbine_id")
-
-    all_defects = upto(state.table(spark, "defects", schemas.DEFECTS)).drop(st.RUN).join(affected, "turbine_id", "left_semi")
-    all_daily = (upto(state.table(spark, "daily", DAILY)).join(affected, "turbine_id", "left_semi")
+    moved = this_run("register", REGISTER).select("turbine_id", F.lit(True).alias("moved"))
+    touched = (fresh.select("turbine_id").unionByName(new_defects.select("turbine_id"))
+               .unionByName(moved.select("turbine_id")).distinct())
+    all_defects = upto(state.table(spark, "defects", schemas.DEFECTS)).drop(st.RUN).join(touched, "turbine_id", "left_semi")
+    reported = inspection_severity(new_defects, score_scales).select(*INSPECTION_KEY, F.lit(True).alias("reported"))
+    earliest = fresh.groupBy(*READING_KEY).agg(F.min("day").alias("earliest"))
+    changed_rows = (inspection_severity(all_defects, score_scales)
+                    .join(reported, INSPECTION_KEY, "left").join(earliest, READING_KEY, "left").join(moved, "turbine_id", "left")
+                    .where("reported OR moved OR earliest < inspected_on").select(*INSPECTION_KEY, "severity"))
+    st.write_run(changed_rows, state.path("inspections"), run)
+    insp = this_run("inspections", INSPECTIONS).drop(st.RUN)
+
+    all_daily = (upto(state.table(spark, "daily", DAILY)).join(insp.select("turbine_id"), "turbine_id", "left_semi")
                  .groupBy(*READING_KEY, DAY).agg(F.sum("readings").alias("readings"),
                                                  F.sum("turbulence_sum").alias("turbulence_sum"),
                                                  F.sum("rain_rpm_sum").alias("rain_rpm_sum")))
-    insp = inspection_severity(all_defects, score_scales).drop("defects")
     acc = accumulate_before(all_daily, insp, READING_KEY, "inspected_on", ["readings", "turbulence_sum", "rain_rpm_sum"])
     rows = with_assets(acc.where(F.col("readings") > 0), turbines, turbine_models).select(*SNAPSHOT_COLUMNS)
     st.write_run(rows, state.path("snapshot"), run)
@@ -134,57 +148,54 @@ def apply_run(state: SnapshotState, run: int, defects: DataFrame, telemetry: Dat
 
 
 def current_snapshot(spark: SparkSession, state: SnapshotState, upto: int | None = None) -> DataFrame:
-    """The maintained snapshot: per turbine, the rows of the latest committed run that recomputed it."""
+    """The maintained snapshot: of each inspection, the row that the latest committed run wrote.
+
+    An inspection never leaves the snapshot, since defects and readings are only added.
+    """
     last = state.last_committed(spark) if upto is None else upto
-    recomputed = st.committed(state.table(spark, "recomputed", TURBINE), last)
-    latest = recomputed.groupBy("turbine_id").agg(F.max(st.RUN).alias(st.RUN))
     rows = st.committed(state.table(spark, "snapshot", schemas.SNAPSHOT), last)
-    return rows.join(latest, ["turbine_id", st.RUN]).select(*SNAPSHOT_COLUMNS)
+    values = F.struct(*[c for c in SNAPSHOT_COLUMNS if c not in INSPECTION_KEY])
+    latest = rows.groupBy(*INSPECTION_KEY).agg(F.max_by(values, st.RUN).alias("latest"))
+    return latest.select(*INSPECTION_KEY, "latest.*").select(*SNAPSHOT_COLUMNS)
 
 
-# Arrival marks of the default sequence of runs over the landed tables; the last run takes
-# everything after the last mark.
-DEFAULT_MARKS = [datetime.datetime(2023, 7, 1), datetime.datetime(2024, 1, 1), datetime.datetime(2024, 7, 1), None]
+def run_incremental(tables: FleetTables, state: SnapshotState, upto: datetime.datetime | None = None) -> DataFrame:
+    """One run over what landed since the last committed run; returns the snapshot after it.
 
-
-def run_incremental(tables: FleetTables, state: SnapshotState,
-                    marks: Sequence[datetime.datetime | None] = tuple(DEFAULT_MARKS)) -> DataFrame:
-    """Run (or resume) the sequence of runs whose arrival marks are ``marks``.
-
-    Run ``k`` takes defects with ``reported_at`` and readings with ``ingested_at`` after mark
-    ``k - 1`` and up to mark ``k`` (``None``: no upper bound). Runs already committed are
-    skipped, so calling this again after a stop continues where it left off.
+    It takes defects by ``reported_at`` and readings by ``ingested_at``, after the marks of the last
+    run and up to ``upto`` (``None``: all that has landed), and commits the latest arrival of each as
+    the new marks. A run that was stopped has no marks yet, so the next call does its work again.
     """
     spark = tables.spark
     done = state.last_committed(spark)
-    start = 0 if done is None else done + 1
-    for run in range(start, len(marks)):
-        low = marks[run - 1] if run > 0 else None
-        high = marks[run]
-
-        def window(df: DataFrame, col: str) -> DataFrame:
-            cond = F.lit(True)
-            if low is not None:
-                cond = cond & (F.col(col) > F.lit(low))
-            if high is not None:
-                cond = cond & (F.col(col) <= F.lit(high))
-            return df.where(cond)
-
-        apply_run(state, run, window(tables.defects, "reported_at"), window(tables.telemetry, "ingested_at"),
-                  tables.turbines, tables.turbine_models, tables.score_scales, high, high)
+    slices, marks = [], []
+    for landed, arrival, mark in zip((tables.defects, tables.telemetry), ("reported_at", "ingested_at"),
+                                     st.read_mark(spark, state.path("marks"), done)):
+        if mark is not None:
+            landed = landed.where(F.col(arrival) > _time(mark))
+        if upto is not None:
+            landed = landed.where(F.col(arrival) <= _time(upto))
+        latest = landed.agg(F.max(arrival)).first()[0]
+        slices.append(landed if latest is None else landed.where(F.col(arrival) <= _time(latest)))
+        marks.append(latest or mark)
+    apply_run(state, 0 if done is None else done + 1, *slices, tables.turbines, tables.turbine_models,
+              tables.score_scales, *marks)
     return current_snapshot(spark, state)
 
 
+def _time(value: datetime.datetime) -> Column:
+    """A zone-less timestamp, whatever the session's time zone."""
+    return F.lit(value.isoformat(" ")).cast("timestamp_ntz")
+
+
 def state_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for job state under the session's checkpoint folder (a shared location)."""
-    import uuid
-
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise ValueError("set spark.checkpoint.dir to a shared folder for job state")
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def snapshot_incremental_merge_query(spark: SparkSession, root: str) -> DataFrame:
-    """The maintained snapshot after a sequence of runs covering all landed data."""
-    return run_incremental(FleetTables(spark, root), SnapshotState(state_folder(spark, "snapshot-merge")))
+    """The maintained snapshot after half-yearly runs and one that takes the rest."""
+    tables, state = FleetTables(spark, root), SnapshotState(state_folder(spark, "snapshot-merge"))
+    for half_year in HALF_YEARS:
+        run_incremental(tables, state, half_year)
+    return run_incremental(tables, state)

@@ -70,7 +70,7 @@ def run_telemetry_ingest(spark: SparkSession, landed: str, turbines_path: str, o
     telemetry = spark.read.schema(schemas.TELEMETRY).parquet(landed)
     turbines = spark.read.schema(schemas.TURBINES).parquet(turbines_path)
     sinks.write_partitioned_parquet(clean_telemetry(telemetry, turbines), f"{out}/readings", "site")
-    sinks.write_parquet(telemetry_quarantine(telemetry, turbines), f"{out}/quarantine")
+    sinks.write_partitioned_parquet(telemetry_quarantine(telemetry, turbines), f"{out}/quarantine", "site")
 
 
 def run_defects_ingest(spark: SparkSession, landed: str, turbines_path: str, scales_path: str, out: str) -> None:

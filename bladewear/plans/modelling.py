@@ -9,8 +9,12 @@ instead of recomputing telemetry, and a lost executor recomputes from the checkp
 
 from __future__ import annotations
 
+import datetime
 import random
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
@@ -20,8 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bladewear.functions.hashing import bucket_of, unit_draw
-from bladewear.operators.materialize import materialize
-from bladewear.plans.profiling import KEY, model_frame
+from bladewear.operators.materialize import materialize, shared_folder
+from bladewear.plans.profiling import KEY, model_frame, model_frame_of, standardize
+from bladewear.plans.snapshot import fleet_snapshot
+from bladewear.sources import sinks
+from bladewear.sources.tables import FleetTables
+from bladewear.streaming.storage import read_or_empty
 
 NUMERIC_FEATURES = ["rain_wind_log", "age_days", "turbulence_log"]
 CATEGORICAL = "model_id"
@@ -40,7 +48,6 @@ class TrainingSettings:
     max_iter: int = 100
     step_size: float = 0.1
     parallelism: int = 8
-    refit_all: bool = True
     depths: tuple[int, ...] = field(default_factory=lambda: tuple(DEPTHS))
 
     def drawn_depths(self) -> list[int]:
@@ -49,10 +56,19 @@ class TrainingSettings:
 
 
 def split_by_turbine(frame: DataFrame, settings: TrainingSettings) -> DataFrame:
-    """Adds ``in_test`` (about ``test_fraction`` of turbines) and ``fold`` (training turbines)."""
+    """Adds ``in_test`` (about ``test_fraction`` of turbines) and ``fold`` (training turbines).
+
+    The training turbines with the lowest draws are dealt one to each fold, so no fold is empty as
+    long as there are as many of them as folds; all others go by their draw.
+    """
     in_test = unit_draw(settings.seed, "turbine_id") < F.lit(settings.test_fraction)
-    return frame.withColumn("in_test", in_test).withColumn(
-        "fold", bucket_of(settings.seed + 1, settings.folds, "turbine_id"))
+    draw = unit_draw(settings.seed + 1, "turbine_id").alias("draw")
+    lowest = (frame.where(~in_test).select("turbine_id", draw).distinct()
+              .orderBy("draw", "turbine_id").limit(settings.folds).collect())
+    fold = bucket_of(settings.seed + 1, settings.folds, "turbine_id")
+    for k, row in enumerate(lowest):
+        fold = F.when(F.col("turbine_id") == F.lit(row["turbine_id"]), F.lit(k)).otherwise(fold)
+    return frame.withColumn("in_test", in_test).withColumn("fold", fold)
 
 
 def feature_pipeline(settings: TrainingSettings, max_depth: int = 5) -> tuple[Pipeline, GBTRegressor]:
@@ -77,27 +93,25 @@ def with_model_key(df: DataFrame) -> DataFrame:
 
 @dataclass
 class SeverityModel:
-    """The refitted pipeline and the cross-validation figures behind it."""
+    """The refitted pipeline and the cross-validation figures behind it; a published one also has its folder."""
 
     model: PipelineModel
     depths: list[int]
     cv_mse: list[float]
     chosen_depth: int
     settings: TrainingSettings
+    median_age: float | None = None
+    folder: str | None = None
 
 
 def fit_severity_model(train: DataFrame, settings: TrainingSettings) -> SeverityModel:
     """Cross-validate the drawn depths on turbine folds, refit the best on all training rows.
 
     All (depth, fold) fits are independent Spark jobs, so they are submitted together from a
-    thread pool (the same scheme MLlib's tuners use for parallel candidates). With
-    ``refit_all`` every candidate is also refitted on all training rows alongside the folds and
-    the chosen one is kept: one extra fit of compute for not waiting on a sequential refit.
-    Ties on the mean MSE go to the smaller depth. A fold without rows (possible with very few
-    turbines) is left out of the means.
+    thread pool (the same scheme MLlib's tuners use for parallel candidates). Ties on the mean MSE
+    go to the smaller depth. With fewer training turbines than folds, the means are over the folds
+    that have rows.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     depths = settings.drawn_depths()
     pipeline, gbt = feature_pipeline(settings)
     evaluator = RegressionEvaluator(labelCol=LABEL, predictionCol="prediction", metricName="mse")
@@ -107,31 +121,25 @@ def fit_severity_model(train: DataFrame, settings: TrainingSettings) -> Severity
         fitted = pipeline.fit(data.where(F.col("fold") != fold), {gbt.maxDepth: depth})
         return float(evaluator.evaluate(fitted.transform(data.where(F.col("fold") == fold))))
 
-    def full_fit(depth: int):
-        return pipeline.fit(data, {gbt.maxDepth: depth})
-
     sizes = {r["fold"]: r["count"] for r in data.groupBy("fold").count().collect()}
     total = sum(sizes.values())
     folds = [k for k in range(settings.folds) if 0 < sizes.get(k, 0) < total]
     if not folds:
         raise ValueError("cross-validation needs training rows in at least two folds")
     jobs = [(d, k) for d in depths for k in folds]
-    workers = max(1, min(len(jobs) + len(depths), settings.parallelism))
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        fold_runs = [pool.submit(fold_mse, d, k) for d, k in jobs]
-        refits = {d: pool.submit(full_fit, d) for d in depths} if settings.refit_all else {}
-        scores = [f.result() for f in fold_runs]
-        n = len(folds)
-        metrics = [sum(scores[i * n:(i + 1) * n]) / n for i in range(len(depths))]
-        best = min(range(len(depths)), key=lambda i: (metrics[i], depths[i]))
-        model = refits[depths[best]].result() if refits else full_fit(depths[best])
+    with ThreadPoolExecutor(max_workers=min(len(jobs), settings.parallelism)) as pool:
+        scores = list(pool.map(lambda job: fold_mse(*job), jobs))
+    n = len(folds)
+    metrics = [sum(scores[i * n:(i + 1) * n]) / n for i in range(len(depths))]
+    best = min(range(len(depths)), key=lambda i: (metrics[i], depths[i]))
+    model = pipeline.fit(data, {gbt.maxDepth: depths[best]})
     return SeverityModel(model=model, depths=depths, cv_mse=metrics, chosen_depth=depths[best], settings=settings)
 
 
 def train(frame: DataFrame, settings: TrainingSettings | None = None) -> tuple[SeverityModel, DataFrame]:
     """Split, fit and score; returns the model and the split frame (materialised)."""
     s = settings or TrainingSettings()
-    split = materialize(split_by_turbine(frame, s))
+    split = split_by_turbine(materialize(frame), s)
     model = fit_severity_model(split.where(~F.col("in_test")), s)
     return model, split
 
@@ -223,30 +231,74 @@ def residual_by_site_of(predictions: DataFrame) -> DataFrame:
         F.sqrt(F.avg(F.pow("residual", 2))).alias("rmse"))
 
 
-# Fitted models of this process, keyed by data folder and settings, so the tables derived from
-# the published model reuse one fit instead of refitting per table.
-_FITTED: dict[tuple, tuple[SeverityModel, DataFrame]] = {}
-_MEDIAN_AGE: dict[tuple, float | None] = {}
+PUBLISHED = ("version string, folder string, median_age double, depths array<int>, cv_mse array<double>, "
+             "chosen_depth int, published_at timestamp")
+
+
+def input_version(tables: FleetTables) -> str:
+    """A value that changes when a file of the model's input tables is added, replaced or removed."""
+    seen = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")
+    inputs = (tables.telemetry, tables.defects, tables.turbines, tables.turbine_models, tables.score_scales)
+    files = reduce(DataFrame.unionByName, [table.select(seen).distinct() for table in inputs])
+    return str(files.agg(F.bit_xor("file")).first()[0])
 
 
 def published_model(spark: SparkSession, root: str, settings: TrainingSettings | None = None) -> tuple[SeverityModel, DataFrame]:
-    """The severity model fitted on the tables under ``root``, fitted once per session."""
-    from bladewear.plans.profiling import model_frame_of
-    from bladewear.plans.snapshot import fleet_snapshot
-    from bladewear.sources.tables import FleetTables
+    """The severity model of the tables under ``root``, and the rows it was split on.
 
+    A fitted model is saved with its rows and tables under the session's checkpoint folder and listed
+    there by the state of its inputs and its settings. A later session with the same folder loads it
+    instead of fitting again; changed inputs get a new model.
+    """
     s = settings or TrainingSettings()
-    key = (spark.sparkContext.applicationId, root, s)
-    if key not in _FITTED:
-        snap = materialize(fleet_snapshot(FleetTables(spark, root)))
-        _MEDIAN_AGE[key] = snap.agg(F.median("age_days")).first()[0]
-        _FITTED[key] = train(model_frame_of(snap), s)
-    return _FITTED[key]
+    tables = FleetTables(spark, root)
+    shelf = f"{shared_folder(spark)}/severity-models"
+    version = f"{input_version(tables)} {s}"
+
+    def listed():
+        models = read_or_empty(spark, f"{shelf}/list", PUBLISHED)
+        return models.where(F.col("version") == F.lit(version)).orderBy(F.desc("published_at")).first()
+
+    found = listed()
+    if found is None:
+        folder = f"{shelf}/{uuid.uuid4().hex}"
+        snap = materialize(fleet_snapshot(tables))
+        median_age = snap.agg(F.median("age_days")).first()[0]
+        model, split = train(model_frame_of(snap), s)
+        model.model.save(f"{folder}/model")
+        sinks.write_parquet(split, f"{folder}/split")
+        publish(model, split, folder)
+        row = (version, folder, median_age, model.depths, model.cv_mse, model.chosen_depth, datetime.datetime.now())
+        spark.createDataFrame([row], PUBLISHED).write.mode("append").parquet(f"{shelf}/list")
+        found = listed()
+    model = SeverityModel(PipelineModel.load(f"{found.folder}/model"), found.depths, found.cv_mse, found.chosen_depth, s,
+                          found.median_age, found.folder)
+    return model, spark.read.parquet(f"{found.folder}/split")
 
 
 def train_and_publish_query(spark: SparkSession, root: str) -> DataFrame:
-    model, split = published_model(spark, root)
-    return predictions_of(model, split)
+    """The predictions table of the published model, as written with its importances and errors."""
+    model, _ = published_model(spark, root)
+    return spark.read.parquet(f"{model.folder}/predictions")
+
+
+def scaled_model_inputs(split: DataFrame) -> DataFrame:
+    """The input matrix: scaled numeric features and one flag per turbine model, in ascending order of id.
+
+    Means, deviations and the list of models come from the training rows only, so a model unseen
+    there sets no flag. The list is no longer than the sheet of turbine models.
+    """
+    learned = split.where(~F.col("in_test"))
+    ids = learned.select(CATEGORICAL).where(F.col(CATEGORICAL).isNotNull()).distinct().orderBy(CATEGORICAL).collect()
+    flags = F.array(*[F.when(F.col(CATEGORICAL) == F.lit(r[0]), 1.0).otherwise(0.0) for r in ids]).cast("array<double>")
+    return standardize(split, NUMERIC_FEATURES, learned).select(
+        *KEY, "in_test", F.col("rain_wind_log").alias("rain_wind_scaled"), F.col("age_days").alias("age_scaled"),
+        F.col("turbulence_log").alias("turbulence_scaled"), flags.alias("model_flags"))
+
+
+def scaled_model_inputs_query(spark: SparkSession, root: str) -> DataFrame:
+    frame = materialize(model_frame(FleetTables(spark, root)))
+    return scaled_model_inputs(split_by_turbine(frame, TrainingSettings()))
 
 
 def hyperparameter_search_query(spark: SparkSession, root: str) -> DataFrame:
@@ -289,11 +341,8 @@ def score_uninspected_of(model: SeverityModel, tables, as_of=None, median_age: f
     Age is counted to ``as_of``; a missing commissioning date takes the median snapshot age the
     modelling table used. A turbine without any non-NULL turbulence gets no prediction.
     """
-    import datetime
-
     from bladewear.operators.assets import turbine_dims
     from bladewear.plans.inspection_history import fatigue_as_of
-    from bladewear.plans.snapshot import fleet_snapshot
 
     day = as_of or datetime.date(2025, 1, 1)
     exposure = fatigue_as_of(tables, day)
@@ -313,33 +362,33 @@ def score_uninspected_of(model: SeverityModel, tables, as_of=None, median_age: f
 
 
 def score_uninspected_query(spark: SparkSession, root: str) -> DataFrame:
-    from bladewear.sources.tables import FleetTables
+    model, _ = published_model(spark, root)
+    return score_uninspected_of(model, FleetTables(spark, root), median_age=model.median_age)
 
-    settings = TrainingSettings()
-    model, _ = published_model(spark, root, settings)
-    median = _MEDIAN_AGE[(spark.sparkContext.applicationId, root, settings)]
-    return score_uninspected_of(model, FleetTables(spark, root), median_age=median)
 
-
-def run_train_and_publish(spark: SparkSession, root: str, out: str, url: str | None = None,
-                          settings: TrainingSettings | None = None,
-                          properties: dict[str, str] | None = None) -> DataFrame:
-    """Fit, then overwrite the predictions, importances and error tables; returns the errors.
+def publish(model: SeverityModel, split: DataFrame, out: str, url: str | None = None,
+            properties: dict[str, str] | None = None) -> None:
+    """Overwrite the predictions, importances and error tables of a fitted model.
 
     Tables go to ``<out>/<name>`` as Parquet, or to a SQL database when ``url`` is given.
     """
-    from bladewear.sources import sinks
-    from bladewear.sources.tables import FleetTables
-
-    model, split = train(model_frame(FleetTables(spark, root)), settings)
+    predictions = predictions_of(model, split)
     tables = {
-        "predictions": predictions_of(model, split),
-        "importances": feature_importances_of(model, spark),
-        "model_errors": model_errors_of(predictions_of(model, split)),
+        "predictions": predictions,
+        "importances": feature_importances_of(model, split.sparkSession),
+        "model_errors": model_errors_of(predictions),
     }
     for name, df in tables.items():
         if url is None:
             sinks.write_parquet(df, f"{out}/{name}")
         else:
             sinks.write_sql_table(df, url, name.upper(), "overwrite", properties)
-    return tables["model_errors"]
+
+
+def run_train_and_publish(spark: SparkSession, root: str, out: str, url: str | None = None,
+                          settings: TrainingSettings | None = None,
+                          properties: dict[str, str] | None = None) -> DataFrame:
+    """Fit on the tables under ``root`` and publish (see :func:`publish`); returns the errors."""
+    model, split = train(model_frame(FleetTables(spark, root)), settings)
+    publish(model, split, out, url, properties)
+    return model_errors_of(predictions_of(model, split))

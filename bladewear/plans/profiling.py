@@ -58,12 +58,13 @@ def model_frame(tables: FleetTables) -> DataFrame:
     return model_frame_of(materialize(fleet_snapshot(tables)))
 
 
-def standardize(df: DataFrame, columns: list[str]) -> DataFrame:
+def standardize(df: DataFrame, columns: list[str], learned_from: DataFrame | None = None) -> DataFrame:
     """Centre each column on its mean and scale by its population deviation (0 for a constant column).
 
-    The means and deviations come from one aggregation, used as a scalar subquery.
+    The means and deviations are those of ``learned_from``, by default of ``df`` itself. They come from
+    one aggregation, used as a scalar subquery.
     """
-    stats = df.agg(*[F.avg(c).alias(f"{c}__m") for c in columns],
+    stats = (df if learned_from is None else learned_from).agg(*[F.avg(c).alias(f"{c}__m") for c in columns],
                    *[F.stddev_pop(c).alias(f"{c}__s") for c in columns])
     one = stats.select(F.struct(*stats.columns).alias("s")).scalar()
     return df.withColumns({c: F.when(one[f"{c}__s"] > 0, (F.col(c) - one[f"{c}__m"]) / one[f"{c}__s"])

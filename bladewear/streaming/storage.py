@@ -25,7 +25,7 @@ MARKS = T.StructType([
 ])
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """The Parquet table at ``path`` read with ``schema``, or an empty one if nothing was written yet."""
     try:
         return spark.read.schema(schema).parquet(path)

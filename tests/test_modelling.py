@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import pytest
-from fleet_tables import scale_dir
+from fleet_tables import assert_same_rows, scale_dir
 from pyspark.sql import functions as F
 
 from bladewear.plans import modelling as md
@@ -107,3 +108,34 @@ def test_uninspected_scoring_covers_exactly_the_uninspected(spark, fitted, sf01)
     assert all(r.turbine_id in registered and r.turbine_id not in inspected for r in rows)
     assert all((r.prediction is None) == (r.turbulence_sum is None) for r in rows)
     assert all(r.age_days is not None for r in rows)
+
+
+def test_published_model_is_loaded_not_fitted_again(spark, sf001, monkeypatch):
+    settings = md.TrainingSettings(max_iter=3)
+    model, split = md.published_model(spark, sf001, settings)
+    want = md.predictions_of(model, split).toPandas()
+    monkeypatch.setattr(md, "train", None)
+    again, split2 = md.published_model(spark, sf001, settings)
+    key = ["site", "farm_id", "turbine_id", "inspected_on"]
+    assert_same_rows(md.predictions_of(again, split2).toPandas(), want, key)
+    assert_same_rows(spark.read.parquet(f"{again.folder}/predictions").toPandas(), want, key)
+    assert again.median_age is not None and again.depths == model.depths
+
+
+def test_three_training_turbines_fill_three_folds(spark):
+    settings = md.TrainingSettings(test_fraction=0.0)
+    for first in range(0, 60, 3):
+        rows = md.split_by_turbine(spark.range(first, first + 3).withColumnRenamed("id", "turbine_id"), settings)
+        assert {r.fold for r in rows.collect()} == {0, 1, 2}
+
+
+def test_scaled_inputs_learn_from_training_rows_only(spark):
+    day = datetime.date(2024, 1, 1)
+    rows = [("AAA", 1, 1, day, False, 1.0, 10.0, 5.0, 7), ("AAA", 1, 2, day, False, 3.0, 30.0, 5.0, 2),
+            ("AAA", 1, 3, day, True, 5.0, 20.0, 9.0, 4)]
+    split = spark.createDataFrame(rows, "site string, farm_id int, turbine_id long, inspected_on date, in_test boolean, "
+                                        "rain_wind_log double, age_days double, turbulence_log double, model_id int")
+    got = {r.turbine_id: (r.rain_wind_scaled, r.age_scaled, r.turbulence_scaled, r.model_flags)
+           for r in md.scaled_model_inputs(split).collect()}
+    assert got == {1: (-1.0, -1.0, 0.0, [0.0, 1.0]), 2: (1.0, 1.0, 0.0, [1.0, 0.0]), 3: (3.0, 0.0, 0.0, [0.0, 0.0])}
+    assert md.scaled_model_inputs(split.where("in_test")).first().model_flags == []
