@@ -26,23 +26,24 @@ STRESS_TURBULENCE_MIN = 0.25
 HIGH_WIND_MIN = 12.0
 
 _HISTORY_METRICS = ["readings", "turbulence_sum", "turbulence_n", "rain_rpm_sum", "stress_readings",
-                    "high_wind_readings", "rain_rpm_high_sum", "fault_readings", "new_fault_codes"]
+                    "high_wind_readings", "rain_rpm_high_sum", "fault_readings"]
 
 
 def inspection_history(tables: FleetTables, stress_wind_min: float = STRESS_WIND_MIN,
                        stress_turbulence_min: float = STRESS_TURBULENCE_MIN,
-                       high_wind_min: float = HIGH_WIND_MIN) -> DataFrame:
+                       high_wind_min: float = HIGH_WIND_MIN, fault_codes: bool = False) -> DataFrame:
     """Snapshot rows with every history metric accumulated before the inspection date.
 
-    Counts are 0 when nothing qualifies. Distinct fault codes are made additive by counting each
-    code once, on the first day the turbine reports it; the codes of a day are collected in the
-    same daily aggregation (a set bounded by the fault-code list), so readings are read once.
+    Counts are 0 when nothing qualifies. With ``fault_codes`` the distinct codes are counted too
+    (``new_fault_codes``). They are made additive by counting each code once, on the first day the
+    turbine reports it; the codes of a day are collected in the same daily aggregation (a set
+    bounded by the fault-code list), so readings are read once.
     """
     insp = inspection_severity(tables.defects, tables.score_scales).drop("defects")
     readings = exposure_readings(tables.telemetry, extra=["fault_code"])
     stressed = (F.col("wind_speed") >= F.lit(stress_wind_min)) | (F.col("turbulence") >= F.lit(stress_turbulence_min))
     high = F.col("wind_speed") >= F.lit(high_wind_min)
-    daily = daily_totals(readings, READING_KEY, "day", {
+    totals = {
         "readings": F.count(F.lit(1)),
         "turbulence_sum": F.sum("turbulence"),
         "turbulence_n": F.count("turbulence"),
@@ -51,18 +52,24 @@ def inspection_history(tables: FleetTables, stress_wind_min: float = STRESS_WIND
         "high_wind_readings": F.count_if(high),
         "rain_rpm_high_sum": F.sum(F.when(high, F.col("rain_rpm"))),
         "fault_readings": F.count("fault_code"),
-        "codes": F.collect_set("fault_code"),
-    })
-    first_seen = (daily.select(*READING_KEY, DAY, F.explode("codes").alias("fault_code"))
-                  .groupBy(*READING_KEY, "fault_code").agg(F.min(DAY).alias("first_day")))
-    new_codes = daily_totals(first_seen, READING_KEY, "first_day", {"new_fault_codes": F.count(F.lit(1))})
-    events = daily.drop("codes").unionByName(new_codes, allowMissingColumns=True)
-    acc = accumulate_before(events, insp, READING_KEY, "inspected_on", _HISTORY_METRICS)
+    }
+    counts = ["stress_readings", "high_wind_readings", "fault_readings", "turbulence_n"]
+    metrics = list(_HISTORY_METRICS)
+    if fault_codes:
+        daily = daily_totals(readings, READING_KEY, "day", totals | {"codes": F.collect_set("fault_code")})
+        first_seen = (daily.select(*READING_KEY, DAY, F.explode("codes").alias("fault_code"))
+                      .groupBy(*READING_KEY, "fault_code").agg(F.min(DAY).alias("first_day")))
+        new_codes = daily_totals(first_seen, READING_KEY, "first_day", {"new_fault_codes": F.count(F.lit(1))})
+        events = daily.drop("codes").unionByName(new_codes, allowMissingColumns=True)
+        counts.append("new_fault_codes")
+        metrics.append("new_fault_codes")
+    else:
+        events = daily_totals(readings, READING_KEY, "day", totals)
+    acc = accumulate_before(events, insp, READING_KEY, "inspected_on", metrics)
     kept = acc.where(F.col("readings") > 0)
     dims = turbine_dims(tables.turbines, tables.turbine_models).select(
         "turbine_id", "oem_id", "model_id", "commissioned_on", "rotor_diameter_m")
     factor = ph.tip_speed_factor(F.coalesce(F.col("rotor_diameter_m"), F.lit(0.0)))
-    counts = ["stress_readings", "high_wind_readings", "fault_readings", "new_fault_codes", "turbulence_n"]
     return (kept.join(dims, "turbine_id", "left")
             .withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in counts})
             .withColumn("rain_wind_sum", F.col("rain_rpm_sum") * factor)
@@ -86,7 +93,7 @@ def high_wind_rain_exposure(tables: FleetTables, wind_min: float = HIGH_WIND_MIN
 
 def fault_counts_before_inspection(tables: FleetTables) -> DataFrame:
     """Fault readings and distinct fault codes logged before each inspection."""
-    h = inspection_history(tables)
+    h = inspection_history(tables, fault_codes=True)
     return h.select(*INSPECTION_KEY, "fault_readings", F.col("new_fault_codes").alias("fault_codes"),
                     (F.col("fault_readings") / F.lit(6.0)).alias("fault_hours"))
 

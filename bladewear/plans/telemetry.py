@@ -18,6 +18,7 @@ from bladewear.functions.hashing import unit_draw
 from bladewear.operators.assets import turbine_dims
 from bladewear.operators.cleaning import GEAR_OIL_SENTINEL, fill_zero, sentinel_to_null, valid_readings
 from bladewear.operators.features import telemetry_features, with_elevation
+from bladewear.operators.materialize import materialize
 from bladewear.plans.snapshot import exposure_readings
 from bladewear.sources.tables import FleetTables
 
@@ -155,19 +156,22 @@ def power_curve(tables: FleetTables) -> DataFrame:
 
 def performance_residual(tables: FleetTables, baseline_start: datetime.date = datetime.date(2023, 1, 1),
                          baseline_end: datetime.date = datetime.date(2024, 1, 1)) -> DataFrame:
-    """Monthly power shortfall per turbine against its model's baseline power curve."""
-    b = _binned_power(tables).where(F.col("power_kw").isNotNull())
+    """Monthly power shortfall per turbine against its model's baseline power curve.
+
+    Readings are totalled once per turbine, wind-speed bin and month, with the baseline period as one
+    span without a month; the curve and the shortfall both come from that small stored table.
+    """
     listed = _listed_models(tables).select("turbine_id", "model_id")
     start = F.lit(baseline_start).cast("timestamp_ntz")
     end = F.lit(baseline_end).cast("timestamp_ntz")
-    base = (b.where((F.col("ts") >= start) & (F.col("ts") < end))
-            .groupBy("turbine_id", "wind_speed_bin").agg(F.count(F.lit(1)).alias("n"), F.sum("power_kw").alias("p"))
-            .join(listed, "turbine_id").groupBy("model_id", "wind_speed_bin")
+    month = F.when(F.col("ts") >= end, F.trunc(F.to_date("ts"), "month")).alias("month")
+    totals = materialize(
+        _binned_power(tables).where(F.col("power_kw").isNotNull() & (F.col("ts") >= F.least(start, end)))
+        .groupBy("turbine_id", "wind_speed_bin", month).agg(F.count(F.lit(1)).alias("n"), F.sum("power_kw").alias("p"))
+        .join(listed, "turbine_id"))
+    base = (totals.where("month IS NULL").groupBy("model_id", "wind_speed_bin")
             .agg((F.sum("p") / F.sum("n")).alias("baseline_kw")))
-    later = (b.where(F.col("ts") >= end)
-             .groupBy("turbine_id", F.trunc(F.to_date("ts"), "month").alias("month"), "wind_speed_bin")
-             .agg(F.count(F.lit(1)).alias("n"), F.sum("power_kw").alias("p")))
-    scored = later.join(listed, "turbine_id").join(base, ["model_id", "wind_speed_bin"])
+    scored = totals.where("month IS NOT NULL").join(base, ["model_id", "wind_speed_bin"])
     return (scored.groupBy("turbine_id", "month", "model_id").agg(
         F.sum("n").alias("readings"),
         (F.sum("p") / F.sum("n")).alias("mean_power_kw"),
