@@ -9,6 +9,7 @@ aggregate. Farms are a fixed 17-row sheet and are joined where a per-reading val
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ def _diameters(tables: FleetTables) -> DataFrame:
     return turbine_dims(tables.turbines, tables.turbine_models).select("turbine_id", "model_id", "rotor_diameter_m")
 
 
-def _listed_models(tables: FleetTables) -> DataFrame:
+def listed_models(tables: FleetTables) -> DataFrame:
     """turbine_id -> model_id and rotor diameter, only for registered turbines of a listed model."""
     models = tables.turbine_models.dropDuplicates(["model_id"]).select("model_id")
     return _diameters(tables).join(models, "model_id", "left_semi")
@@ -89,7 +90,7 @@ def tip_speed_profile(tables: FleetTables) -> DataFrame:
     daily = r.groupBy("turbine_id", "day").agg(
         F.avg(F.when(F.col("rotor_rpm") > 0, F.col("rotor_rpm"))).alias("rpm_mean"),
         F.max("rotor_rpm").alias("rpm_max"))
-    listed = _listed_models(tables)
+    listed = listed_models(tables)
     per_day = daily.join(listed, "turbine_id").select(
         "turbine_id", "day", "model_id",
         (F.col("rpm_mean") * _factor()).alias("tip_speed_mean"),
@@ -135,9 +136,9 @@ def telemetry_coverage(tables: FleetTables) -> DataFrame:
                 "late_readings"))
 
 
-def _binned_power(tables: FleetTables) -> DataFrame:
+def binned_power(tables: FleetTables, extra: Sequence[str] = ()) -> DataFrame:
     """Readings with power and their density-adjusted wind-speed bin (needs only the farm sheet)."""
-    r = valid_readings(tables.telemetry, ["farm_id", "temp_c", "wind_speed", "power_kw"])
+    r = valid_readings(tables.telemetry, ["farm_id", "temp_c", "wind_speed", "power_kw", *extra])
     r = with_elevation(r, tables.farms)
     r = fill_zero(r, ["temp_c", "wind_speed", "elevation_m"])
     density = ph.air_density(ph.kelvin("temp_c"), "elevation_m")
@@ -146,10 +147,10 @@ def _binned_power(tables: FleetTables) -> DataFrame:
 
 def power_curve(tables: FleetTables) -> DataFrame:
     """Mean power per turbine model and density-adjusted wind-speed bin."""
-    b = _binned_power(tables).where(F.col("power_kw").isNotNull())
+    b = binned_power(tables).where(F.col("power_kw").isNotNull())
     per_turbine = b.groupBy("turbine_id", "wind_speed_bin").agg(
         F.count(F.lit(1)).alias("n"), F.sum("power_kw").alias("p"))
-    listed = _listed_models(tables).select("turbine_id", "model_id")
+    listed = listed_models(tables).select("turbine_id", "model_id")
     return (per_turbine.join(listed, "turbine_id").groupBy("model_id", "wind_speed_bin")
             .agg(F.sum("n").alias("readings"), (F.sum("p") / F.sum("n")).alias("mean_power_kw")))
 
@@ -161,12 +162,12 @@ def performance_residual(tables: FleetTables, baseline_start: datetime.date = da
     Readings are totalled once per turbine, wind-speed bin and month, with the baseline period as one
     span without a month; the curve and the shortfall both come from that small stored table.
     """
-    listed = _listed_models(tables).select("turbine_id", "model_id")
+    listed = listed_models(tables).select("turbine_id", "model_id")
     start = F.lit(baseline_start).cast("timestamp_ntz")
     end = F.lit(baseline_end).cast("timestamp_ntz")
     month = F.when(F.col("ts") >= end, F.trunc(F.to_date("ts"), "month")).alias("month")
     totals = materialize(
-        _binned_power(tables).where(F.col("power_kw").isNotNull() & (F.col("ts") >= F.least(start, end)))
+        binned_power(tables).where(F.col("power_kw").isNotNull() & (F.col("ts") >= F.least(start, end)))
         .groupBy("turbine_id", "wind_speed_bin", month).agg(F.count(F.lit(1)).alias("n"), F.sum("power_kw").alias("p"))
         .join(listed, "turbine_id"))
     base = (totals.where("month IS NULL").groupBy("model_id", "wind_speed_bin")
@@ -298,7 +299,7 @@ def approx_exposure_percentiles(tables: FleetTables, accuracy: int = 10000) -> D
     """Approximate spread of lifetime rain-wind exposure across the turbines of each model."""
     r = exposure_readings(tables.telemetry)
     per = r.groupBy("turbine_id").agg(F.sum("rain_rpm").alias("rain_rpm"))
-    listed = _listed_models(tables)
+    listed = listed_models(tables)
     totals = per.join(listed, "turbine_id").withColumn("total", F.col("rain_rpm") * _factor())
     q = F.percentile_approx("total", [0.1, 0.5, 0.9], accuracy)
     return (totals.groupBy("model_id").agg(F.count(F.lit(1)).alias("turbines"), q.alias("q"))

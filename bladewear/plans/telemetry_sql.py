@@ -39,16 +39,16 @@ feat AS (
   FROM feat2
 )"""
 
-_FEATURE_CTES = with_ctes(READINGS, ASSETS, _FARMS, _FEATURES)
+FEATURE_CTES = with_ctes(READINGS, ASSETS, _FARMS, _FEATURES)
 
-TELEMETRY_FEATURES_SQL = _FEATURE_CTES + """
+TELEMETRY_FEATURES_SQL = FEATURE_CTES + """
 SELECT turbine_id, site, farm_id, ts, temp_c, wind_speed, wind_speed_std, rotor_rpm, generator_rpm, rainfall,
   elevation_m, rotor_diameter_m, kelvin, air_density, wind_speed_adj, wind_speed_bin, turbulence, gear_ratio,
   tip_speed, (rainfall + 1) * tip_speed AS rain_wind
 FROM feat
 """
 
-FATIGUE_TIMELINE_SQL = _FEATURE_CTES + """
+FATIGUE_TIMELINE_SQL = FEATURE_CTES + """
 , daily AS (
   SELECT turbine_id, CAST(ts AS DATE) AS day, count(*) AS readings, sum(turbulence) AS turbulence_day,
     sum(rain_wind) AS rain_wind_day
@@ -60,7 +60,7 @@ SELECT turbine_id, day, readings, turbulence_day, rain_wind_day,
 FROM daily
 """
 
-TIP_SPEED_PROFILE_SQL = _FEATURE_CTES + """
+TIP_SPEED_PROFILE_SQL = FEATURE_CTES + """
 , listed AS (
   SELECT f.* FROM feat f WHERE f.model_id IN (SELECT model_id FROM turbine_models)
 ),
@@ -73,7 +73,7 @@ SELECT d.*, p.model_plateau
 FROM daily d JOIN (SELECT model_id, max(tip_speed) AS model_plateau FROM listed GROUP BY model_id) p USING (model_id)
 """
 
-TOP_EXPOSED_TURBINES_SQL = _FEATURE_CTES + """
+TOP_EXPOSED_TURBINES_SQL = FEATURE_CTES + """
 , per AS (
   SELECT farm_id, turbine_id, count(*) AS readings, sum(rain_wind) AS rain_wind_total,
     sum(turbulence) AS turbulence_total
@@ -93,14 +93,14 @@ SELECT turbine_id, CAST(ts AS DATE) AS day, count(*) AS readings,
 FROM readings GROUP BY turbine_id, CAST(ts AS DATE)
 """
 
-POWER_CURVE_SQL = _FEATURE_CTES + """
+POWER_CURVE_SQL = FEATURE_CTES + """
 SELECT model_id, wind_speed_bin, count(*) AS readings, avg(power_kw) AS mean_power_kw
 FROM feat
 WHERE power_kw IS NOT NULL AND model_id IN (SELECT model_id FROM turbine_models)
 GROUP BY model_id, wind_speed_bin
 """
 
-PERFORMANCE_RESIDUAL_SQL = _FEATURE_CTES + """
+PERFORMANCE_RESIDUAL_SQL = FEATURE_CTES + """
 , listed AS (
   SELECT * FROM feat WHERE power_kw IS NOT NULL AND model_id IN (SELECT model_id FROM turbine_models)
 ),
@@ -142,7 +142,7 @@ SELECT turbine_id, ts, wind_direction, sin(radians(wind_direction)) AS dir_sin,
 FROM readings
 """
 
-MONTHLY_FARM_EXPOSURE_SQL = _FEATURE_CTES + """
+MONTHLY_FARM_EXPOSURE_SQL = FEATURE_CTES + """
 SELECT farm_id, CAST(date_trunc('month', ts) AS DATE) AS month, count(*) AS readings,
   count(DISTINCT turbine_id) AS turbines, sum(rain_wind) AS rain_wind_sum, sum(rainfall) AS rainfall_sum,
   avg(turbulence) AS turbulence_mean
@@ -189,7 +189,7 @@ SELECT site, count(*) AS rows, count(*) FILTER (WHERE ts IS NULL) AS null_ts_row
 FROM telemetry GROUP BY site
 """
 
-EXPOSURE_RATE_TREND_SQL = _FEATURE_CTES + """
+EXPOSURE_RATE_TREND_SQL = FEATURE_CTES + """
 , daily AS (
   SELECT turbine_id, CAST(ts AS DATE) AS day, sum(rain_wind) AS rw FROM feat GROUP BY turbine_id, CAST(ts AS DATE)
 ),

@@ -65,7 +65,7 @@ def test_approx_exposure_percentiles_within_rank_error(spark, sf001):
     out = tm.approx_exposure_percentiles_query(spark, sf001).collect()
     t = FleetTables(spark, sf001)
     totals = tm.fatigue_timeline(t).groupBy("turbine_id").agg(F.sum("rain_wind_day").alias("total"))
-    listed = tm._listed_models(t).select("turbine_id", "model_id")
+    listed = tm.listed_models(t).select("turbine_id", "model_id")
     per = totals.join(listed, "turbine_id").toPandas()
     for row in out:
         values = list(per[per.model_id == row.model_id]["total"])
