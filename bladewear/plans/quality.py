@@ -6,6 +6,8 @@ work is a map-side partial aggregate per table whatever its size.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,7 +16,7 @@ from bladewear.operators.cleaning import distinct_defects, distinct_score_scales
 from bladewear.operators.inspections import erosion_defects, inspection_severity
 from bladewear.operators.materialize import materialize
 from bladewear.plans.profiling import model_frame_of
-from bladewear.plans.snapshot import fleet_snapshot, inspections_without_history
+from bladewear.plans.snapshot import fleet_snapshot
 from bladewear.sources.tables import FleetTables
 
 PROFILED = ["farms", "turbine_models", "score_scales", "turbines", "telemetry", "defects", "met", "storms"]
@@ -76,31 +78,29 @@ def referential_integrity_report(tables: FleetTables) -> DataFrame:
 def cleaning_row_counts(tables: FleetTables) -> DataFrame:
     """Rows at each cleaning stage of the snapshot and model jobs.
 
-    The snapshot is materialised once and both its count and the modelling-table count read it.
+    Telemetry is read twice, for its own counts and for the snapshot, which is materialised. Every
+    inspection is either in the snapshot or without history, so the latter are the difference.
     """
-    tel = tables.telemetry
-    d = tables.defects
+    defects, scales = tables.defects, tables.score_scales
+    inspections = inspection_severity(defects, scales)
     snap = materialize(fleet_snapshot(tables))
-
-    def count(stage: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.lit(stage).alias("stage"), F.count(F.lit(1)).alias("row_count"))
-
-    stages = [
-        count("telemetry_landed", tel),
-        count("telemetry_with_ts", tel.where(F.col("ts").isNotNull())),
-        count("telemetry_readings", tel.where(F.col("ts").isNotNull()).select("turbine_id", "ts").distinct()),
-        count("defects_landed", d),
-        count("defects_distinct", distinct_defects(d)),
-        count("defects_kept", erosion_defects(d, tables.score_scales)),
-        count("inspections", inspection_severity(d, tables.score_scales)),
-        count("snapshot", snap),
-        count("without_history", inspections_without_history(tables)),
-        count("model_frame", model_frame_of(snap)),
-    ]
-    out = stages[0]
-    for s in stages[1:]:
-        out = out.unionByName(s)
-    return out
+    left = inspections.select(F.lit(1).alias("n")).unionByName(snap.select(F.lit(-1).alias("n")))
+    rows, reading = F.count(F.lit(1)), F.when(F.col("ts").isNotNull(), F.struct("turbine_id", "ts"))
+
+    def counts(df: DataFrame, **stages: Column) -> DataFrame:
+        named = [F.struct(F.lit(stage).alias("stage"), F.col(stage).alias("row_count")) for stage in stages]
+        return df.agg(*[count.alias(stage) for stage, count in stages.items()]).select(F.inline(F.array(*named)))
+
+    return reduce(DataFrame.unionByName, [
+        counts(tables.telemetry, telemetry_landed=rows, telemetry_with_ts=F.count("ts"), telemetry_readings=F.count_distinct(reading)),
+        counts(defects, defects_landed=rows),
+        counts(distinct_defects(defects), defects_distinct=rows),
+        counts(erosion_defects(defects, scales), defects_kept=rows),
+        counts(inspections, inspections=rows),
+        counts(snap, snapshot=rows),
+        counts(left, without_history=F.coalesce(F.sum("n"), F.lit(0))),
+        counts(model_frame_of(snap), model_frame=rows),
+    ])
 
 
 def null_profile_query(spark: SparkSession, root: str) -> DataFrame:
