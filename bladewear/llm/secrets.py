@@ -2,14 +2,14 @@
 
 Patterns find assignments to a name such as ``password``, cloud access keys and long hexadecimal runs.
 The random field learns from the tokens that patterns mark in a bounded sample what secrets look like:
-their shape, the words beside them and the kind of text they stand in. Only tokens of twelve or more
-key characters with a digit and a letter can be part of a secret; all others are outside by definition,
-so the best tags of a text are those of its runs of such tokens, and running text costs no decoding.
+their shape, the stretch they stand in, and the names, signs and quotes before them. Every text is one
+chain of all its tokens, so a secret can be short, a plain word, a number or several tokens long.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,11 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bladewear.llm.storage import table
+from bladewear.llm.storage import saved, table
 from bladewear.llm.tagger import BEGIN, INSIDE, OUTSIDE, ChainTagger
 
 SAMPLE_DOCUMENTS, SAMPLE_CHAINS = 20_000, 5_000
-LONGEST_TAUGHT = 4
+# Tokens taught on either side of a secret, and in one chain at most.
+AROUND, LONGEST_TAUGHT = 8, 64
 KINDS = ("assign", "access", "hex", "tagged")
 REPLACEMENT = "[secret]"
 
@@ -31,11 +32,21 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
-_KEY = re.compile(r"[A-Za-z0-9+/_=.-]{12,}")
-_DIGIT = re.compile(r"[0-9]")
-_LETTER = re.compile(r"[A-Za-z]")
-_BEFORE = re.compile(r"(\w*)\W*$")
-_NAMES = re.compile(r"pass|pwd|secret|token|key|auth|credential|bearer", re.IGNORECASE)
+_NAMES = ("pass", "pwd", "secret", "token", "key", "auth", "credential", "bearer")
+_NAMED = re.compile("|".join(_NAMES), re.IGNORECASE | re.ASCII)
+# How many features a token has, and which of them tell marks, quotes, signs and quotes before a value, values, digits and tokens joined to the last.
+FEATURES, MARKS, QUOTES, LEADS, VALUES, NUMBERS, JOINED = 25, 1, 3, 7, slice(6, 9), slice(15, 17), 23
+_SPACE, _MARK, _SIGN, _QUOTE, _LETTER, _UPPER, _DIGIT = range(7)
+
+
+def _sort(c: str) -> int:
+    if c.isalnum() or c == "_":
+        return _DIGIT if c.isdigit() else _UPPER if c.isupper() else _LETTER
+    return _SPACE if c.isspace() else _SIGN if c in ":=" else _QUOTE if c in "\"'" else _MARK
+
+
+# By code point; those past the table, mostly pictures, count as marks like its last.
+_SORTS = np.array([_sort(chr(c)) for c in range(0xFFFF)] + [_MARK], dtype=np.uint8)
 
 Span = tuple[int, int, str]
 
@@ -47,77 +58,142 @@ def pattern_spans(text: str) -> list[Span]:
     return found + [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
 
 
-def _token_features(text: str, start: int, end: int, crowded: bool) -> list[bool]:
-    token, before, after = text[start:end], text[max(0, start - 40):start], text[end:end + 20]
-    digits = len(_DIGIT.findall(token)) / len(token)
-    changes = sum(a.isdigit() != b.isdigit() for a, b in zip(token, token[1:])) / len(token)
-    lower, upper = any(c.islower() for c in token), any(c.isupper() for c in token)
-    return [True, len(token) < 20, 20 <= len(token) < 40, len(token) >= 40, digits < 0.1, 0.1 <= digits < 0.5, digits >= 0.8,
-            changes > 0.25, changes < 0.1, lower and upper, lower and not upper, upper and not lower,
-            "." in token.strip("."), "/" in token, "-" in token, "_" in token, "=" in token.rstrip("="), token.endswith("="),
-            not set(token) - set("0123456789abcdef"), len(set(token)) > 0.6 * len(token),
-            bool(_NAMES.search(_BEFORE.search(before)[1])), before.rstrip(" \"'").endswith(("=", ":")), before.endswith(("@", "/")),
-            after.startswith(("@", "://")), bool(_NAMES.search(after)), crowded, "{" in text[max(0, start - 200):end + 200]]
-
-
-FEATURES = len(_token_features("a" * 12, 0, 12, False))
-
-
-def token_chains(text: str) -> Iterator[tuple[list[tuple[int, int]], np.ndarray]]:
-    """Runs of neighbouring tokens that may be secrets: their places and features."""
-    if not _DIGIT.search(text):
+def _later(flags: np.ndarray) -> np.ndarray:
+    """For every token whether the flag holds for the next one."""
+    return np.append(flags[1:], False)
+
+
+def _last(flags: np.ndarray) -> np.ndarray:
+    """For every token the place of the last one before it with the flag, or -1."""
+    return np.append(-1, np.maximum.accumulate(np.where(flags, np.arange(len(flags)), -1))[:-1])
+
+
+def _assigned(text: str, starts: np.ndarray, word: np.ndarray, sign: np.ndarray, quote: np.ndarray) -> list[np.ndarray]:
+    """Which tokens are telling names, which of them a sign follows, what is assigned to them, and what stands in quotes there."""
+    name = np.zeros(len(starts), dtype=bool)
+    name[[np.searchsorted(starts, m.start(), "right") - 1 for m in _NAMED.finditer(text)]] = True
+    before, signs = _last(word), np.cumsum(sign)
+    assigned = (before >= 0) & name[before] & (signs > signs[before])
+    opened = _last(quote)
+    return [name, name & _later(sign), assigned & word, assigned & ~word, (opened >= 0) & assigned[opened]]
+
+
+def token_features(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and features of all tokens of a text: runs of letters and digits, and runs of other marks."""
+    sorts = _SORTS.take(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.int32), mode="clip")
+    group = (sorts >= _MARK).view(np.uint8) + (sorts >= _LETTER)
+    cuts = np.concatenate(([0], np.flatnonzero(group[1:] != group[:-1]) + 1, [len(group)])) if text else np.zeros(1, dtype=int)
+    full = np.flatnonzero(group[cuts[:-1]])
+    starts, ends = cuts[full], cuts[full + 1]
+    if not len(full):
+        return starts, ends, np.zeros((0, FEATURES), dtype=np.float32)
+    count = lambda places: np.bincount(np.searchsorted(starts, places, "right") - 1, minlength=len(starts))
+    length, word, at = ends - starts, group[starts] == 2, np.flatnonzero(sorts == _DIGIT)
+    digits, numbers, uppers = count(at), count(at[np.diff(at, prepend=-2) > 1]), count(np.flatnonzero(sorts == _UPPER))
+    sign, quote = count(np.flatnonzero(sorts == _SIGN)) > 0, count(np.flatnonzero(sorts == _QUOTE)) > 0
+    letters = np.where(word, length - digits, 0)
+    mixed = (digits > 0) & (letters > 0)
+    # A stretch is what stands between white space.
+    joined = np.append(False, starts[1:] == ends[:-1])
+    first = np.flatnonzero(~joined)
+    stretch = np.cumsum(~joined) - 1
+    whole = lambda counts: np.add.reduceat(counts, first)[stretch]
+    long, both = whole(length), (whole(digits) > 0) & (whole(letters) > 0)
+    lower = text.lower()
+    named = _assigned(text, starts, word, sign, quote) if any(name in lower for name in _NAMES) else [False] * 5
+    columns = [True, ~word, sign, quote, *named, word & (length < 4), word & (length >= 4) & (length < 8), word & (length >= 8) & (length < 12),
+               word & (length >= 12) & (length < 20), word & (length >= 20) & (length < 40), word & (length >= 40),
+               mixed, digits == length, mixed & (numbers > 0.1 * length), (uppers > (sorts[starts] == _UPPER)) & (uppers < letters),
+               (uppers == letters) & (letters > 3), both, both & (long >= 8), both & (long >= 20), joined, _later(joined)]
+    features = np.empty((len(columns), len(starts)), dtype=np.float32)
+    for row, column in zip(features, columns):
+        row[:] = column
+    return starts, ends, features.T
+
+
+def _covered(starts: np.ndarray, ends: np.ndarray, spans: list[Span]) -> np.ndarray:
+    """The tags of all tokens as ``spans`` have them; spans that overlap count as one."""
+    tags, reached = np.full(len(starts), OUTSIDE), -1
+    for start, end, _ in sorted(spans):
+        a, b = np.searchsorted(ends, start, "right"), np.searchsorted(starts, end)
+        fresh = start >= reached and tags[a] == OUTSIDE
+        tags[a:b] = np.where(tags[a:b] == BEGIN, BEGIN, INSIDE)
+        if fresh:
+            tags[a] = BEGIN
+        reached = max(reached, end)
+    return tags
+
+
+def _taught(text: str) -> Iterator[tuple[bool, bytes, bytes]]:
+    """Chains to learn from, with tags as the patterns have them: the surroundings of every secret, of one number and of one place in the text."""
+    starts, ends, features = token_features(text)
+    if not len(starts):
         return
-    places = [m.span() for m in _KEY.finditer(text) if _DIGIT.search(m[0]) and _LETTER.search(m[0])]
-    runs: list[list[tuple[int, int]]] = []
+    tags, chosen = _covered(starts, ends, pattern_spans(text)), zlib.crc32(text.encode("utf-8", "replace"))
+    numbers = np.flatnonzero(features[:, NUMBERS].any(axis=1) & (tags == OUTSIDE))
+    places = [*np.flatnonzero(tags == BEGIN), *numbers[chosen % max(1, len(numbers)):][:1], chosen % len(starts)]
     for place in places:
-        if runs and not text[runs[-1][-1][1]:place[0]].strip():
-            runs[-1].append(place)
-        else:
-            runs.append([place])
-    for run in runs:
-        yield run, np.array([_token_features(text, s, e, len(places) > 5) for s, e in run], dtype=float)
-
-
-def _taught(text: str) -> Iterator[tuple[list[int], list[list[float]]]]:
-    """Tags of a text's chains as the patterns have them, with the features."""
-    spans = pattern_spans(text)
-    for run, features in token_chains(text):
-        tags = []
-        for start, end in run:
-            owner = next((s for s in spans if s[0] < end and start < s[1]), None)
-            tags.append(OUTSIDE if owner is None else INSIDE if tags and tags[-1] != OUTSIDE and owner[0] < run[len(tags) - 1][1] else BEGIN)
-        yield tags[:LONGEST_TAUGHT], features[:LONGEST_TAUGHT].tolist()
+        a, b = max(0, min(place - AROUND, len(tags) - 2 * AROUND - 1)), place + 1
+        while b < len(tags) and tags[b] == INSIDE:
+            b += 1
+        while a < b and tags[a] == INSIDE:
+            a += 1
+        b = min(max(b, a + AROUND + 1) + AROUND, a + LONGEST_TAUGHT)
+        if a < b:
+            yield bool((tags[a:b] != OUTSIDE).any()), tags[a:b].astype(np.uint8).tobytes(), features[a:b].astype(np.uint8).tobytes()
 
 
 def fit_tagger(docs: DataFrame) -> ChainTagger:
-    """Learns from the patterns' tags in a sample by hash of identifier: at most about SAMPLE_DOCUMENTS texts and SAMPLE_CHAINS chains."""
+    """Learns from the patterns' tags in a sample by hash of identifier: at most about SAMPLE_DOCUMENTS texts and SAMPLE_CHAINS chains.
+
+    Chains with a secret are rare, so they may fill half of the sample.
+    """
 
     def teach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [row for text in batch["text"] if text for row in _taught(text)]
-            yield pd.DataFrame(rows, columns=["tags", "features"])
+            yield pd.DataFrame(rows, columns=["marked", "tags", "features"])
 
     share = min(1.0, SAMPLE_DOCUMENTS / max(1, docs.count()))
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).select("text")
-    rows = sample.mapInPandas(teach, "tags array<int>, features array<array<double>>").limit(SAMPLE_CHAINS).collect()
-    rows = sorted((r["tags"], r["features"]) for r in rows)
-    return ChainTagger(FEATURES).fit([np.array(f) for _, f in rows], [np.array(t) for t, _ in rows])
+    chains = saved(sample.mapInPandas(teach, "marked boolean, tags binary, features binary"))
+    rows = [r for marked in (F.col("marked"), ~F.col("marked")) for r in chains.where(marked).limit(SAMPLE_CHAINS // 2).collect()]
+    rows = sorted((bytes(r["tags"]), bytes(r["features"])) for r in rows)
+    return ChainTagger(FEATURES).fit([np.frombuffer(f, dtype=np.uint8).reshape(-1, FEATURES).astype(float) for _, f in rows],
+                                     [np.frombuffer(t, dtype=np.uint8) for t, _ in rows], decay=1e-4)
+
+
+def _value_end(features: np.ndarray, free: np.ndarray, last: int) -> int:
+    """The last token of letters or digits up to which a secret goes on: to the end of its quotation or, without quotes, to white space."""
+    for i in range(last + 1, len(features)):
+        token = features[i]
+        if not free[i] or not (token[JOINED] or token[VALUES].any()) or token[QUOTES] and not token[LEADS]:
+            break
+        if not token[MARKS]:
+            last = i
+    return last
 
 
 def find_secrets(text: str | None, tagger: ChainTagger) -> list[Span]:
-    """All spans of a text by start, then kind; a tagged span never overlaps a pattern's. A null text has none."""
+    """All spans of a text by start, then kind; a tagged span has only tokens that no pattern touches. A null text has none."""
     spans = pattern_spans(text or "")
-    taken = list(spans)
-    for run, features in token_chains(text or ""):
-        if all(any(s < b and a < e for a, b, _ in taken) for s, e in run):
-            continue
+    starts, ends, features = token_features(text or "")
+    tags = tagger.tag(features)
+    found = np.flatnonzero(tags != OUTSIDE)
+    if len(found):
+        free = _covered(starts, ends, spans) == OUTSIDE
         tagged: list[list[int]] = []
-        for (start, end), tag in zip(run, tagger.tag(features)):
-            if tag == BEGIN:
-                tagged.append([start, end])
-            elif tag == INSIDE:
-                tagged[-1][1] = end
-        spans += [(s, e, "tagged") for s, e in tagged if not any(s < b and a < e for a, b, _ in taken)]
+        for i in found[free[found]]:
+            if tagged and i <= tagged[-1][1]:
+                continue
+            if tags[i] == INSIDE and tagged and tagged[-1][1] == i - 1:
+                tagged[-1][1] = i
+            else:
+                tagged.append([i, i])
+            if i + 1 == len(tags) or tags[i + 1] != INSIDE:
+                tagged[-1][1] = _value_end(features, free, i)
+        # Marks alone, such as the quotes around a pattern's match, are no secret.
+        spans += [(int(starts[a]), int(ends[b]), "tagged") for a, b in tagged if (features[a:b + 1, MARKS] == 0).any()]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 

@@ -41,27 +41,44 @@ class ChainTagger:
         return self
 
     def _add_gradient(self, x: np.ndarray, y: np.ndarray, grads: list[np.ndarray]) -> None:
+        # By place in the chain, then tag, then chain: sums over tags run along whole rows.
         n, length = y.shape
-        scores, step = x @ self.emit, self.step + _ALLOWED
-        forward, backward = np.zeros((length, n, 3)), np.zeros((length, n, 3))
-        forward[0], backward[-1] = scores[:, 0] + step[OUTSIDE], step[:, OUTSIDE]
+        flat, step = x.reshape(n * length, -1), self.step + _ALLOWED
+        by_place = lambda values: np.ascontiguousarray(values.reshape(n, length, 3).transpose(1, 2, 0))
+        scores, actual, steps = by_place(flat @ self.emit), by_place(np.eye(3)[y]), step[:, :, None]
+        forward, backward = np.zeros((length, 3, n)), np.zeros((length, 3, n))
+        forward[0], backward[-1] = scores[0] + steps[OUTSIDE], steps[:, OUTSIDE]
         for t in range(1, length):
-            forward[t] = scores[:, t] + _log_sum(forward[t - 1][:, :, None] + step, 1)
+            forward[t] = scores[t] + _log_sum(forward[t - 1][:, None] + steps, 0)
         for t in range(length - 2, -1, -1):
-            backward[t] = _log_sum(step + (scores[:, t + 1] + backward[t + 1])[:, None, :], 2)
-        total = _log_sum(forward[-1] + backward[-1], 1)
-        chance = np.exp(forward + backward - total[:, None]).transpose(1, 0, 2)
-        actual = np.eye(3)[y]
-        grads[0] += np.einsum("ntf,ntk->fk", x, actual - chance)
-        grads[1][OUTSIDE] += (actual[:, 0] - chance[:, 0]).sum(axis=0)
-        grads[1][:, OUTSIDE] += (actual[:, -1] - chance[:, -1]).sum(axis=0)
+            backward[t] = _log_sum(steps + scores[t + 1] + backward[t + 1], 1)
+        total = _log_sum(forward[-1] + backward[-1], 0)
+        away = actual - np.exp(forward + backward - total)
+        grads[0] += flat.T @ away.transpose(2, 0, 1).reshape(n * length, 3)
+        grads[1][OUTSIDE] += away[0].sum(axis=1)
+        grads[1][:, OUTSIDE] += away[-1].sum(axis=1)
         for t in range(1, length):
-            pair = forward[t - 1][:, :, None] + step + (scores[:, t] + backward[t])[:, None, :] - total[:, None, None]
-            grads[1] += np.einsum("na,nb->ab", actual[:, t - 1], actual[:, t]) - np.exp(pair).sum(axis=0)
+            pair = forward[t - 1][:, None] + steps + scores[t] + backward[t] - total
+            grads[1] += actual[t - 1] @ actual[t].T - np.exp(pair).sum(axis=2)
 
-    def tag(self, chain: np.ndarray) -> list[int]:
-        """The likeliest tags of one sequence, by Viterbi."""
-        scores, step = chain @ self.emit, self.step + _ALLOWED
+    def tag(self, chain: np.ndarray) -> np.ndarray:
+        """The likeliest tags of one sequence, by Viterbi over the stretches between tokens that are outside in any case."""
+        scores, tags = chain @ self.emit.astype(chain.dtype), np.full(len(chain), OUTSIDE)
+        open_ = np.flatnonzero(~self._surely_outside(scores))
+        for run in np.split(open_, np.flatnonzero(np.diff(open_) > 1) + 1) if len(open_) else ():
+            tags[run] = self.best_path(scores[run])
+        return tags
+
+    def _surely_outside(self, scores: np.ndarray) -> np.ndarray:
+        """Tokens that no stretch of other tags can hold with a gain over outside tags alone, at the most that its steps can add."""
+        among, leave, stay = self.step[:OUTSIDE, :OUTSIDE].max(), self.step[:OUTSIDE, OUTSIDE].max(), self.step[OUTSIDE, OUTSIDE]
+        gain = np.append(0, np.cumsum(scores[:, :OUTSIDE].max(axis=1) - scores[:, OUTSIDE] + among - stay))
+        most = np.maximum.accumulate(gain[:0:-1])[::-1] - np.minimum.accumulate(gain[:-1])
+        return most + self.step[OUTSIDE, BEGIN] + leave - among - stay < -1e-6
+
+    def best_path(self, scores: np.ndarray) -> list[int]:
+        """The likeliest tags of a sequence with these scores per token and tag."""
+        step = self.step + _ALLOWED
         best, back = scores[0] + step[OUTSIDE], []
         for row in scores[1:]:
             reach = best[:, None] + step
