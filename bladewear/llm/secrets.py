@@ -146,18 +146,20 @@ def _taught(text: str) -> Iterator[tuple[bool, bytes, bytes]]:
 def fit_tagger(docs: DataFrame) -> ChainTagger:
     """Learns from the patterns' tags in a sample by hash of identifier: at most about SAMPLE_DOCUMENTS texts and SAMPLE_CHAINS chains.
 
-    Chains with a secret are rare, so they may fill half of the sample.
+    Chains with a secret are rare, so they may fill half of the sample. Which chains are taken depends
+    on hashes alone, not on how the documents lie in files.
     """
 
     def teach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [row for text in batch["text"] if text for row in _taught(text)]
-            yield pd.DataFrame(rows, columns=["marked", "tags", "features"])
+            rows = [(key, place, *row) for key, text in zip(batch["key"], batch["text"]) if text for place, row in enumerate(_taught(text))]
+            yield pd.DataFrame(rows, columns=["key", "place", "marked", "tags", "features"])
 
     share = min(1.0, SAMPLE_DOCUMENTS / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).select("text")
-    chains = saved(sample.mapInPandas(teach, "marked boolean, tags binary, features binary"))
-    rows = [r for marked in (F.col("marked"), ~F.col("marked")) for r in chains.where(marked).limit(SAMPLE_CHAINS // 2).collect()]
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).select(F.xxhash64("doc_id", F.lit("chains")).alias("key"), "text")
+    chains = saved(sample.mapInPandas(teach, "key long, place int, marked boolean, tags binary, features binary"))
+    chosen = lambda marked: chains.where(marked).orderBy("key", "place", "tags", "features").limit(SAMPLE_CHAINS // 2).collect()
+    rows = chosen(F.col("marked")) + chosen(~F.col("marked"))
     rows = sorted((bytes(r["tags"]), bytes(r["features"])) for r in rows)
     return ChainTagger(FEATURES).fit([np.frombuffer(f, dtype=np.uint8).reshape(-1, FEATURES).astype(float) for _, f in rows],
                                      [np.frombuffer(t, dtype=np.uint8) for t, _ in rows], decay=1e-4)
