@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from bladewear.llm.storage import id_remainder, saved, table
 from bladewear.llm.text_features import FEATURES, labelled, text_features
 
-TREES, DEPTH, MOST_RULES = 20, 4, 100
+TREES, DEPTH = 20, 4
 PENALTY = 0.0003
 GOOD_FROM = 0.7
 
@@ -60,7 +60,7 @@ class RuleEnsemble:
         vectors = VectorAssembler(inputCols=names, outputCol="features").transform(measured)
         forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, labelCol="label", seed=7, featureSubsetStrategy="onethird").fit(vectors)
         found = [rule for tree in forest.trees for rule in tree_rules(tree._call_java("rootNode"), names)]
-        rules = sorted(set(found), key=lambda r: (len(r), found.index(r)))[:MOST_RULES]
+        rules = list(dict.fromkeys(found))
         if not rules:
             return cls(_log_odds(share), [])
         held = measured.select("label", array_to_vector(F.array(*[rule_column(r) for r in rules])).alias("features"))
