@@ -1,10 +1,9 @@
 """The severity model: boosted regression trees on the modelling table, tuned by cross-validation.
 
-Training uses MLlib end to end: the split, the folds and the grid draw are seeded functions of the
-turbine id, so a turbine never sits on both sides and the same seed repeats the same rows. The
-training frame is checkpointed into the session's checkpoint folder before fitting, which cuts
-the snapshot lineage: every boosting iteration and every fold then reads the materialised frame
-instead of recomputing telemetry, and a lost executor recomputes from the checkpoint.
+The split, the folds and the grid draw are seeded functions of the turbine id, so a turbine never sits on
+both sides and the same seed repeats the same rows. The training frame is checkpointed into the session's
+checkpoint folder before fitting, so telemetry is read once. Every candidate depth is fitted on all folds
+but one, for each fold, and on all rows, in a single job (:mod:`bladewear.operators.boosted_trees`).
 """
 
 from __future__ import annotations
@@ -12,18 +11,14 @@ from __future__ import annotations
 import datetime
 import random
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bladewear.functions.hashing import bucket_of, unit_draw
+from bladewear.operators.boosted_trees import NODES, Boosting, Forest, fit_trees
 from bladewear.operators.materialize import materialize, shared_folder
 from bladewear.plans.profiling import KEY, model_frame, model_frame_of, standardize
 from bladewear.plans.snapshot import fleet_snapshot
@@ -47,13 +42,16 @@ class TrainingSettings:
     candidates: int = 2
     max_iter: int = 100
     step_size: float = 0.1
-    parallelism: int = 8
     depths: tuple[int, ...] = field(default_factory=lambda: tuple(DEPTHS))
 
     def drawn_depths(self) -> list[int]:
         """Distinct tree depths drawn by the seed, in ascending order."""
         return sorted(random.Random(self.seed).sample(list(self.depths), self.candidates))
 
+    @property
+    def boosting(self) -> Boosting:
+        return Boosting(trees=self.max_iter, rate=self.step_size)
+
 
 def split_by_turbine(frame: DataFrame, settings: TrainingSettings) -> DataFrame:
     """Adds ``in_test`` (about ``test_fraction`` of turbines) and ``fold`` (training turbines).
@@ -71,31 +69,11 @@ def split_by_turbine(frame: DataFrame, settings: TrainingSettings) -> DataFrame:
     return frame.withColumn("in_test", in_test).withColumn("fold", fold)
 
 
-def feature_pipeline(settings: TrainingSettings, max_depth: int = 5) -> tuple[Pipeline, GBTRegressor]:
-    """Indexer and one-hot encoder for model ids, assembler, and the boosted trees.
-
-    Categories are sorted as text; an id unseen in training maps to the extra slot that the
-    encoder drops, so it sets no indicator.
-    """
-    indexer = StringIndexer(inputCol="model_key", outputCol="model_index", handleInvalid="keep",
-                            stringOrderType="alphabetAsc")
-    encoder = OneHotEncoder(inputCols=["model_index"], outputCols=["model_vec"], dropLast=True)
-    assembler = VectorAssembler(inputCols=NUMERIC_FEATURES + ["model_vec"], outputCol="features", handleInvalid="keep")
-    gbt = GBTRegressor(featuresCol="features", labelCol=LABEL, lossType="squared", maxIter=settings.max_iter,
-                       stepSize=settings.step_size, maxDepth=max_depth, seed=settings.seed, checkpointInterval=10,
-                       cacheNodeIds=True)
-    return Pipeline(stages=[indexer, encoder, assembler, gbt]), gbt
-
-
-def with_model_key(df: DataFrame) -> DataFrame:
-    return df.withColumn("model_key", F.col(CATEGORICAL).cast("string"))
-
-
 @dataclass
 class SeverityModel:
-    """The refitted pipeline and the cross-validation figures behind it; a published one also has its folder."""
+    """The refitted trees and the cross-validation figures behind them; a published model also has its folder."""
 
-    model: PipelineModel
+    forest: Forest
     depths: list[int]
     cv_mse: list[float]
     chosen_depth: int
@@ -103,37 +81,39 @@ class SeverityModel:
     median_age: float | None = None
     folder: str | None = None
 
+    def prediction(self) -> Column:
+        """The predicted severity of a row with the input features."""
+        return self.forest.prediction(F.lit(fit_name(self.chosen_depth)))
+
+
+def fit_name(depth: int, left_out: int | None = None) -> str:
+    """The name of a fit of the search: its depth and the fold it leaves out, if any."""
+    return f"depth {depth}" if left_out is None else f"depth {depth} without fold {left_out}"
+
 
 def fit_severity_model(train: DataFrame, settings: TrainingSettings) -> SeverityModel:
-    """Cross-validate the drawn depths on turbine folds, refit the best on all training rows.
+    """Cross-validate the drawn depths on turbine folds and keep the best, fitted on all training rows.
 
-    All (depth, fold) fits are independent Spark jobs, so they are submitted together from a
-    thread pool (the same scheme MLlib's tuners use for parallel candidates). Ties on the mean MSE
-    go to the smaller depth. With fewer training turbines than folds, the means are over the folds
-    that have rows.
+    Ties on the mean MSE go to the smaller depth. With fewer training turbines than folds, the means are
+    over the folds that have rows.
     """
     depths = settings.drawn_depths()
-    pipeline, gbt = feature_pipeline(settings)
-    evaluator = RegressionEvaluator(labelCol=LABEL, predictionCol="prediction", metricName="mse")
-    data = with_model_key(train)
-
-    def fold_mse(depth: int, fold: int) -> float:
-        fitted = pipeline.fit(data.where(F.col("fold") != fold), {gbt.maxDepth: depth})
-        return float(evaluator.evaluate(fitted.transform(data.where(F.col("fold") == fold))))
-
-    sizes = {r["fold"]: r["count"] for r in data.groupBy("fold").count().collect()}
-    total = sum(sizes.values())
-    folds = [k for k in range(settings.folds) if 0 < sizes.get(k, 0) < total]
+    sizes = {r["fold"]: r["count"] for r in train.groupBy("fold").count().collect()}
+    folds = [k for k in range(settings.folds) if 0 < sizes.get(k, 0) < sum(sizes.values())]
     if not folds:
         raise ValueError("cross-validation needs training rows in at least two folds")
-    jobs = [(d, k) for d in depths for k in folds]
-    with ThreadPoolExecutor(max_workers=min(len(jobs), settings.parallelism)) as pool:
-        scores = list(pool.map(lambda job: fold_mse(*job), jobs))
-    n = len(folds)
-    metrics = [sum(scores[i * n:(i + 1) * n]) / n for i in range(len(depths))]
-    best = min(range(len(depths)), key=lambda i: (metrics[i], depths[i]))
-    model = pipeline.fit(data, {gbt.maxDepth: depths[best]})
-    return SeverityModel(model=model, depths=depths, cv_mse=metrics, chosen_depth=depths[best], settings=settings)
+    fit = lambda depth, k: F.struct(F.lit(fit_name(depth, k)).alias("fit"), F.lit(depth).alias("depth"))
+    fits = F.array(*[fit(d, None) for d in depths], *[F.when(F.col("fold") != k, fit(d, k)) for d in depths for k in folds])
+    nodes = fit_trees(train.withColumn("fits", F.array_compact(fits)), NUMERIC_FEATURES, CATEGORICAL, LABEL, settings.boosting)
+    forest = Forest(nodes.toPandas(), NUMERIC_FEATURES, CATEGORICAL)
+    held_out = (train.where(F.col("fold").isin(folds)).withColumn("depth", F.explode(F.array(*map(F.lit, depths))))
+                .withColumn("fit", F.concat(F.lit("depth "), "depth", F.lit(" without fold "), "fold")))
+    errors = (held_out.groupBy("depth", "fold").agg(F.avg(F.pow(forest.prediction(F.col("fit")) - F.col(LABEL), 2)).alias("mse"))
+              .groupBy("depth").agg(F.sort_array(F.collect_list("mse")).alias("mse")).collect())
+    mean = {r["depth"]: sum(r["mse"]) / len(r["mse"]) for r in errors}
+    chosen = min(depths, key=lambda d: (mean[d], d))
+    kept = forest.nodes[forest.nodes["fit"] == fit_name(chosen)]
+    return SeverityModel(Forest(kept, NUMERIC_FEATURES, CATEGORICAL), depths, [mean[d] for d in depths], chosen, settings)
 
 
 def train(frame: DataFrame, settings: TrainingSettings | None = None) -> tuple[SeverityModel, DataFrame]:
@@ -146,21 +126,13 @@ def train(frame: DataFrame, settings: TrainingSettings | None = None) -> tuple[S
 
 def predictions_of(model: SeverityModel, split: DataFrame) -> DataFrame:
     """Key, severity, prediction, residual (prediction minus severity) and in_test for every row."""
-    scored = model.model.transform(with_model_key(split))
-    return scored.select(*KEY, LABEL, "prediction", (F.col("prediction") - F.col(LABEL)).alias("residual"), "in_test")
+    return split.withColumn("prediction", model.prediction()).select(*KEY, LABEL, "prediction", (F.col("prediction") - F.col(LABEL)).alias("residual"), "in_test")
 
 
 def feature_importances_of(model: SeverityModel, spark: SparkSession, k: int | None = None) -> DataFrame:
-    """Share of split gain per input feature, the model indicators summed into ``model_id``.
-
-    The importance vector has one entry per assembled slot (a handful), so it is read on the
-    driver and returned as a small table.
-    """
-    gbt_model = model.model.stages[-1]
-    imp = gbt_model.featureImportances.toArray()
-    n_numeric = len(NUMERIC_FEATURES)
-    values = {name: float(imp[i]) if i < len(imp) else 0.0 for i, name in enumerate(NUMERIC_FEATURES)}
-    values[CATEGORICAL] = float(sum(imp[n_numeric:]))
+    """Share of split gain per input feature, the model indicators counting as ``model_id``."""
+    gains = model.forest.nodes.groupby("feature")["gain"].sum()
+    values = {name: float(gains.get(i, 0.0)) for i, name in enumerate([*NUMERIC_FEATURES, CATEGORICAL])}
     total = sum(values.values())
     rows = [(name, (v / total) if total > 0 else 0.0) for name, v in values.items()]
     ordered = sorted(rows, key=lambda r: (-r[1], r[0]))
@@ -265,13 +237,14 @@ def published_model(spark: SparkSession, root: str, settings: TrainingSettings |
         snap = materialize(fleet_snapshot(tables))
         median_age = snap.agg(F.median("age_days")).first()[0]
         model, split = train(model_frame_of(snap), s)
-        model.model.save(f"{folder}/model")
+        sinks.write_parquet(spark.createDataFrame(model.forest.nodes, NODES), f"{folder}/trees")
         sinks.write_parquet(split, f"{folder}/split")
         publish(model, split, folder)
         row = (version, folder, median_age, model.depths, model.cv_mse, model.chosen_depth, datetime.datetime.now())
         spark.createDataFrame([row], PUBLISHED).write.mode("append").parquet(f"{shelf}/list")
         found = listed()
-    model = SeverityModel(PipelineModel.load(f"{found.folder}/model"), found.depths, found.cv_mse, found.chosen_depth, s,
+    forest = Forest(spark.read.schema(NODES).parquet(f"{found.folder}/trees").toPandas(), NUMERIC_FEATURES, CATEGORICAL)
+    model = SeverityModel(forest, found.depths, found.cv_mse, found.chosen_depth, s,
                           found.median_age, found.folder)
     return model, spark.read.parquet(f"{found.folder}/split")
 
@@ -355,8 +328,7 @@ def score_uninspected_of(model: SeverityModel, tables, as_of=None, median_age: f
                                                F.lit(median_age).cast("double")))
             .withColumn("turbulence_log", F.when(F.col("turbulence_sum") + 1 > 0, F.log(F.col("turbulence_sum") + 1)))
             .withColumn("rain_wind_log", F.when(F.col("rain_wind_sum") + 1 > 0, F.log(F.col("rain_wind_sum") + 1))))
-    scored = model.model.transform(with_model_key(rows))
-    return scored.select("turbine_id", "farm_id", "as_of", "model_id", "age_days", "turbulence_sum", "rain_wind_sum",
+    return rows.withColumn("prediction", model.prediction()).select("turbine_id", "farm_id", "as_of", "model_id", "age_days", "turbulence_sum", "rain_wind_sum",
                          F.when(F.col("turbulence_sum").isNotNull() & F.col("rain_wind_log").isNotNull(),
                                 F.col("prediction")).alias("prediction"))
 
