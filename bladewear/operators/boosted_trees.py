@@ -115,8 +115,12 @@ def grow(table: pd.DataFrame, numeric: int, boosting: Boosting) -> pd.DataFrame:
 
 
 def fit_trees(rows: DataFrame, numeric: Sequence[str], category: str, label: str, boosting: Boosting = Boosting()) -> DataFrame:
-    """The nodes of every fit's trees (see :func:`grow`), for rows with an array ``fits`` of (fit, depth)."""
-    folded = cells(rows, numeric, category, label, boosting.bins)
+    """The nodes of every fit's trees (see :func:`grow`), for rows with an array ``fits`` of (fit, depth).
+
+    The number of partitions is set, since cells are few but take long: merged into one task, the fits would wait for each other.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    folded = cells(rows, numeric, category, label, boosting.bins).repartition(partitions, "fit")
     return folded.groupBy("fit").applyInPandas(lambda table: grow(table, len(numeric), boosting), NODES)
 
 
