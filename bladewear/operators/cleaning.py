@@ -66,6 +66,11 @@ def first_arrival(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return df.withColumn("_arrival", F.row_number().over(w)).where(F.col("_arrival") == 1).drop("_arrival")
 
 
+def first_arrival_order(values: Sequence[str]) -> list[Column]:
+    """What decides between copies of a reading, smallest first and NULLs last: arrival, then missing ``values``, then the values."""
+    return [F.col("ingested_at"), sum((F.col(c).isNull().cast("int") for c in values), F.lit(0)), *[F.col(c) for c in values]]
+
+
 def valid_readings(telemetry: DataFrame, columns: Sequence[str] | None = None, nan_as_null: bool = True,
                    with_day: bool = False) -> DataFrame:
     """One row per (turbine_id, ts): rows without a time dropped, the earliest ingested copy kept.
@@ -90,8 +95,7 @@ def valid_readings(telemetry: DataFrame, columns: Sequence[str] | None = None, n
     if nan_as_null:
         df = nans_to_nulls(df)
     values = [c for c in telemetry.columns if c in cols and c not in ("turbine_id", "ts", "ingested_at")]
-    gaps = sum((F.col(c).isNull().cast("int") for c in values), F.lit(0))
-    order = [F.col("ingested_at").asc_nulls_last(), gaps.asc(), *[F.col(c).asc_nulls_last() for c in values]]
+    order = [c.asc_nulls_last() for c in first_arrival_order(values)]
     df = df.withColumn("day", F.to_date("ts"))
     out = first_arrival(df, ["turbine_id", "day", "ts"], order)
     wanted = base + [c for c in keep if c not in base] + (["day"] if with_day else [])

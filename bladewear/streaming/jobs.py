@@ -3,9 +3,10 @@
 Every job reads its landing folder as a file stream with a declared schema and keeps its
 progress in a checkpoint folder, so it resumes after a stop. Outputs are exactly-once:
 
-* ``ten_minute_rollup_stream`` is a native event-time aggregation: a watermark of ``lateness``
-  bounds its state, late copies are dropped within the watermark, and each window is appended
-  once, when the watermark passes its end. A producer closes the stream with
+* ``ten_minute_rollup_stream`` is a native event-time aggregation in two steps: a reading keeps its
+  earliest copy until the watermark makes it final, and final readings are averaged per window. The
+  watermark of ``lateness`` bounds the state of both, and each window is appended once, when the
+  watermark passes its end. A producer closes the stream with
   :func:`end_of_stream_marker`, a row without a turbine that only advances the watermark.
 * The other jobs need "first arrival wins, however late", which a watermark cannot bound. They
   use ``foreachBatch`` against run-partitioned tables (:mod:`bladewear.streaming.storage`): a
@@ -29,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bladewear.functions import physics as ph
 from bladewear.operators.assets import registered_ids, turbine_dims
-from bladewear.operators.cleaning import nans_to_nulls
+from bladewear.operators.cleaning import first_arrival_order, nans_to_nulls
 from bladewear.plans import incremental as inc
 from bladewear.plans.ingest import (DEFECT_COLUMNS, TELEMETRY_COLUMNS, clean_telemetry, defects_quarantine,
                                     normalised_defects, telemetry_quarantine)
@@ -72,24 +73,36 @@ def end_of_stream_marker(spark: SparkSession, last_ts: datetime.datetime, latene
     return spark.createDataFrame([tuple(fields[f.name] for f in schemas.TELEMETRY.fields)], schemas.TELEMETRY)
 
 
+ROLLED_UP = ["temp_c", "wind_speed", "rotor_rpm", "rainfall", "power_kw"]
+
+
 def ten_minute_rollup_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, lateness: str = "14 days",
                              minutes: int = 10, available_now: bool = True,
                              max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Append each turbine's ten-minute window to ``out`` once the watermark makes it final."""
+    """Append each turbine's ten-minute window to ``out`` once the watermark makes it final.
+
+    Of the copies of a reading the earliest counts, chosen as in the batch table, so both give the same rows.
+    """
     s = landing_stream(spark, landing, schemas.TELEMETRY, max_files_per_trigger)
     s = nans_to_nulls(s.where(F.col("ts").isNotNull()))
     s = s.withColumn("event_time", _instant(F.col("ts"))).withWatermark("event_time", lateness)
-    s = s.dropDuplicatesWithinWatermark(["turbine_id", "ts"]).where(F.col("turbine_id").isNotNull())
-    agg = s.groupBy("turbine_id", F.window("event_time", f"{int(minutes)} minutes").alias("w")).agg(
-        F.count(F.lit(1)).alias("readings"),
+    # The smallest structure wins, so what decides between copies comes first; flags put NULLs last.
+    ranked = [field for i, c in enumerate(first_arrival_order(ROLLED_UP)) for field in (c.isNull().alias(f"missing_{i}"), c.alias(f"order_{i}"))]
+    first = s.groupBy("turbine_id", "event_time").agg(F.min(F.struct(*ranked, *ROLLED_UP)).alias("first"))
+    agg = first.select("turbine_id", "event_time", *[f"first.{c}" for c in ROLLED_UP]).groupBy(
+        "turbine_id", F.window("event_time", f"{int(minutes)} minutes").alias("w")).agg(
+        F.count("turbine_id").alias("readings"),
         F.avg("wind_speed").alias("wind_speed_mean"),
         F.stddev_samp("wind_speed").alias("wind_speed_sd"),
         F.avg("rotor_rpm").alias("rotor_rpm_mean"),
         F.avg("temp_c").alias("temp_c_mean"),
         F.avg("power_kw").alias("power_kw_mean"),
         F.sum("rainfall").alias("rainfall_sum"))
-    rows = agg.select("turbine_id", _wall(F.col("w.start")).alias("window_start"), "readings", "wind_speed_mean",
-                      "wind_speed_sd", "rotor_rpm_mean", "temp_c_mean", "power_kw_mean", "rainfall_sum")
+    # A closing row has no turbine. It is left out by its count: a filter on the turbine would be moved
+    # before the watermark, which would then miss the row.
+    rows = agg.where(F.col("readings") > 0).select(
+        "turbine_id", _wall(F.col("w.start")).alias("window_start"), "readings", "wind_speed_mean",
+        "wind_speed_sd", "rotor_rpm_mean", "temp_c_mean", "power_kw_mean", "rainfall_sum")
     writer = rows.writeStream.format("parquet").option("path", out).outputMode("append")
     return _start(writer, checkpoint, available_now)
 
