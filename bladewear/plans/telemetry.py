@@ -155,29 +155,33 @@ def power_curve(tables: FleetTables) -> DataFrame:
             .agg(F.sum("n").alias("readings"), (F.sum("p") / F.sum("n")).alias("mean_power_kw")))
 
 
-def performance_residual(tables: FleetTables, baseline_start: datetime.date = datetime.date(2023, 1, 1),
-                         baseline_end: datetime.date = datetime.date(2024, 1, 1)) -> DataFrame:
-    """Monthly power shortfall per turbine against its model's baseline power curve.
+BASELINE = datetime.date(2023, 1, 1), datetime.date(2024, 1, 1)
 
-    Readings are totalled once per turbine, wind-speed bin and month, with the baseline period as one
-    span without a month; the curve and the shortfall both come from that small stored table.
+
+def power_against_baseline(tables: FleetTables, period: Column, baseline: tuple[datetime.date, datetime.date] = BASELINE) -> DataFrame:
+    """Per turbine and period after the baseline dates: readings, their mean power and its mean distance from the model's baseline curve.
+
+    Readings are totalled once per turbine, wind-speed bin and period, with the baseline as one span
+    without a period; the curve and the distance both come from that small stored table.
     """
     listed = listed_models(tables).select("turbine_id", "model_id")
-    start = F.lit(baseline_start).cast("timestamp_ntz")
-    end = F.lit(baseline_end).cast("timestamp_ntz")
-    month = F.when(F.col("ts") >= end, F.trunc(F.to_date("ts"), "month")).alias("month")
+    start, end = (F.lit(day).cast("timestamp_ntz") for day in baseline)
     totals = materialize(
         binned_power(tables).where(F.col("power_kw").isNotNull() & (F.col("ts") >= F.least(start, end)))
-        .groupBy("turbine_id", "wind_speed_bin", month).agg(F.count(F.lit(1)).alias("n"), F.sum("power_kw").alias("p"))
-        .join(listed, "turbine_id"))
-    base = (totals.where("month IS NULL").groupBy("model_id", "wind_speed_bin")
+        .groupBy("turbine_id", "wind_speed_bin", F.when(F.col("ts") >= end, period).alias("period"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("power_kw").alias("p")).join(listed, "turbine_id"))
+    base = (totals.where("period IS NULL").groupBy("model_id", "wind_speed_bin")
             .agg((F.sum("p") / F.sum("n")).alias("baseline_kw")))
-    scored = totals.where("month IS NOT NULL").join(base, ["model_id", "wind_speed_bin"])
-    return (scored.groupBy("turbine_id", "month", "model_id").agg(
-        F.sum("n").alias("readings"),
-        (F.sum("p") / F.sum("n")).alias("mean_power_kw"),
+    scored = totals.where("period IS NOT NULL").join(base, ["model_id", "wind_speed_bin"])
+    return scored.groupBy("turbine_id", "period", "model_id").agg(
+        F.sum("n").alias("readings"), (F.sum("p") / F.sum("n")).alias("mean_power_kw"),
         ((F.sum("p") - F.sum(F.col("n") * F.col("baseline_kw"))) / F.sum("n")).alias("mean_residual_kw"))
-        .select("turbine_id", "month", "model_id", "readings", "mean_power_kw", "mean_residual_kw"))
+
+
+def performance_residual(tables: FleetTables, baseline_start: datetime.date = BASELINE[0], baseline_end: datetime.date = BASELINE[1]) -> DataFrame:
+    """Monthly power shortfall per turbine against its model's baseline power curve."""
+    monthly = power_against_baseline(tables, F.trunc(F.to_date("ts"), "month"), (baseline_start, baseline_end))
+    return monthly.select("turbine_id", F.col("period").alias("month"), "model_id", "readings", "mean_power_kw", "mean_residual_kw")
 
 
 def ten_minute_rollup(telemetry: DataFrame, minutes: int = 10) -> DataFrame:

@@ -100,7 +100,8 @@ WHERE power_kw IS NOT NULL AND model_id IN (SELECT model_id FROM turbine_models)
 GROUP BY model_id, wind_speed_bin
 """
 
-PERFORMANCE_RESIDUAL_SQL = FEATURE_CTES + """
+# Readings of listed models with power, and each model's power curve in the baseline year.
+BASELINE_CTES = FEATURE_CTES + """
 , listed AS (
   SELECT * FROM feat WHERE power_kw IS NOT NULL AND model_id IN (SELECT model_id FROM turbine_models)
 ),
@@ -109,6 +110,9 @@ base AS (
   WHERE ts >= TIMESTAMP '2023-01-01 00:00:00' AND ts < TIMESTAMP '2024-01-01 00:00:00'
   GROUP BY model_id, wind_speed_bin
 )
+"""
+
+PERFORMANCE_RESIDUAL_SQL = BASELINE_CTES + """
 SELECT l.turbine_id, CAST(date_trunc('month', l.ts) AS DATE) AS month, l.model_id, count(*) AS readings,
   avg(l.power_kw) AS mean_power_kw, avg(l.power_kw - b.baseline_kw) AS mean_residual_kw
 FROM listed l JOIN base b USING (model_id, wind_speed_bin)
