@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from bladewear.operators.assets import asset_register, registered_ids
 from bladewear.operators.cleaning import GEAR_OIL_SENTINEL, harmonised_defects, normalise_code, sentinel_to_null, valid_readings
+from bladewear.operators.materialize import new_folder
 from bladewear.sources import schemas, sinks
-from bladewear.sources.tables import FleetTables, read_csv_sheet
+from bladewear.sources.tables import read_csv_sheet
 
 TELEMETRY_COLUMNS = [f.name for f in schemas.TELEMETRY.fields]
 DEFECT_COLUMNS = [f.name for f in schemas.DEFECTS.fields]
@@ -81,24 +82,25 @@ def run_defects_ingest(spark: SparkSession, landed: str, turbines_path: str, sca
     sinks.write_parquet(defects_quarantine(defects, turbines, scales), f"{out}/quarantine")
 
 
-def run_asset_register_load(spark: SparkSession, turbines_csv: str, models_csv: str, farms_csv: str, out: str) -> None:
-    """Read the three sheets as CSV with declared schemas and write the asset table."""
+def run_asset_register_load(spark: SparkSession, turbines_csv: str, models_csv: str, farms_csv: str, out: str) -> DataFrame:
+    """Read the three sheets as CSV with declared schemas and write the asset table; returns it as written."""
     turbines = read_csv_sheet(spark, turbines_csv, schemas.TURBINES)
     models = read_csv_sheet(spark, models_csv, schemas.TURBINE_MODELS)
     farms = read_csv_sheet(spark, farms_csv, schemas.FARMS)
-    sinks.write_parquet(asset_register(turbines, models, farms), out)
+    assets = asset_register(turbines, models, farms)
+    sinks.write_parquet(assets, out)
+    return spark.read.schema(assets.schema).parquet(out)
 
 
 def telemetry_ingest_query(spark: SparkSession, root: str) -> DataFrame:
-    t = FleetTables(spark, root)
-    return clean_telemetry(t.telemetry, t.turbines)
+    """The clean readings as written to a new folder, beside the quarantined ones."""
+    out = new_folder(spark, "telemetry-ingest")
+    run_telemetry_ingest(spark, f"{root}/telemetry.parquet", f"{root}/turbines.parquet", out)
+    return spark.read.schema(schemas.TELEMETRY).parquet(f"{out}/readings").select(*TELEMETRY_COLUMNS)
 
 
 def defects_ingest_query(spark: SparkSession, root: str) -> DataFrame:
-    t = FleetTables(spark, root)
-    return clean_defects(t.defects, t.turbines, t.score_scales)
-
-
-def asset_register_load_query(spark: SparkSession, root: str) -> DataFrame:
-    t = FleetTables(spark, root)
-    return asset_register(t.turbines, t.turbine_models, t.farms)
+    """The clean defects as written to a new folder, beside the quarantined ones."""
+    out = new_folder(spark, "defects-ingest")
+    run_defects_ingest(spark, f"{root}/defects.parquet", f"{root}/turbines.parquet", f"{root}/score_scales.parquet", out)
+    return spark.read.schema(schemas.DEFECTS).parquet(f"{out}/defects")

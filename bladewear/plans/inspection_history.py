@@ -17,7 +17,9 @@ from bladewear.operators.accumulate import DAY, accumulate_before, daily_totals
 from bladewear.operators.assets import turbine_dims
 from bladewear.operators.cleaning import normalise_code
 from bladewear.operators.inspections import INSPECTION_KEY, inspection_severity
+from bladewear.operators.materialize import new_folder
 from bladewear.plans.snapshot import READING_KEY, exposure_readings, fleet_snapshot
+from bladewear.sources import sinks
 from bladewear.sources.tables import FleetTables
 
 # Defaults of the stress and high-wind thresholds: wind in m/s, turbulence intensity as a ratio.
@@ -269,7 +271,7 @@ def storm_exposure_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def inspection_feature_table_query(spark: SparkSession, root: str) -> DataFrame:
-    return inspection_feature_table(FleetTables(spark, root))
+    return run_inspection_feature_table(spark, root, new_folder(spark, "inspection-features"))
 
 
 def exposure_between_inspections_query(spark: SparkSession, root: str) -> DataFrame:
@@ -292,9 +294,8 @@ def fatigue_as_of_query(spark: SparkSession, root: str) -> DataFrame:
     return fatigue_as_of(FleetTables(spark, root))
 
 
-
-def run_inspection_feature_table(spark: SparkSession, root: str, out: str) -> None:
-    """Write the wide per-inspection feature table, overwritten."""
-    from bladewear.sources import sinks
-
-    sinks.write_parquet(inspection_feature_table(FleetTables(spark, root)), out)
+def run_inspection_feature_table(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write the wide per-inspection feature table, overwritten; returns it as written."""
+    table = inspection_feature_table(FleetTables(spark, root))
+    sinks.write_parquet(table, out)
+    return spark.read.schema(table.schema).parquet(out)

@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bladewear.functions import physics as ph
-from bladewear.operators.materialize import materialize
+from bladewear.operators.cleaning import select_by_type
+from bladewear.operators.materialize import materialize, new_folder
 from bladewear.operators.quantiles import exact_quantiles, exact_quantiles_many
-from bladewear.plans.snapshot import SNAPSHOT_COLUMNS, fleet_snapshot
+from bladewear.plans.snapshot import SNAPSHOT_COLUMNS, fleet_snapshot, run_fleet_snapshot
+from bladewear.sources import schemas, sinks
 from bladewear.sources.tables import FleetTables
 
 KEY = ["site", "farm_id", "turbine_id", "inspected_on"]
@@ -72,8 +74,7 @@ def standardize(df: DataFrame, columns: list[str], learned_from: DataFrame | Non
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
-    kinds = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType)
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, kinds)]
+    return select_by_type(df, T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType).columns
 
 
 def describe_columns_of(df: DataFrame) -> DataFrame:
@@ -259,7 +260,10 @@ def exposure_severity_correlation(tables: FleetTables) -> DataFrame:
 
 
 def model_frame_query(spark: SparkSession, root: str) -> DataFrame:
-    return model_frame(FleetTables(spark, root))
+    """The modelling table, starting from the snapshot's CSV export."""
+    out = new_folder(spark, "model-frame")
+    run_fleet_snapshot(spark, root, f"{out}/export")
+    return run_model_frame(spark, f"{out}/export/fleet", out)
 
 
 def describe_columns_query(spark: SparkSession, root: str) -> DataFrame:
@@ -292,19 +296,28 @@ def exposure_severity_correlation_query(spark: SparkSession, root: str) -> DataF
 
 def snapshot_from_sql(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
     """The snapshot as published to a SQL table, conformed to the declared snapshot schema."""
-    from bladewear.sources import schemas, sinks
-
     raw = sinks.read_sql_table(spark, url, table=table, properties=properties)
     return sinks.conform(raw.toDF(*[c.lower() for c in raw.columns]), schemas.SNAPSHOT)
 
 
 def snapshot_from_csv(spark: SparkSession, path: str) -> DataFrame:
     """The snapshot from its CSV export, read with the declared schema."""
-    from bladewear.sources import schemas, sinks
-
     return sinks.read_csv_export(spark, path, schemas.SNAPSHOT)
 
 
+def run_model_frame(spark: SparkSession, snapshot_csv: str, out: str) -> DataFrame:
+    """The modelling job: load an exported snapshot, write the modelling table and its report, and return the table as written.
+
+    ``<out>/row_counts`` holds the rows before and after cleaning, ``<out>/missing_values`` the NULLs per column.
+    """
+    snapshot = materialize(snapshot_from_csv(spark, snapshot_csv))
+    frame = model_frame_of(snapshot)
+    sinks.write_parquet(frame, f"{out}/model_frame")
+    for name, report in zip(("row_counts", "missing_values"), model_frame_report(snapshot)):
+        sinks.write_parquet(report, f"{out}/{name}")
+    return spark.read.schema(frame.schema).parquet(f"{out}/model_frame")
+
+
 def model_frame_report(snapshot: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Row counts before and after cleaning, and NULLs per column of the snapshot."""
     from bladewear.plans.quality import null_profile_of

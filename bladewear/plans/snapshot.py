@@ -22,6 +22,8 @@ from bladewear.operators.assets import turbine_dims
 from bladewear.operators.cleaning import valid_readings
 from bladewear.operators.features import exposure_terms
 from bladewear.operators.inspections import INSPECTION_KEY, inspection_severity
+from bladewear.operators.materialize import materialize, new_folder
+from bladewear.sources import schemas, sinks
 from bladewear.sources.tables import FleetTables
 
 READING_KEY = ["site", "turbine_id"]
@@ -62,8 +64,8 @@ def inspection_exposure(inspections: DataFrame, daily: DataFrame, metrics: list[
     return accumulate_before(daily, inspections, READING_KEY, "inspected_on", metrics)
 
 
-def fleet_snapshot(tables: FleetTables, physical: bool = False, sites: list[str] | None = None) -> DataFrame:
-    """One row per inspection with earlier readings: severity label, exposure, maker, model, age.
+def inspection_totals(tables: FleetTables, physical: bool = False, sites: list[str] | None = None) -> DataFrame:
+    """Every inspection with its mean severity, its earlier readings (0 or NULL if there are none) and their totals.
 
     ``sites`` restricts the run to some sites; the site filter reaches both scans.
     """
@@ -74,11 +76,20 @@ def fleet_snapshot(tables: FleetTables, physical: bool = False, sites: list[str]
         insp = insp.where(F.col("site").isin(wanted))
         telemetry = telemetry.where(F.col("site").isin(wanted))
     daily = exposure_daily(exposure_readings(telemetry, physical=physical))
-    acc = inspection_exposure(insp, daily, ["readings", "turbulence_sum", "rain_rpm_sum"])
-    kept = acc.where(F.col("readings") > 0)
+    return inspection_exposure(insp, daily, ["readings", "turbulence_sum", "rain_rpm_sum"])
+
+
+def snapshot_of(totals: DataFrame, tables: FleetTables, physical: bool = False) -> DataFrame:
+    """The snapshot rows of :func:`inspection_totals`: inspections with earlier readings, and their turbine's attributes."""
+    kept = totals.where(F.col("readings") > 0)
     return with_assets(kept, tables.turbines, tables.turbine_models, physical=physical).select(*SNAPSHOT_COLUMNS)
 
 
+def fleet_snapshot(tables: FleetTables, physical: bool = False, sites: list[str] | None = None) -> DataFrame:
+    """One row per inspection with earlier readings: severity label, exposure, maker, model, age."""
+    return snapshot_of(inspection_totals(tables, physical, sites), tables, physical)
+
+
 def union_snapshots(frames: list[DataFrame]) -> DataFrame:
     """Bag union by column name, for snapshots computed per site or per batch."""
     out = frames[0]
@@ -135,8 +146,8 @@ def service_interval_snapshot(tables: FleetTables) -> DataFrame:
 
 
 def fleet_snapshot_query(spark: SparkSession, root: str) -> DataFrame:
-    """The fleet snapshot over the tables under ``root``."""
-    return fleet_snapshot(FleetTables(spark, root))
+    """The fleet snapshot over the tables under ``root``, exported by :func:`run_fleet_snapshot` to a new folder."""
+    return run_fleet_snapshot(spark, root, new_folder(spark, "fleet-snapshot"))
 
 
 def fleet_snapshot_physical_units_query(spark: SparkSession, root: str) -> DataFrame:
@@ -163,17 +174,18 @@ def run_fleet_snapshot(spark: SparkSession, root: str, out: str, url: str | None
     ``<out>/snapshot`` holds the computed table (Parquet), which every export then reads, so the
     plan runs once however many sinks there are. ``<out>/by_site`` is CSV with a header, one
     folder per site, replacing only the sites in this run; ``<out>/fleet`` is one CSV dataset,
-    overwritten; ``<out>/without_history`` lists the inspections skipped for lack of readings.
+    overwritten; ``<out>/without_history`` lists the inspections skipped for lack of readings, found by
+    the same pass over telemetry.
     With ``url`` the snapshot is also written to the SQL table ``table``.
     """
-    from bladewear.sources import schemas, sinks
-
     tables = FleetTables(spark, root)
-    sinks.write_parquet(fleet_snapshot(tables), f"{out}/snapshot")
+    totals = materialize(inspection_totals(tables))
+    sinks.write_parquet(snapshot_of(totals, tables), f"{out}/snapshot")
     snap = spark.read.schema(schemas.SNAPSHOT).parquet(f"{out}/snapshot")
     sinks.write_site_csv(snap, f"{out}/by_site")
     sinks.write_fleet_csv(snap, f"{out}/fleet")
-    sinks.write_parquet(inspections_without_history(tables), f"{out}/without_history")
+    skipped = totals.where(F.coalesce("readings", F.lit(0)) == 0).select(*INSPECTION_KEY, "severity")
+    sinks.write_parquet(skipped, f"{out}/without_history")
     if url is not None:
         sinks.write_sql_table(snap, url, table, "overwrite", properties)
     return snap

@@ -20,7 +20,6 @@ from bladewear.sources.tables import FleetTables
 CASES = [
     (ig.telemetry_ingest_query, isql.TELEMETRY_INGEST_SQL, ["turbine_id", "ts"]),
     (ig.defects_ingest_query, isql.DEFECTS_INGEST_SQL, ["defect_id"]),
-    (ig.asset_register_load_query, isql.ASSET_REGISTER_LOAD_SQL, ["turbine_id"]),
     (qa.null_profile_query, isql.NULL_PROFILE_SQL, ["table_name", "column_name"]),
     (qa.referential_integrity_report_query, isql.REFERENTIAL_INTEGRITY_REPORT_SQL, ["check_name"]),
     (qa.cleaning_row_counts_query, isql.CLEANING_ROW_COUNTS_SQL, ["stage"]),
@@ -57,17 +56,16 @@ def test_ingest_rerun_gives_the_same_table(spark, sf0001):
     assert reasons <= {ig.REASON_MISSING_TIME, ig.REASON_UNKNOWN_TURBINE}
 
 
-def test_asset_load_from_csv_sheets(spark, sf001):
-    t = FleetTables(spark, sf001)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_asset_load_from_csv_sheets(spark, scale):
+    t = FleetTables(spark, scale_dir(scale))
     work = tempfile.mkdtemp(prefix="sheets-")
     paths = {}
     for name in ["turbines", "turbine_models", "farms"]:
         paths[name] = os.path.join(work, name)
         t.read(name).coalesce(1).write.option("header", True).csv(paths[name])
-    ig.run_asset_register_load(spark, paths["turbines"], paths["turbine_models"], paths["farms"], os.path.join(work, "assets"))
-    got = spark.read.parquet(os.path.join(work, "assets")).toPandas()
-    want = ig.asset_register_load_query(spark, sf001).toPandas()
-    assert_same_rows(got, want, ["turbine_id"])
+    assets = ig.run_asset_register_load(spark, paths["turbines"], paths["turbine_models"], paths["farms"], os.path.join(work, "assets"))
+    check_against_sql(assets, scale_dir(scale), isql.ASSET_REGISTER_LOAD_SQL, ["turbine_id"])
 
 
 def test_site_csv_replaces_only_present_sites(spark, sf001):

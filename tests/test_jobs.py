@@ -29,8 +29,18 @@ def test_snapshot_job_exports_round_trip(spark, sf001):
     assert by_site.count() == len(want)
     from_sql = pf.snapshot_from_sql(spark, url, "SNAPSHOT", DERBY)
     assert_same_rows(pf.model_frame_of(from_sql).toPandas(), pf.model_frame_query(spark, sf001).toPandas(), KEY)
-    skipped = spark.read.parquet(f"{out}/without_history").count()
-    assert skipped == sn.inspections_without_history_query(spark, sf001).count()
+    skipped = spark.read.parquet(f"{out}/without_history").toPandas()
+    assert_same_rows(skipped, sn.inspections_without_history_query(spark, sf001).select(*KEY, "severity").toPandas(), KEY)
+
+
+def test_model_frame_job_starts_from_an_export_and_reports(spark, sf001, tmp_path):
+    sn.run_fleet_snapshot(spark, sf001, f"{tmp_path}/export")
+    frame = pf.run_model_frame(spark, f"{tmp_path}/export/fleet", f"{tmp_path}/model")
+    assert_same_rows(frame.toPandas(), pf.model_frame(FleetTables(spark, sf001)).toPandas(), KEY)
+    counts = {r.stage: r.row_count for r in spark.read.parquet(f"{tmp_path}/model/row_counts").collect()}
+    assert counts["model_frame"] == frame.count() <= counts["snapshot"]
+    missing = {r.column_name: r.null_count for r in spark.read.parquet(f"{tmp_path}/model/missing_values").collect()}
+    assert missing["severity"] == 0 and missing["age_days"] > 0
 
 
 def test_model_frame_report(spark, sf001):

@@ -18,7 +18,7 @@ def _plan(df) -> str:
 
 
 def test_snapshot_plan_is_native(spark, sf001):
-    plan = _plan(sn.fleet_snapshot_query(spark, sf001))
+    plan = _plan(sn.fleet_snapshot(FleetTables(spark, sf001)))
     assert not [w for w in FORBIDDEN if w in plan]
     assert "PushedFilters: [IsNotNull(ts)" in plan or "isnotnull(ts" in plan
 
@@ -32,8 +32,8 @@ def _jobs(spark, df, group: str) -> int:
 
 
 def test_snapshot_jobs_do_not_grow_with_inspections(spark, sf0001, sf01):
-    small = _jobs(spark, sn.fleet_snapshot_query(spark, sf0001), "snap-small")
-    large = _jobs(spark, sn.fleet_snapshot_query(spark, sf01), "snap-large")
+    small = _jobs(spark, sn.fleet_snapshot(FleetTables(spark, sf0001)), "snap-small")
+    large = _jobs(spark, sn.fleet_snapshot(FleetTables(spark, sf01)), "snap-large")
     assert large <= small + 2
 
 
