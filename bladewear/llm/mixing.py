@@ -1,16 +1,15 @@
 """Mixing the sources of a corpus to target shares of its words by entropy balancing.
 
-Among all document rates that give every source its target number of words, entropy balancing
-picks those closest to one copy each (least Kullback-Leibler divergence, documents weighted by
-their words). The solution is an exponential tilt, ``rate = exp(multiplier)``, whose multipliers
-solve a convex dual. A document's words count towards one constraint only, its source's, so the
-dual falls apart into one convex function per source that depends on the documents through the
-source's total alone: totals are summed once, with map-side partial sums, and Newton's iterations
-run over the table of sources.
-
-Rates are then rounded to whole copies. Every document takes the whole part of its rate; the rest
-of the target goes to documents in the order of a hash of their identifier, found from sums per
-hash bucket, so that no task ever sorts a whole source. All of it is DataFrame operations.
+Among all document rates that give every source its target number of words, and take no document more
+often than allowed, entropy balancing picks those closest to one copy each (least Kullback-Leibler
+divergence). The solution is an exponential tilt by what a document brings to its constraint, its words:
+``rate = exp(tilt * size)``, up to the limit. So a source that is cut down loses its longest documents
+first and keeps most of its texts, and one that is raised repeats its longest first.
+
+The tilts solve a convex dual. Each Newton step needs two sums over all documents. They depend on a
+document only through its source and size, so documents are counted by these once, and the steps run over
+the counts. Rates are then rounded to whole copies along the sizes, from the longest on, which keeps each
+source's words within one document of its target. All of it is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -22,13 +21,16 @@ from pyspark.sql import functions as F
 
 from bladewear.llm.storage import WORD, saved, table
 
-HASH_BUCKETS = 4096
-NEWTON_STEPS = 60
+HASH_BUCKETS = 64
+# Newton steps end once every source is this close to its target, as a logarithm.
+NEWTON_STEPS, CLOSE = 60, 1e-10
+# A tilt at which every document with words is at its limit.
+STEEPEST = 1e6
 CORRECTIONS = 3
 
 
 def source_targets(totals: DataFrame, weights: Sequence[float], most_repeats: int) -> DataFrame:
-    """Adds ``target`` to a table of (source, source_size).
+    """Adds ``target`` to a table of (source, source_size, docs_of_source).
 
     Sources in code-point order, null last, take the weights in turn. They share the total size by
     weight, but none gets more than ``most_repeats`` times its own size; what it can't take is shared
@@ -46,66 +48,88 @@ def source_targets(totals: DataFrame, weights: Sequence[float], most_repeats: in
     return (weighted.withColumn("limit", limit)
             .withColumn("level", level)
             .withColumn("target", F.least(F.col("limit"), F.col("weight") * F.max("level").over(everything)))
-            .select("source", "source_size", "target"))
+            .select("source", "source_size", "docs_of_source", "target"))
 
 
-def tilt(size: Column, target: Column, steps: int = NEWTON_STEPS) -> Column:
-    """The rate ``exp(m)`` at the minimum of the dual ``size * exp(m) - target * m``, by Newton's iterations from 0."""
-    rate = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), F.lit(0.0),
-                       lambda m, _: m - F.lit(1.0) + (target / size) * F.exp(-m), F.exp)
-    return F.when((size > 0) & (target > 0), rate).otherwise(F.lit(0.0))
+def tilted(tilt: Column, size: Column, most_repeats: int) -> Column:
+    """The rate of a document of ``size`` words."""
+    return F.least(F.exp(tilt * size), F.lit(float(most_repeats)))
+
+
+def source_tilts(sizes: DataFrame, targets: DataFrame, most_repeats: int) -> DataFrame:
+    """(place, tilt) of each source of ``targets``, from the numbers of documents per source and size.
+
+    Newton's steps go by the logarithm of the words taken, which is nearly linear in the tilt. A step that
+    would leave the range known to hold the solution halves that range instead. A source whose target is its
+    limit needs no step.
+    """
+    unit = F.col("docs_of_source") / F.greatest("source_size", F.lit(1))
+    full = F.col("target") >= F.col("source_size") * F.lit(most_repeats * (1 - 1e-12))
+    state = saved(targets.where("target > 0").select("place", "target", unit.alias("unit"), F.when(full, STEEPEST).otherwise(0.0).alias("tilt"),
+                                                     F.lit(-STEEPEST).alias("low"), F.lit(STEEPEST).alias("high")))
+    for _ in range(NEWTON_STEPS):
+        relative = F.col("size") * F.col("unit")
+        rate = tilted(F.col("tilt"), relative, most_repeats)
+        words = F.col("docs") * F.col("size") * rate
+        sums = sizes.join(state, "place").groupBy("place", *[c for c in state.columns if c != "place"]).agg(
+            F.sum(words).alias("words"), F.sum(F.when(rate < most_repeats, words * relative).otherwise(0.0)).alias("slope"))
+        off = F.log(F.col("target") / F.col("words"))
+        low, high = F.when(off > 0, F.col("tilt")).otherwise(F.col("low")), F.when(off < 0, F.col("tilt")).otherwise(F.col("high"))
+        step = F.col("tilt") + off * F.try_divide("words", "slope")
+        moved = sums.withColumns({"off": F.abs(off), "low": low, "high": high, "step": step})
+        inside = (F.col("step") > F.col("low")) & (F.col("step") < F.col("high"))
+        state = saved(moved.select("place", "target", "unit", "off", "low", "high", F.when(F.col("off") < CLOSE, F.col("tilt")).when(inside, F.col("step"))
+                                   .otherwise((F.col("low") + F.col("high")) / 2).alias("tilt")))
+        if not state.where(F.col("off") >= CLOSE).head(1):
+            break
+        state = state.drop("off")
+    return state.select("place", (F.col("tilt") * F.col("unit")).alias("tilt"))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repeats: int = 3) -> DataFrame:
     """How often to take each document: doc_id, source, size, source_size, target, rate, copies.
 
-    ``size`` counts the words of ``text``; a null text has none and is taken at its source's whole rate.
+    ``size`` counts the words of ``text``; a null text has none, and documents without words have the rate 1.
     Documents without a source form one source, ordered last. Rows that repeat an identifier are
     documents of their own with the same order of choice. Other columns are ignored; an empty table
-    gives an empty result. The same rows give the same copies, however they are partitioned.
+    gives an empty result. The same rows give the same copies, however they are partitioned. Sources are
+    expected to number thousands at most: their targets are found in one task.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    place = F.xxhash64("doc_id")
-    sized = saved(docs.select("doc_id", "source", size.alias("size"), place.alias("place"),
-                              F.pmod(F.shiftrightunsigned(place, 40), F.lit(HASH_BUCKETS)).cast("int").alias("bucket")))
-    sums = saved(sized.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size")))
-    targets = source_targets(sums.groupBy("source").agg(F.sum("bucket_size").alias("source_size")), weights, most_repeats)
-    rated = saved(targets.withColumn("rate", tilt(F.col("source_size"), F.col("target"))))
-
-    # The whole part of the rate; a rate within rounding error of a whole number counts as that number.
+    sized = saved(docs.select("doc_id", "source", size.alias("size"), F.xxhash64("doc_id").alias("turn")))
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("docs_of_source"))
+    # Stored, so that the planner knows how small it is and joins documents to it where they are.
+    targets = saved(source_targets(totals, weights, most_repeats).withColumn("place", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))))
+    bucket = F.pmod("turn", F.lit(HASH_BUCKETS)).cast("int")
+    placed = _with_source(sized, targets).withColumn("bucket", bucket)
+    counts = saved(placed.groupBy("place", "size", "bucket").agg(F.count(F.lit(1)).alias("docs")))
+    sizes = saved(counts.groupBy("place", "size").agg(F.sum("docs").alias("docs")))
+    rates = sizes.join(source_tilts(sizes, targets, most_repeats), "place", "left").withColumn(
+        "rate", F.when(F.col("size") == 0, 1.0).otherwise(F.coalesce(tilted(F.col("tilt"), F.col("size"), most_repeats), F.lit(0.0))))
+
+    # Every document takes the whole part of its rate; a rate within rounding error of a whole number counts
+    # as that number. Fractions add up from the longest size on, and each time they make a whole, one document
+    # of that size gets another copy. What is taken then never exceeds the target.
     whole = F.floor(F.col("rate") + F.lit(1e-9)).cast("int")
-    extra = F.greatest(F.col("target") - whole * F.col("source_size"), F.lit(0.0))
-    before = F.sum("bucket_size").over(Window.partitionBy("source").orderBy("bucket")) - F.col("bucket_size")
-    sums = _with_source(sums, rated.select("source", whole.alias("whole"), extra.alias("extra"))).withColumn("before", before)
-    # The bucket in which the extra words run out, and how many of them are left for it.
-    edge = saved(sums.where(F.col("before") <= F.col("extra"))
-                 .groupBy("source").agg(F.max(F.struct("bucket", (F.col("extra") - F.col("before")).alias("left"))).alias("edge"),
-                                        F.first("whole").alias("whole"), F.first("extra").alias("extra"))
-                 .select("source", "whole", "extra", F.col("edge.bucket").alias("edge"), F.col("edge.left").alias("left")))
-    placed = _with_source(sized, edge)
-    running = F.sum("size").over(Window.partitionBy("source").orderBy("place", "doc_id", "size")
-                                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    at_edge = placed.where(F.col("bucket") == F.col("edge")).withColumn("chosen", running <= F.col("left"))
-    chosen = saved(placed.where(F.col("bucket") != F.col("edge")).withColumn("chosen", F.col("bucket") < F.col("edge"))
-                   .unionByName(at_edge))
-
-    # What is still missing is less than one document: the largest one that fits is added, a few times.
-    added = None
+    due = F.floor(F.sum(F.greatest(F.col("rate") - F.col("whole"), F.lit(0.0)) * F.col("docs"))
+                  .over(Window.partitionBy("place").orderBy(F.desc("size")).rowsBetween(Window.unboundedPreceding, Window.currentRow)) + F.lit(1e-6))
+    longer = Window.partitionBy("place").orderBy(F.desc("size"))
+    extra = (rates.withColumn("whole", whole).withColumn("due", due)
+             .select("place", "size", "rate", "whole", (F.col("due") - F.coalesce(F.lag("due").over(longer), F.lit(0))).alias("extra")))
+    before = F.sum("docs").over(Window.partitionBy("place", "size").orderBy("bucket")) - F.col("docs")
+    shares = counts.withColumn("before", before).join(extra, ["place", "size"])
+    rank = F.row_number().over(Window.partitionBy("place", "size", "bucket").orderBy("turn", "doc_id"))
+    taken = saved(placed.join(shares.drop("docs"), ["place", "size", "bucket"]).withColumn("rank", rank)
+                  .withColumn("copies", F.col("whole") + F.when(F.col("before") + F.col("rank") <= F.col("extra"), 1).otherwise(0)))
+
+    # What is still missing is less than the longest document: the longest one that fits is taken once more, a few times.
+    this = F.struct("size", "turn", "rank")
     for _ in range(CORRECTIONS):
-        taken = chosen.where("chosen").groupBy("source").agg(F.sum("size").alias("taken"))
-        gap = _with_source(edge.select("source", "extra"), taken).select(
-            "source", (F.col("extra") - F.coalesce("taken", F.lit(0))).alias("gap"))
-        fits = (_with_source(chosen.where(~F.col("chosen") & (F.col("size") > 0)), gap)
-                .where(F.col("size") <= F.col("gap"))
-                .groupBy("source").agg(F.max(F.struct("size", "place", "doc_id")).alias("fit")))
-        added = saved(fits.select("source", F.col("fit.place").alias("fit_place"), F.col("fit.size").alias("fit_size")))
-        chosen = (_with_source(chosen, added)
-                  .withColumn("chosen", F.col("chosen") | F.coalesce((F.col("place") == F.col("fit_place"))
-                                                                     & (F.col("size") == F.col("fit_size")), F.lit(False)))
-                  .drop("fit_place", "fit_size"))
-    return (_with_source(chosen, rated)
-            .select("doc_id", "source", "size", "source_size", "target", "rate",
-                    (F.col("whole") + F.col("chosen").cast("int")).alias("copies")))
+        gaps = saved(taken.groupBy("place").agg((F.first("target") - F.sum(F.col("size") * F.col("copies"))).alias("gap")))
+        free = (F.col("copies") < most_repeats) & (F.col("size") > 0)
+        fit = saved(taken.where(free).join(gaps, "place").where("size <= gap").groupBy("place").agg(F.max(this).alias("fit")))
+        taken = taken.join(fit, "place", "left").withColumn("copies", F.col("copies") + F.when(free & (this == F.col("fit")), 1).otherwise(0)).drop("fit")
+    return taken.select("doc_id", "source", "size", "source_size", "target", "rate", "copies")
 
 
 def _with_source(df: DataFrame, by_source: DataFrame) -> DataFrame:

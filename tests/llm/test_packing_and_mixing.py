@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
 import zlib
 from collections import Counter
 
 import numpy as np
 from corpus_rows import ODD, documents, prose
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bladewear.llm.mixing import mix_sources, mix_stage
@@ -16,10 +18,9 @@ from bladewear.llm.tokens import tokenizer_path
 
 
 def test_pieces_hold_every_token_once_and_fill_sequences_without_gaps(spark):
-    texts = [*ODD, *(prose(i, 10 + 60 * i) for i in range(12)), "<|endoftext|> is plain text"]
+    texts = [*ODD, *(prose(i, 10 + 60 * i) for i in range(12)), "one<|endoftext|> two <|endoftext|>", "<|endof text|>"]
     path = tokenizer_path("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     rows = pack(documents(spark, texts), path).collect()
     for i, text in enumerate(texts):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
@@ -44,6 +45,7 @@ def test_plans_place_every_piece_and_come_near_the_lower_bound():
     counts = Counter(rng.randint(1, 1024) for _ in range(20_000))
     runs, sequences = plan_sequences(counts)
     assert Counter({x: sum(r[2] for r in runs if r[0] == x) for x in counts}) == counts
+    assert sequences <= plan_sequences(counts, short_shares=(1.0,))[1]
     assert sequences <= 1.02 * sum(x * n for x, n in counts.items()) / 1024
     assert plan_sequences({}) == ([], 0)
 
@@ -68,7 +70,19 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     for s, w in weights.items():
         assert abs(targets[s] - (3 * sizes[s] if s in capped else w * level)) < 1e-6
         assert abs(sum(r.copies * r["size"] for r in rows if r.source == s) - targets[s]) <= 0.01 * targets[s]
+        # The tilt depends on length: rates of a source rise or fall with it, by the same exponent a word.
+        tilts = [math.log(r.rate) / r["size"] for r in rows if r.source == s and r["size"] and r.rate < 3]
+        assert not tilts or max(tilts) - min(tilts) < 1e-9
+        assert abs(sum(r.rate * r["size"] for r in rows if r.source == s) - targets[s]) <= 1e-6 * targets[s]
     assert max(r.copies for r in rows) <= 3
     assert mix_stage(spark, docs, "").columns == docs.columns
     assert mix_stage(spark, docs, "").count() == sum(r.copies if r["size"] else 1 for r in rows)
     assert not mix_sources(documents(spark, [])).collect()
+
+
+def test_repeated_rows_do_not_overshoot_a_target(spark):
+    docs = documents(spark, [prose(1, 40)] * 30 + [prose(i, 10 + i) for i in range(60)], ["a"] * 30 + ["b"] * 60).withColumn("doc_id", F.col("doc_id") % 7)
+    rows = mix_sources(docs).collect()
+    for source in "ab":
+        taken = sum(r.copies * r["size"] for r in rows if r.source == source)
+        assert 0 <= next(r.target for r in rows if r.source == source) - taken <= 70
