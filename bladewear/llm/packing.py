@@ -31,8 +31,9 @@ SEQUENCE_TOKENS = 1024
 END_OF_TEXT = 2
 GROUPS = 96
 # Pieces up to this share of a sequence are short: they fill what the configurations leave. Which limit
-# serves best depends on the lengths; each is tried, and the plan with the fewest sequences is taken.
-SHORT_SHARES = (1 / 6, 0.45)
+# serves best depends on the lengths; each is tried, and the plan with the fewest sequences is taken. With
+# the last limit all pieces are short, which is plain best fit.
+SHORT_SHARES = (1 / 6, 0.45, 1.0)
 
 
 def cut(length: int, most: int) -> list[tuple[int, int]]:

@@ -22,7 +22,7 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 
 
 class TokenIds:
-    """Encodes texts to little-endian unsigned 32-bit ids, without special tokens.
+    """Encodes texts to little-endian unsigned 32-bit ids. None are added, but a special token written in a text gets its own id.
 
     A byte-level file whose ids follow the order of its merges is read as a rank table, which a
     faster encoder takes; any other file is used through its own library. Both give the same ids.
@@ -33,25 +33,26 @@ class TokenIds:
             described = json.load(f)
         before, model = described.get("pre_tokenizer") or {}, described["model"]
         vocabulary = model["vocab"]
+        added = described.get("added_tokens", [])
         merged = ["".join(m) if isinstance(m, list) else m.replace(" ", "", 1) for m in model.get("merges", [])]
         self._ranked = None
         if (before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space", True)
                 and not described.get("normalizer") and model.get("type") == "BPE" and not model.get("ignore_merges")
+                and all(t.get("special") and not (t["single_word"] or t["lstrip"] or t["rstrip"]) for t in added)
                 and all(vocabulary.get(m) == 256 + i for i, m in enumerate(merged))):
             import tiktoken
 
-            special = {t["content"] for t in described.get("added_tokens", []) if t.get("special")}
+            special = {t["content"]: t["id"] for t in added}
             ranks = {bytes(_BYTE_OF[c] for c in token): i for token, i in vocabulary.items() if token not in special}
-            self._ranked = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+            self._ranked = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
         else:
             from tokenizers import Tokenizer
 
             self._tokenizer = Tokenizer.from_file(path)
-            self._tokenizer.encode_special_tokens = True
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as bytes, four to an id."""
-        ids = self._ranked.encode_ordinary(text) if self._ranked else self._tokenizer.encode(text, add_special_tokens=False).ids
+        ids = self._ranked.encode(text, allowed_special="all") if self._ranked else self._tokenizer.encode(text, add_special_tokens=False).ids
         return array("I", ids).tobytes()
 
 
