@@ -10,6 +10,7 @@ keys, no spaces, no escapes beyond those needed.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterator, Mapping
 
 import pandas as pd
@@ -28,28 +29,59 @@ def canonical(value: object) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
+def _is_kind(value: object, kind: str) -> bool:
+    if isinstance(value, bool):
+        return kind == "boolean"
+    return isinstance(value, _KINDS[kind]) or kind == "integer" and isinstance(value, float) and value.is_integer()
+
+
+def value_problem(value: object, schema: Mapping, name: str) -> str | None:
+    """What is wrong with a value, or None: its type, choices, bounds, and those of everything in it.
+
+    The result of another call stands for any value.
+    """
+    if isinstance(value, dict) and set(value) == {"result_of"}:
+        return None
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else list(kinds)
+    if kinds and not any(_is_kind(value, kind) for kind in kinds):
+        return f"{name} is not of type {' or '.join(kinds)}"
+    if "enum" in schema and value not in schema["enum"]:
+        return f"{name} is not one of the choices"
+    if isinstance(value, (int, float)) and not isinstance(value, bool):
+        if value < schema.get("minimum", value) or value <= schema.get("exclusiveMinimum", -math.inf):
+            return f"{name} is too small"
+        if value > schema.get("maximum", value) or value >= schema.get("exclusiveMaximum", math.inf):
+            return f"{name} is too large"
+    if isinstance(value, str) and not schema.get("minLength", 0) <= len(value) <= schema.get("maxLength", len(value)):
+        return f"{name} has a wrong length"
+    if isinstance(value, list):
+        if not schema.get("minItems", 0) <= len(value) <= schema.get("maxItems", len(value)):
+            return f"{name} has a wrong number of items"
+        items = schema.get("items", {})
+        return next((p for i, item in enumerate(value) if isinstance(items, dict) and (p := value_problem(item, items, f"{name}[{i}]"))), None)
+    return object_problem(value, schema, f"{name}.") if isinstance(value, dict) else None
+
+
+def object_problem(value: Mapping, schema: Mapping, prefix: str = "") -> str | None:
+    """What is wrong with the members of an object: required and unknown names, then each value in order of name."""
+    known, others = schema.get("properties", {}), schema.get("additionalProperties", True)
+    if missing := sorted(set(schema.get("required", [])) - set(value)):
+        return f"missing {prefix}{missing[0]}"
+    for name, member in sorted(value.items()):
+        if name not in known and others is False:
+            return f"unknown {prefix}{name}"
+        rules = known.get(name, others if isinstance(others, dict) else {})
+        if isinstance(rules, dict) and (problem := value_problem(member, rules, prefix + name)):
+            return problem
+    return None
+
+
 def schema_problem(arguments: object, schema: Mapping | None) -> str | None:
-    """What is wrong with a call's arguments, or None: type, required and unknown names, types and choices of values."""
+    """What is wrong with a call's arguments, or None."""
     if schema is None:
         return "unknown tool"
-    if not isinstance(arguments, dict):
-        return "arguments are not an object"
-    known = schema.get("properties", {})
-    if missing := sorted(set(schema.get("required", [])) - set(arguments)):
-        return f"missing {missing[0]}"
-    for name, value in sorted(arguments.items()):
-        if name not in known:
-            if schema.get("additionalProperties", True):
-                continue
-            return f"unknown {name}"
-        if isinstance(value, dict) and set(value) == {"result_of"}:
-            continue
-        kind = known[name].get("type")
-        if kind and (not isinstance(value, _KINDS[kind]) or (isinstance(value, bool) and kind in ("integer", "number"))):
-            return f"{name} is not of type {kind}"
-        if "enum" in known[name] and value not in known[name]["enum"]:
-            return f"{name} is not one of the choices"
-    return None
+    return object_problem(arguments, schema) if isinstance(arguments, dict) else "arguments are not an object"
 
 
 def call_steps(calls: DataFrame) -> DataFrame:

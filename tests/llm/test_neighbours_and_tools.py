@@ -5,10 +5,11 @@ from __future__ import annotations
 import json
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from bladewear.llm.neighbours import nearest
-from bladewear.llm.tool_chats import link_tool_calls
+from bladewear.llm.tool_chats import link_tool_calls, schema_problem
 
 
 def test_nearest_vectors_match_brute_force(spark):
@@ -45,3 +46,18 @@ def test_tool_calls_follow_what_they_depend_on(spark):
                         ("call", "round"): "depends on a circle or an unknown call", ("call", "other"): "unknown tool"}
     assert rows[0].message == '{"content":"hi","role":"user"}' and rows[-1].message == '{"content":"","role":"user"}'
     assert not link_tool_calls(chats.limit(0), schemas).collect()
+
+
+PLACE = {"type": "object", "required": ["city"], "properties": {"city": {"type": "string", "minLength": 1}}, "additionalProperties": False}
+TRIP = {"required": ["to"], "properties": {"to": PLACE, "days": {"type": ["integer", "null"], "minimum": 1, "maximum": 30}, "price": {"type": "number", "exclusiveMinimum": 0},
+                                           "stops": {"type": "array", "items": PLACE, "maxItems": 2}, "class": {"enum": ["first", "second"]}}}
+
+
+@pytest.mark.parametrize("extra,problem", [
+    ({}, None), ({"days": None}, None), ({"days": 3.0}, None), ({"days": True}, "days is not of type integer or null"), ({"days": 0}, "days is too small"),
+    ({"days": 31}, "days is too large"), ({"price": 0}, "price is too small"), ({"price": 0.5}, None), ({"to": {}}, "missing to.city"), ({"to": {"city": ""}}, "to.city has a wrong length"),
+    ({"to": {"city": "Bonn", "zip": 1}}, "unknown to.zip"), ({"stops": [{"city": "Ulm"}, {"city": 7}]}, "stops[1].city is not of type string"),
+    ({"stops": [{"city": "Ulm"}] * 3}, "stops has a wrong number of items"), ({"class": "third"}, "class is not one of the choices"),
+    ({"stops": {"result_of": "c1"}}, None), ({"note": [1, {"free": "form"}]}, None)])
+def test_arguments_are_checked_at_every_depth(extra, problem):
+    assert schema_problem({"to": {"city": "Bonn"}, **extra}, TRIP) == problem
