@@ -5,14 +5,17 @@ centroids make a fine grid from few centroids. The codebooks are fitted on a bou
 vector is indexed. The index lies in shards of bounded size, dealt by a hash of the identifier, so
 that neither many copies of one vector nor a crowded cell gathers in one task.
 
-A query goes to every shard. There a heap yields the pairs of centroids by summed distance, each half
-counted from the nearest point its cell can hold, and entries are ranked with their original vectors.
-The walk ends when no remaining cell can hold anything nearer than what was found, so the result is exact.
+Queries, in blocks of bounded size too, go to every shard. There a heap yields the pairs of centroids by
+summed distance from the query, and the entries of their cells are ranked with their original vectors. The
+walk ends once it has seen a set share of the shard, or when no remaining cell can hold anything nearer than
+what was found. The share sets the recall: vectors without any clusters, the hardest kind, need the default
+for a recall above 0.95, and every further one of an identical group is found at once.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,7 +28,9 @@ from bladewear.llm.storage import saved, table
 
 CENTROIDS = 16
 SAMPLE_ROWS = 10_000
-SHARD_ROWS = 8_192
+SHARD_ROWS, BLOCK_ROWS = 32_768, 2_048
+# How much of a shard a walk sees at most, unless it lacks results.
+SEEN = 0.7
 # Entries ranked together during a walk.
 BATCH = 512
 
@@ -76,58 +81,70 @@ class MultiIndex:
             np.maximum.at(reach, nearest, away[np.arange(len(half)), nearest])
             self.reach.append(reach)
         cell = cells[0] * len(books[1]) + cells[1]
-        self.order = np.argsort(cell, kind="stable")
-        self.bounds = np.searchsorted(cell[self.order], np.arange(len(books[0]) * len(books[1]) + 1))
+        # Entries lie in the order of their cells, so a cell is a slice.
+        order = np.argsort(cell, kind="stable")
+        self.ids, self.unit = self.ids[order], self.unit[order]
+        self.bounds = np.searchsorted(cell[order], np.arange(len(books[0]) * len(books[1]) + 1)).tolist()
 
     def _halves(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return (unit[..., :self.cut], unit[..., self.cut:]) if self.cut else (np.zeros((*unit.shape[:-1], 1)), unit)
 
-    def _pairs(self, query: np.ndarray):
-        """(least squared distance, cell) of all pairs of used centroids, nearest first: a heap over two sorted lists."""
+    def _pairs(self, query: np.ndarray) -> Iterator[tuple[float, int]]:
+        """(least squared distance of an entry, cell) of the pairs of used centroids by summed distance: a heap over two sorted lists."""
         lists = []
         for half, book, reach in zip(self._halves(query), self.books, self.reach):
-            least = np.maximum(0, np.linalg.norm(book - half, axis=1) - reach) ** 2
-            order = np.argsort(least)
-            lists.append([(float(least[c]), int(c)) for c in order if np.isfinite(least[c])])
+            away = np.linalg.norm(book - half, axis=1)
+            least = np.maximum(0, away - reach) ** 2
+            lists.append([(float(away[c] ** 2), float(least[c]), int(c)) for c in np.argsort(away) if np.isfinite(least[c])])
         first, second = lists
         heap = [(first[0][0] + second[0][0], 0, 0)]
         while heap:
-            distance, i, j = heapq.heappop(heap)
-            yield distance, first[i][1] * len(self.books[1]) + second[j][1]
+            _, i, j = heapq.heappop(heap)
+            yield first[i][1] + second[j][1], first[i][2] * len(self.books[1]) + second[j][2]
             if j + 1 < len(second):
                 heapq.heappush(heap, (first[i][0] + second[j + 1][0], i, j + 1))
             if j == 0 and i + 1 < len(first):
                 heapq.heappush(heap, (first[i + 1][0] + second[0][0], i + 1, 0))
 
-    def search(self, query_id: int, query: np.ndarray, k: int) -> list[tuple[int, float]]:
-        """The ``k`` nearest entries other than the query's own, nearest first, ties to the smaller identifier."""
+    def search(self, query_id: int, query: np.ndarray, k: int, share: float = SEEN) -> tuple[list[tuple[int, float]], int]:
+        """The ``k`` nearest entries found other than the query's own, nearest first, ties to the smaller identifier; and how many were ranked."""
         best: list[tuple[float, int]] = []
-        waiting: list[np.ndarray] = []
+        waiting: list[tuple[int, int]] = []
+        seen = held = 0
 
         def rank() -> None:
-            rows = np.concatenate(waiting)
-            rows = rows[self.ids[rows] != query_id]
-            scores = (self.unit[rows] * query).sum(axis=1)
-            if len(best) == k:
-                rows, scores = rows[scores >= -best[-1][0]], scores[scores >= -best[-1][0]]
-            best.extend(zip((-scores).tolist(), self.ids[rows].tolist()))
+            ids = np.concatenate([self.ids[a:b] for a, b in waiting])
+            scores = np.concatenate([self.unit[a:b] @ query for a, b in waiting])
+            near = (ids != query_id) & (scores >= (-best[-1][0] - 1e-9 if len(best) == k else -np.inf))
+            if near.sum() > k:
+                near &= scores >= np.partition(scores[near], -k)[-k] - 1e-9
+            # The same sum in the same order for every pair, whatever its block, so that ties are ties.
+            exact = (np.concatenate([self.unit[a:b] for a, b in waiting])[near] * query).sum(axis=1)
+            best.extend(zip((-exact).tolist(), ids[near].tolist()))
             best.sort()
             del best[k:]
             waiting.clear()
 
         for distance, cell in self._pairs(query):
-            if len(best) == k and distance > 2 + 2 * best[-1][0] + 1e-9:
+            a, b = self.bounds[cell], self.bounds[cell + 1]
+            if a == b or len(best) == k and distance > 2 + 2 * best[-1][0] + 1e-9:
+                continue
+            if seen >= share * len(self.ids) and len(best) == k:
                 break
-            waiting.append(self.order[self.bounds[cell]:self.bounds[cell + 1]])
-            if sum(map(len, waiting)) >= BATCH:
+            waiting.append((a, b))
+            seen, held = seen + b - a, held + b - a
+            if held >= BATCH or seen >= share * len(self.ids):
                 rank()
+                held = 0
         if waiting:
             rank()
-        return [(i, -s) for s, i in best]
+        return [(i, -s) for s, i in best], seen
 
 
-def nearest(vectors: DataFrame, queries: Column, k: int = 5) -> DataFrame:
-    """(query_id, rank, vec_id, score): the ``k`` nearest other vectors of every row that ``queries`` picks.
+def nearest(vectors: DataFrame, queries: Column, k: int = 5, share: float = SEEN) -> DataFrame:
+    """(query_id, rank, vec_id, score): the ``k`` nearest other vectors found for every row that ``queries`` picks.
+
+    With a ``share`` of 1 the result is exact.
 
     ``score`` is the cosine in double precision. Vectors that are null, zero, not finite or of an
     unusual length take no part. Rows that repeat an identifier are entries of their own, never
@@ -136,8 +153,12 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5) -> DataFrame:
     usable = saved(usable_vectors(vectors))
     rows = usable.count()
     books, shards = fit_codebooks(usable, rows), max(1, -(-rows // SHARD_ROWS))
-    entries = usable.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
-    asked = usable.where(queries).dropDuplicates(["vec_id"]).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    asked = usable.where(queries).dropDuplicates(["vec_id"])
+    blocks = max(1, -(-asked.count() // BLOCK_ROWS))
+    dealt = lambda parts: F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+    every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    entries = usable.withColumn("shard", dealt(shards)).withColumn("block", every(blocks))
+    asked = asked.withColumn("block", dealt(blocks)).withColumn("shard", every(shards))
 
     def search(entries: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -145,10 +166,10 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5) -> DataFrame:
             index = MultiIndex(entries["vec_id"].to_numpy(), np.stack(entries["embedding"]).astype(np.float64), books)
             units = _unit(np.stack(asked["embedding"]).astype(np.float64))
             for query_id, query in zip(asked["vec_id"].tolist(), units):
-                found += [(query_id, vec_id, score) for vec_id, score in index.search(query_id, query, k)]
+                found += [(query_id, vec_id, score) for vec_id, score in index.search(query_id, query, k, share)[0]]
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
-    near = (entries.groupBy("shard").cogroup(asked.groupBy("shard"))
+    near = (entries.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
             .applyInPandas(search, "query_id long, vec_id long, score double"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return near.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

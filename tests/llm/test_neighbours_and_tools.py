@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bladewear.llm.neighbours import nearest
+from bladewear.llm.neighbours import MultiIndex, fit_codebooks, nearest
 from bladewear.llm.tool_chats import link_tool_calls, schema_problem
 
 
@@ -19,7 +19,7 @@ def test_nearest_vectors_match_brute_force(spark):
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(vectors)]
     rows += [(1000, None), (1050, [0.0] * 6), (1100, [float("nan")] * 6), (1150, [None] * 6), (1200, [1.0, 2.0]), (1250, [])]
     got = {}
-    for r in nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 50 == 0).collect():
+    for r in nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 50 == 0, share=1.0).collect():
         got.setdefault(r.query_id, {})[r.rank] = r.vec_id
     unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
     for q in range(0, 600, 50):
@@ -29,6 +29,23 @@ def test_nearest_vectors_match_brute_force(spark):
     assert not nearest(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)).collect()
 
 
+def test_walks_leave_out_entries_and_still_find_most_neighbours(spark):
+    """Directions without clusters are the hardest case; with clusters, little of the index is seen."""
+    rng = np.random.default_rng(4)
+    for spread, most_seen in ((1e9, 0.75), (0.2, 0.3)):
+        vectors = (rng.normal(size=(40, 32))[rng.integers(0, 40, 6000)] + spread * rng.normal(size=(6000, 32)))
+        frame = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>")
+        index = MultiIndex(np.arange(6000), vectors, fit_codebooks(frame, 6000))
+        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        hits, seen = 0, 0
+        for q in range(0, 6000, 50):
+            found, ranked = index.search(q, unit[q], 5)
+            scores = unit @ unit[q]
+            scores[q] = -2
+            hits, seen = hits + len({i for i, _ in found} & set(np.argsort(-scores)[:5].tolist())), seen + ranked
+        assert hits >= 0.93 * 5 * 120 and seen <= most_seen * 6000 * 120, (hits / 600, seen / 720_000)
+
+
 def test_tool_calls_follow_what_they_depend_on(spark):
     # These chat turns are made up for the test.
     call = lambda i, arguments, name="add": {"id": i, "name": name, "arguments": json.dumps(arguments)}
