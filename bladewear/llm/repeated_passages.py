@@ -1,10 +1,11 @@
 """Removal of passages that already occur earlier in the corpus, to the byte.
 
 The work follows suffix sorting by bucket-pointer refinement: suffixes lie in buckets by their first
-bytes, and a bucket is refined by sorting its members on the buckets that hold them at a later offset.
-A 100-byte string is named by its 50-byte buckets at offsets 0 and 50, and only buckets with several
-members are refined. Bucket names are 64-bit numbers computed from the bytes, alike in every task, so
-no task needs a table of all suffixes; equal names are taken for equal strings.
+8 bytes, and a bucket is refined by the buckets that hold its members at a later offset. The refined
+buckets are used again for the next step: 8 bytes become 16, 32 and 50, and only the 50-byte buckets with
+several members are refined further, to 100 bytes and to the stretches that two such strings cover.
+Bucket names are 64-bit numbers that come out alike in every task, so no task needs a table of all
+suffixes. Before bytes go, 32 bits of an independent sum over the string itself must agree as well.
 
 Texts are kept in blocks of a few megabytes, and blocks exchange only sorted names, dealt by name:
 
@@ -41,6 +42,13 @@ BYTES_PER_PART = 64_000_000
 _LAST = np.iinfo(np.int64).max
 _BYTE = np.random.default_rng(911).integers(0, 2**64, 256, dtype=np.uint64)
 _OFFSET = np.uint64(0xD6E8FEB86659FD93)
+# Bytes of the initial buckets, and how far ahead each refinement up to HALF bytes looks.
+GRAM, AHEAD = 8, (8, 16, 18)
+
+
+def refined(bucket: np.ndarray, later: np.ndarray) -> np.ndarray:
+    """Names of the buckets of strings that are alike in their bucket and in the one that holds them further on."""
+    return mixed(bucket * _OFFSET + later)
 
 
 class Block:
@@ -54,7 +62,9 @@ class Block:
         power, inverse = powers(1 << max(21, int(n).bit_length()))
         sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(_BYTE[self.data] * power[:n], dtype=np.uint64)])
         self._sums, self._inverse = sums, inverse
-        halves = mixed((sums[HALF:] - sums[:-HALF]) * inverse[:max(0, n + 1 - HALF)]) if n >= HALF else sums[:0]
+        halves = np.ndarray(max(0, n - GRAM + 1), dtype="<u8", buffer=data, strides=(1,)).astype(np.uint64) if n >= GRAM else sums[:0]
+        for ahead in AHEAD:
+            halves = refined(halves[:-ahead], halves[ahead:])
         count = max(0, n - LENGTH + 1)
         whole = np.ones(n, dtype=bool)
         for start, end in zip(self.starts, self.ends):
@@ -68,11 +78,15 @@ class Block:
         self.bucket = np.minimum(least[:count], least[rest:rest + count])[self.at] if count else least[:0]
 
     def names(self, at: np.ndarray) -> np.ndarray:
-        return mixed(self.halves[at] * _OFFSET + self.halves[at + HALF])
+        return refined(self.halves[at], self.halves[at + HALF])
 
     def stretch_names(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Names of longer strings, which their lengths tell from other names."""
-        return mixed((self._sums[end] - self._sums[start]) * self._inverse[start] + mixed((end - start).astype(np.uint64)))
+        """Names of strings of up to twice LENGTH, from the buckets of their first and last LENGTH bytes and their length."""
+        return refined(self.names(start), self.names(end - LENGTH) + mixed((end - start).astype(np.uint64)))
+
+    def checks(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """32 bits of a sum over all bytes of each string, wherever it stands."""
+        return (mixed((self._sums[end] - self._sums[start]) * self._inverse[start]) >> np.uint64(32)).astype(np.uint32)
 
     def doc_of(self, at: np.ndarray) -> np.ndarray:
         return self.docs[np.searchsorted(self.ends, at, side="right")]
@@ -81,8 +95,8 @@ class Block:
 class Search:
     """The state of a block between rounds.
 
-    ``sent`` is what the block sends next: sorted distinct names and a number for each. ``take`` takes
-    one answer for each of them and goes on to the next round.
+    ``sent`` is what the block sends next: distinct names in order, their checks and a number for each.
+    ``take`` takes one answer for each of them and goes on to the next round.
     """
 
     def __init__(self, block: Block):
@@ -93,7 +107,11 @@ class Search:
         self._lengths = np.diff(np.append(starts, len(bucket)))
         self._buckets, self._inverse = np.unique(bucket[starts], return_inverse=True)
         self._starts = starts
-        self.sent = self._buckets, np.zeros(len(self._buckets), dtype=np.int64)
+        self._send_buckets(self._buckets, np.zeros(len(self._buckets), dtype=np.int64))
+
+    def _send_buckets(self, buckets: np.ndarray, numbers: np.ndarray) -> None:
+        """Buckets go without checks: one that is taken for another only causes work."""
+        self.sent = buckets, np.zeros(len(buckets), dtype=np.uint32), numbers
 
     def count_members(self) -> None:
         """Marks the buckets with several members in this block, before the first round.
@@ -109,7 +127,7 @@ class Search:
             first = low + (block.halves[low[:, None] + window] == name).argmax(axis=1)
             final = high + HALF - (block.halves[high[:, None] + HALF - window] == name).argmax(axis=1)
             several[self._inverse[k:k + 8192][first != final]] = True
-        self.sent = self._buckets, several.astype(np.int64)
+        self._send_buckets(self._buckets, several.astype(np.int64))
 
     def take(self, answer: np.ndarray) -> None:
         block, self._round = self.block, self._round + 1
@@ -128,7 +146,7 @@ class Search:
             undecided = self._is_open & (left[block.at + LENGTH] > left[block.at])
             marks = np.zeros(len(self._buckets), dtype=np.int64)
             marks[np.repeat(self._inverse, self._lengths)[undecided]] = 1
-            self.sent = self._buckets[self._open], marks[self._open]
+            self._send_buckets(self._buckets[self._open], marks[self._open])
         elif self._round == 3:
             marked = np.zeros(len(self._buckets), dtype=bool)
             marked[self._open] = answer
@@ -146,10 +164,11 @@ class Search:
 
     def _refine(self, start: np.ndarray, end: np.ndarray, names: np.ndarray) -> None:
         """Sorts strings by name; the first of each name in this block speaks for it."""
-        order = np.lexsort((start, names))
-        names, self._start, self._end = names[order], start[order], end[order]
-        self._first = np.concatenate([[True], names[1:] != names[:-1]])[:len(names)]
-        self.sent = names[self._first], self.block.doc_of(self._start[self._first])
+        checks = self.block.checks(start, end)
+        order = np.lexsort((start, checks, names))
+        names, checks, self._start, self._end = names[order], checks[order], start[order], end[order]
+        self._first = _firsts(names, checks)
+        self.sent = names[self._first], checks[self._first], self.block.doc_of(self._start[self._first])
 
     def _learn(self, earlier: np.ndarray) -> None:
         """A string is repeated unless it is the first of its name here and no other block has it earlier."""
@@ -172,28 +191,26 @@ class Search:
         return self._over(self.repeated[:, 0], self.repeated[:, 1])
 
 
-# Answers to the names of one part, from parallel arrays sorted by name: names, numbers, blocks.
-Answer = Callable[[np.ndarray, np.ndarray], np.ndarray]
+def _firsts(names: np.ndarray, checks: np.ndarray) -> np.ndarray:
+    """Which of the sorted names differ from the one before."""
+    return np.concatenate([[True], (names[1:] != names[:-1]) | (checks[1:] != checks[:-1])])[:len(names)]
 
 
-def _groups(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    first = np.concatenate([[True], names[1:] != names[:-1]])[:len(names)]
-    return first, np.cumsum(first) - 1
+# Answers to the names of one part, from parallel arrays in order of name and number: which group of equal names each is in, and its number.
+Answer = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def with_several_members(names: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+def with_several_members(group: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     """In several blocks, or several times in the one that asks."""
-    _, group = _groups(names)
-    return (np.bincount(group)[group] > 1) | (numbers > 0) if len(group) else np.zeros(0, dtype=bool)
+    return (np.bincount(group)[group] > 1) | (numbers > 0)
 
 
-def held_earlier(names: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    return ~_groups(names)[0]
+def held_earlier(group: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    return np.diff(group, prepend=-1) == 0
 
 
-def marked_anywhere(names: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    _, group = _groups(names)
-    return np.bincount(group, weights=numbers)[group] > 0 if len(group) else np.zeros(0, dtype=bool)
+def marked_anywhere(group: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    return np.bincount(group, weights=numbers)[group] > 0
 
 
 ROUNDS: list[Answer] = [with_several_members, held_earlier, marked_anywhere, held_earlier]
@@ -226,7 +243,9 @@ def text_blocks(docs: DataFrame) -> DataFrame:
     numbered = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(int(_LAST))).alias("doc_id"), "text")
     (numbered.mapInPandas(gather, "block long, data binary, docs array<long>, lengths array<int>")
      .write.bucketBy(spread, "block").option("path", f"{shared_folder(spark)}/{name}").saveAsTable(name))
-    return spark.table(name)
+    blocks = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # from the catalog alone: the files stay, and ``blocks`` knows how they are bucketed
+    return blocks
 
 
 def _rounds(blocks: DataFrame, answers: DataFrame | None) -> DataFrame:
@@ -267,15 +286,15 @@ def _send(blocks: DataFrame, rounds: int, parts: int) -> DataFrame:
                 search = _replay(row, rounds, parts)
                 if not rounds:
                     search.count_members()
-                names, numbers = search.sent
+                names, checks, numbers = search.sent
                 base = int(numbers.min()) if len(numbers) else 0
                 numbers = (numbers - base).astype(np.min_scalar_type(int(numbers.max()) - base if len(numbers) else 0))
                 bounds = np.searchsorted(_part(names, parts), np.arange(parts + 1))
-                yield pd.DataFrame([(p, row.block, _planes(names[a:b]), base, numbers.itemsize, numbers[a:b].tobytes())
+                yield pd.DataFrame([(p, row.block, _planes(names[a:b]), checks[a:b].tobytes(), base, numbers.itemsize, numbers[a:b].tobytes())
                                     for p, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a],
-                                   columns=["part", "block", "names", "base", "width", "numbers"])
+                                   columns=["part", "block", "names", "checks", "base", "width", "numbers"])
 
-    return blocks.mapInPandas(send, "part int, block long, names binary, base long, width int, numbers binary")
+    return blocks.mapInPandas(send, "part int, block long, names binary, checks binary, base long, width int, numbers binary")
 
 
 def _answer(sent: DataFrame, rounds: int) -> DataFrame:
@@ -286,10 +305,10 @@ def _answer(sent: DataFrame, rounds: int) -> DataFrame:
         names = [np.frombuffer(x, dtype=np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel() for x in group["names"]]
         numbers = [np.frombuffer(x, dtype=f"u{w}").astype(np.int64) + b for x, w, b in zip(group["numbers"], group["width"], group["base"])]
         sizes = np.cumsum([0] + [len(x) for x in names])
-        every, number = np.concatenate(names), np.concatenate(numbers)
-        order = np.lexsort((number, every))
+        every, check, number = np.concatenate(names), np.frombuffer(b"".join(group["checks"]), dtype=np.uint32), np.concatenate(numbers)
+        order = np.lexsort((number, check, every))
         found = np.zeros(len(every), dtype=bool)
-        found[order] = decide(every[order], number[order])
+        found[order] = decide(np.cumsum(_firsts(every[order], check[order])) - 1, number[order])
         return pd.DataFrame({"block": group["block"], "round": rounds, "part": group["part"],
                              "bits": [np.packbits(found[a:b]).tobytes() for a, b in zip(sizes[:-1], sizes[1:])]})
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import itertools
 
+import numpy as np
+import pytest
 from corpus_rows import ODD, documents, prose
 
 from bladewear.llm import near_duplicates as nd
@@ -50,7 +52,10 @@ def test_deduplicating_keeps_columns_and_one_of_each_group(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3]
 
 
-def test_repeated_bytes_match_a_plain_scan(spark):
+@pytest.mark.parametrize("block_bytes", [500, 2_000_000])
+def test_repeated_bytes_match_a_plain_scan(spark, monkeypatch, block_bytes):
+    """In one block, and in many of which some hold a text longer than a block should be."""
+    monkeypatch.setattr(rp, "BLOCK_BYTES", block_bytes)
     texts = variants()
     seen, want = set(), {}
     for i, t in enumerate(texts):
@@ -66,3 +71,16 @@ def test_repeated_bytes_match_a_plain_scan(spark):
     got = {r.doc_id: (r.n_bytes, sum(s.end - s.start for s in r.spans), len(r.spans), hashlib.sha256(r.kept).hexdigest()) for r in rows}
     assert got == want
     assert not rp.without_repeats(documents(spark, [])).collect()
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("text_blocks")]
+
+
+def test_rows_that_repeat_an_identifier_lose_the_later_copy(spark):
+    text = prose(8, 50)
+    docs = documents(spark, [text, prose(9, 50)])
+    rows = rp.without_repeats(docs.unionByName(docs)).collect()
+    assert sorted((r.doc_id, len(r.kept)) for r in rows) == [(0, 0), (0, len(text)), (1, 0), (1, len(prose(9, 50)))]
+
+
+def test_strings_with_equal_names_but_other_sums_are_told_apart():
+    names, checks = np.array([5, 5, 5, 9], dtype=np.uint64), np.array([1, 1, 2, 2], dtype=np.uint32)
+    assert rp._firsts(names, checks).tolist() == [True, False, True, True]
