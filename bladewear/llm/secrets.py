@@ -1,13 +1,17 @@
 """Secrets in texts: fixed patterns, and a conditional random field for what the patterns miss.
 
 Patterns find assignments to a name such as ``password``, cloud access keys and long hexadecimal runs.
-The random field learns from the tokens that patterns mark in a bounded sample what secrets look like:
-their shape, the stretch they stand in, and the names, signs and quotes before them. Every text is one
-chain of all its tokens, so a secret can be short, a plain word, a number or several tokens long.
+The random field learns what secrets look like from a bounded sample of texts: from the tokens that
+patterns mark, and from made-up secrets and harmless look-alikes that are planted between the texts' own
+words. It sees each token's shape, the stretch it stands in, the names, signs and quotes before it, and
+what kind of file the whole text is. Every text is one chain of all its tokens, so a secret can be short,
+a number or several tokens long; where it begins and ends is the field's decision alone.
 """
 
 from __future__ import annotations
 
+import base64
+import random
 import re
 import zlib
 from collections.abc import Iterator
@@ -34,8 +38,8 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 
 _NAMES = ("pass", "pwd", "secret", "token", "key", "auth", "credential", "bearer")
 _NAMED = re.compile("|".join(_NAMES), re.IGNORECASE | re.ASCII)
-# How many features a token has, and which of them tell marks, quotes, signs and quotes before a value, values, digits and tokens joined to the last.
-FEATURES, MARKS, QUOTES, LEADS, VALUES, NUMBERS, JOINED = 25, 1, 3, 7, slice(6, 9), slice(15, 17), 23
+# How many features a token has, and which of them tell marks, tokens with digits and the kind of file.
+FEATURES, MARKS, NUMBERS, FILE = 34, 1, slice(15, 17), slice(31, 34)
 _SPACE, _MARK, _SIGN, _QUOTE, _LETTER, _UPPER, _DIGIT = range(7)
 
 
@@ -97,14 +101,17 @@ def token_features(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     joined = np.append(False, starts[1:] == ends[:-1])
     first = np.flatnonzero(~joined)
     stretch = np.cumsum(~joined) - 1
-    whole = lambda counts: np.add.reduceat(counts, first)[stretch]
+    whole = lambda counts: np.add.reduceat(counts, first, dtype=np.int64)[stretch]
     long, both = whole(length), (whole(digits) > 0) & (whole(letters) > 0)
     lower = text.lower()
-    named = _assigned(text, starts, word, sign, quote) if any(name in lower for name in _NAMES) else [False] * 5
+    named = _assigned(text, starts, word, sign, quote) if any(name in lower for name in _NAMES) else np.zeros((5, len(starts)), dtype=bool)
     columns = [True, ~word, sign, quote, *named, word & (length < 4), word & (length >= 4) & (length < 8), word & (length >= 8) & (length < 12),
                word & (length >= 12) & (length < 20), word & (length >= 20) & (length < 40), word & (length >= 40),
                mixed, digits == length, mixed & (numbers > 0.1 * length), (uppers > (sorts[starts] == _UPPER)) & (uppers < letters),
-               (uppers == letters) & (letters > 3), both, both & (long >= 8), both & (long >= 20), joined, _later(joined)]
+               (uppers == letters) & (letters > 3), both, both & (long >= 8), both & (long >= 20), joined, _later(joined),
+               joined & _later(joined) & ~word, quote & named[3], quote & named[4] & ~_later(joined), mixed & named[2], both & named[2], joined & (whole(named[2]) > 0),
+               # The whole text: full of marks as code is, full of assignments, or with a telling name anywhere.
+               np.mean(~word) > 0.3, np.mean(sign) > 0.05, np.any(named[0])]
     features = np.empty((len(columns), len(starts)), dtype=np.float32)
     for row, column in zip(features, columns):
         row[:] = column
@@ -124,8 +131,38 @@ def _covered(starts: np.ndarray, ends: np.ndarray, spans: list[Span]) -> np.ndar
     return tags
 
 
+def _value(rng: random.Random, words: list[str]) -> str:
+    """A made-up secret as it stands after a name: a quoted phrase, or letters and digits with or without marks and quotes."""
+    if rng.random() < 0.4:
+        return f'"{" ".join(rng.choices(words, k=rng.randint(2, 6)))}"'
+    first = rng.choice((base64.b64encode(rng.randbytes(30)).decode()[:rng.randint(6, 40)], rng.choice(words)))
+    value = first + rng.choice(("", rng.choice("&;!$%*.,#@-"))) + str(rng.randint(0, 10**rng.randint(1, 4)))
+    quote = rng.choice(("", "", '"', "'"))
+    return quote + value + quote
+
+
+def _planted(rng: random.Random, words: list[str]) -> tuple[str, int]:
+    """A made-up secret or look-alike, and how many of its characters are secret; quotes that close it are not."""
+    name, sign = rng.choice(_NAMES), rng.choice((": ", " = ", "=", ":"))
+    kind = rng.random()
+    if kind < 0.5:
+        text = name + sign + _value(rng, words)
+        return text, len(text) - text.endswith(("'", '"'))
+    if kind < 0.6:
+        text = rng.choice(("", "", "ab_", "xyz-")) + base64.urlsafe_b64encode(rng.randbytes(30)).decode()[:rng.randint(24, 40)]
+        return text, len(text)
+    # A name with a plain word or without a value, values of harmless names, and addresses.
+    word, other, number = min(rng.choices(words, k=4), key=len)[:7], rng.choice(words), rng.randint(0, 10**rng.randint(1, 6))
+    return rng.choice((name + sign + word, f"{name} {word}", f"{other}{sign}{rng.choice((word, number))}",
+                       f"{word}.{number}@{other}{number % 10}.org", f"https://{other}.org/{word}/{number}?{word}={number}")), 0
+
+
+def _chain(tags: np.ndarray, features: np.ndarray) -> tuple[bool, bytes, bytes]:
+    return bool((tags != OUTSIDE).any()), tags.astype(np.uint8).tobytes(), features.astype(np.uint8).tobytes()
+
+
 def _taught(text: str) -> Iterator[tuple[bool, bytes, bytes]]:
-    """Chains to learn from, with tags as the patterns have them: the surroundings of every secret, of one number and of one place in the text."""
+    """Chains to learn from: the surroundings of every secret that patterns find, of one number and of one place in the text, and two planted ones."""
     starts, ends, features = token_features(text)
     if not len(starts):
         return
@@ -140,7 +177,18 @@ def _taught(text: str) -> Iterator[tuple[bool, bytes, bytes]]:
             a += 1
         b = min(max(b, a + AROUND + 1) + AROUND, a + LONGEST_TAUGHT)
         if a < b:
-            yield bool((tags[a:b] != OUTSIDE).any()), tags[a:b].astype(np.uint8).tobytes(), features[a:b].astype(np.uint8).tobytes()
+            yield _chain(tags[a:b], features[a:b])
+
+    rng, free = random.Random(chosen), np.flatnonzero(tags == OUTSIDE)
+    words = [text[starts[i]:ends[i]] for i in rng.choices(free, k=12) if features[i, MARKS] == 0] if len(free) else []
+    for _ in range(2 if words else 0):
+        before, after = (" ".join(rng.choices(words, k=AROUND)) for _ in range(2))
+        secret, length = _planted(rng, words)
+        starts, ends, near = token_features(f"{before} {secret}{rng.choice(("", "", ".", ","))} {after}")
+        # The kind of file is that of the whole text, but for the name that the planted part brings along.
+        near[:, FILE] = [*features[0, FILE][:2], max(features[0, FILE][2], near[0, FILE][2])]
+        at = len(before) + 1
+        yield _chain(_covered(starts, ends, [(at, at + length, "planted")] if length else []), near)
 
 
 def fit_tagger(docs: DataFrame) -> ChainTagger:
@@ -162,18 +210,7 @@ def fit_tagger(docs: DataFrame) -> ChainTagger:
     rows = chosen(F.col("marked")) + chosen(~F.col("marked"))
     rows = sorted((bytes(r["tags"]), bytes(r["features"])) for r in rows)
     return ChainTagger(FEATURES).fit([np.frombuffer(f, dtype=np.uint8).reshape(-1, FEATURES).astype(float) for _, f in rows],
-                                     [np.frombuffer(t, dtype=np.uint8) for t, _ in rows], decay=1e-4)
-
-
-def _value_end(features: np.ndarray, free: np.ndarray, last: int) -> int:
-    """The last token of letters or digits up to which a secret goes on: to the end of its quotation or, without quotes, to white space."""
-    for i in range(last + 1, len(features)):
-        token = features[i]
-        if not free[i] or not (token[JOINED] or token[VALUES].any()) or token[QUOTES] and not token[LEADS]:
-            break
-        if not token[MARKS]:
-            last = i
-    return last
+                                     [np.frombuffer(t, dtype=np.uint8) for t, _ in rows], rate=1.0, decay=1e-4)
 
 
 def find_secrets(text: str | None, tagger: ChainTagger) -> list[Span]:
@@ -181,21 +218,12 @@ def find_secrets(text: str | None, tagger: ChainTagger) -> list[Span]:
     spans = pattern_spans(text or "")
     starts, ends, features = token_features(text or "")
     tags = tagger.tag(features)
-    found = np.flatnonzero(tags != OUTSIDE)
-    if len(found):
-        free = _covered(starts, ends, spans) == OUTSIDE
-        tagged: list[list[int]] = []
-        for i in found[free[found]]:
-            if tagged and i <= tagged[-1][1]:
-                continue
-            if tags[i] == INSIDE and tagged and tagged[-1][1] == i - 1:
-                tagged[-1][1] = i
-            else:
-                tagged.append([i, i])
-            if i + 1 == len(tags) or tags[i + 1] != INSIDE:
-                tagged[-1][1] = _value_end(features, free, i)
+    if (tags != OUTSIDE).any():
+        tags[_covered(starts, ends, spans) != OUTSIDE] = OUTSIDE
+        begins = np.flatnonzero((tags == BEGIN) | (tags == INSIDE) & (np.append(OUTSIDE, tags[:-1]) == OUTSIDE))
+        stops = np.append(np.flatnonzero((tags != OUTSIDE) & (np.append(tags[1:], OUTSIDE) != INSIDE)), len(tags))
         # Marks alone, such as the quotes around a pattern's match, are no secret.
-        spans += [(int(starts[a]), int(ends[b]), "tagged") for a, b in tagged if (features[a:b + 1, MARKS] == 0).any()]
+        spans += [(int(starts[a]), int(ends[b]), "tagged") for a, b in zip(begins, stops) if (features[a:b + 1, MARKS] == 0).any()]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
