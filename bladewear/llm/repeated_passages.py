@@ -48,7 +48,9 @@ GRAM, AHEAD = 8, (8, 16, 18)
 
 def refined(bucket: np.ndarray, later: np.ndarray) -> np.ndarray:
     """Names of the buckets of strings that are alike in their bucket and in the one that holds them further on."""
-    return mixed(bucket * _OFFSET + later)
+    named = bucket * _OFFSET
+    named += later
+    return mixed(named)
 
 
 class Block:
