@@ -44,6 +44,9 @@ _BYTE = np.random.default_rng(911).integers(0, 2**64, 256, dtype=np.uint64)
 _OFFSET = np.uint64(0xD6E8FEB86659FD93)
 # Bytes of the initial buckets, and how far ahead each refinement up to HALF bytes looks.
 GRAM, AHEAD = 8, (8, 16, 18)
+# Bytes of text and runs of strings that are worked on at a time.
+PIECE, RUNS = 1 << 16, 1 << 13
+_POWER, _INVERSE = powers(PIECE)
 
 
 def refined(bucket: np.ndarray, later: np.ndarray) -> np.ndarray:
@@ -53,31 +56,53 @@ def refined(bucket: np.ndarray, later: np.ndarray) -> np.ndarray:
     return mixed(named)
 
 
+def _steps(low: np.ndarray, n: int) -> np.ndarray:
+    """Every PIECE-th power up to the n-th, from the first PIECE ones."""
+    high = np.repeat(low[-1:] * low[1:2], n // PIECE + 1)
+    high[0] = 1
+    return np.cumprod(high, dtype=np.uint64)
+
+
 class Block:
-    """The texts of some documents, in the order of their identifiers, and what is known of their strings."""
+    """The texts of some documents, in the order of their identifiers, and what is known of their strings.
+
+    Strings that follow each other in a document and lie in one initial bucket form a run: ``first`` is where
+    its first string starts, ``after`` the place after the start of its last one, and ``bucket`` their bucket.
+    Work on every byte goes piece by piece, so that only ``halves`` and the sums take 8 bytes for each.
+    """
 
     def __init__(self, data: bytes, docs: np.ndarray, lengths: np.ndarray):
         self.data, self.docs = np.frombuffer(data, dtype=np.uint8), docs
         self.ends = np.cumsum(lengths)
         self.starts = self.ends - lengths
         n = len(self.data)
-        power, inverse = powers(1 << max(21, int(n).bit_length()))
-        sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(_BYTE[self.data] * power[:n], dtype=np.uint64)])
-        self._sums, self._inverse = sums, inverse
-        halves = np.ndarray(max(0, n - GRAM + 1), dtype="<u8", buffer=data, strides=(1,)).astype(np.uint64) if n >= GRAM else sums[:0]
-        for ahead in AHEAD:
-            halves = refined(halves[:-ahead], halves[ahead:])
-        count = max(0, n - LENGTH + 1)
-        whole = np.ones(n, dtype=bool)
-        for start, end in zip(self.starts, self.ends):
-            whole[max(start, end - LENGTH + 1):end] = False
-        self.at = np.flatnonzero(whole[:count])  # where the strings start that lie within one document
-        self.halves, least, width = halves, halves, 1
-        while 2 * width <= HALF + 1:
-            least = np.minimum(least[:-width], least[width:]) if len(least) > width else least[:0]
-            width *= 2
-        rest = HALF + 1 - width
-        self.bucket = np.minimum(least[:count], least[rest:rest + count])[self.at] if count else least[:0]
+        self.halves = np.empty(max(0, n - HALF + 1), dtype=np.uint64)
+        grams = np.ndarray(max(0, n - GRAM + 1), dtype="<u8", buffer=data, strides=(1,)) if n >= GRAM else self.halves
+        for k in range(0, len(self.halves), PIECE):
+            named = grams[k:k + PIECE + HALF - GRAM].astype(np.uint64)
+            for ahead in AHEAD:
+                named = refined(named[:-ahead], named[ahead:])
+            self.halves[k:k + PIECE] = named
+        last = np.maximum(self.starts, self.ends - LENGTH + 1)  # after the last string of each document
+        whole = np.ones(n + 1, dtype=bool)
+        for start, end in zip(last, self.ends):
+            whole[start:end] = False
+        opens = np.zeros(n + 1, dtype=bool)  # where a document's first string starts
+        opens[self.starts[last > self.starts]] = True
+        first, bucket, before = [last[:0]], [self.halves[:0]], self.halves[:1]
+        for k in range(0, n - LENGTH + 1, PIECE):
+            least, width = self.halves[k:k + PIECE + HALF], 1
+            while 2 * width <= HALF + 1:
+                least, width = np.minimum(least[:-width], least[width:]), 2 * width
+            least = np.minimum(least[:len(least) - (HALF + 1 - width)], least[HALF + 1 - width:])
+            place = slice(k, k + len(least))
+            begins = np.flatnonzero(whole[place] & (opens[place] | (np.concatenate([before, least[:-1]]) != least)))
+            first.append(begins + k)
+            bucket.append(least[begins])
+            before = least[-1:]
+        self.first, self.bucket = np.concatenate(first), np.concatenate(bucket)
+        self.after = np.minimum(np.append(self.first[1:], n), last[np.searchsorted(self.ends, self.first, side="right")])
+        self._sums = None
 
     def names(self, at: np.ndarray) -> np.ndarray:
         return refined(self.halves[at], self.halves[at + HALF])
@@ -88,7 +113,24 @@ class Block:
 
     def checks(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """32 bits of a sum over all bytes of each string, wherever it stands."""
-        return (mixed((self._sums[end] - self._sums[start]) * self._inverse[start]) >> np.uint64(32)).astype(np.uint32)
+        if self._sums is None:
+            n = len(self.data)
+            self._sums, self._inverse = np.zeros(n + 1, dtype=np.uint64), _steps(_INVERSE, n)
+            for k, power in zip(range(0, n, PIECE), _steps(_POWER, n)):
+                piece = _BYTE[self.data[k:k + PIECE]]
+                piece *= _POWER[:len(piece)]
+                piece *= power
+                piece[:1] += self._sums[k:k + 1]
+                np.cumsum(piece, out=self._sums[k + 1:k + 1 + len(piece)])
+        inverse = _INVERSE[start % PIECE] * self._inverse[start // PIECE]
+        return (mixed((self._sums[end] - self._sums[start]) * inverse) >> np.uint64(32)).astype(np.uint32)
+
+    def strings(self, runs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Where the strings of some runs start, and their buckets, for some thousand runs at a time."""
+        for k in range(0, len(runs), RUNS):
+            some = runs[k:k + RUNS]
+            lengths = self.after[some] - self.first[some]
+            yield np.repeat(self.first[some] + lengths - np.cumsum(lengths), lengths) + np.arange(lengths.sum()), np.repeat(self.bucket[some], lengths)
 
     def doc_of(self, at: np.ndarray) -> np.ndarray:
         return self.docs[np.searchsorted(self.ends, at, side="right")]
@@ -103,12 +145,7 @@ class Search:
 
     def __init__(self, block: Block):
         self.block, self.repeated, self._round = block, np.zeros((0, 2), dtype=np.int64), 0
-        bucket, at = block.bucket, block.at
-        begins = np.concatenate([[True], (bucket[1:] != bucket[:-1]) | (np.diff(at) != 1)])[:len(bucket)]
-        starts = np.flatnonzero(begins)
-        self._lengths = np.diff(np.append(starts, len(bucket)))
-        self._buckets, self._inverse = np.unique(bucket[starts], return_inverse=True)
-        self._starts = starts
+        self._buckets, self._inverse = np.unique(block.bucket, return_inverse=True)
         self._send_buckets(self._buckets, np.zeros(len(self._buckets), dtype=np.int64))
 
     def _send_buckets(self, buckets: np.ndarray, numbers: np.ndarray) -> None:
@@ -121,22 +158,21 @@ class Search:
         They come up in several runs of strings, or their smallest name stands at several places within
         one run: the first such place in its first string is then not the last one in its last string.
         """
-        block, last = self.block, self._starts + self._lengths - 1
-        window, several = np.arange(HALF + 1), np.bincount(self._inverse, minlength=len(self._buckets)) > 1
-        for k in range(0, len(last), 8192):
-            name = block.bucket[self._starts[k:k + 8192], None]
-            low, high = block.at[self._starts[k:k + 8192]], block.at[last[k:k + 8192]]
+        block, window = self.block, np.arange(HALF + 1)
+        several = np.bincount(self._inverse, minlength=len(self._buckets)) > 1
+        for k in range(0, len(block.first), RUNS):
+            name, low, high = block.bucket[k:k + RUNS, None], block.first[k:k + RUNS], block.after[k:k + RUNS] - 1
             first = low + (block.halves[low[:, None] + window] == name).argmax(axis=1)
             final = high + HALF - (block.halves[high[:, None] + HALF - window] == name).argmax(axis=1)
-            several[self._inverse[k:k + 8192][first != final]] = True
+            several[self._inverse[k:k + RUNS][first != final]] = True
         self._send_buckets(self._buckets, several.astype(np.int64))
 
     def take(self, answer: np.ndarray) -> None:
         block, self._round = self.block, self._round + 1
         if self._round == 1:
             self._open = answer
-            self._is_open = self._spread(self._open)
-            middle = block.at[self._is_open & (block.halves[block.at + HALF // 2] == block.bucket)]
+            runs = np.flatnonzero(answer[self._inverse])
+            middle = np.concatenate([runs[:0], *(at[block.halves[at + HALF // 2] == bucket] for at, bucket in block.strings(runs))])
             joined = np.flatnonzero(np.diff(middle) <= LENGTH)
             joined = joined[np.searchsorted(block.ends, middle[joined], side="right") == np.searchsorted(block.ends, middle[joined + 1], side="right")]
             begin, end = middle[joined], middle[joined + 1] + LENGTH
@@ -144,26 +180,21 @@ class Search:
                          np.concatenate([block.names(middle), block.stretch_names(begin, end)]))
         elif self._round == 2:
             self._learn(answer)
-            left = np.concatenate([[0], np.cumsum(~self.covered())])
-            undecided = self._is_open & (left[block.at + LENGTH] > left[block.at])
+            left = np.zeros(len(block.data) + 1, dtype=np.int32)
+            np.cumsum(~self.covered(), out=left[1:])
+            undecided = left[block.after + LENGTH - 1] > left[block.first]  # a byte of the run's strings is not covered
             marks = np.zeros(len(self._buckets), dtype=np.int64)
-            marks[np.repeat(self._inverse, self._lengths)[undecided]] = 1
+            marks[self._inverse[undecided]] = 1
             self._send_buckets(self._buckets[self._open], marks[self._open])
         elif self._round == 3:
             marked = np.zeros(len(self._buckets), dtype=bool)
             marked[self._open] = answer
-            known = np.zeros(len(block.data), dtype=bool)
-            known[self._repeated_strings()] = True
-            at = block.at[self._spread(marked)]
-            at = at[~known[at]]
+            known, runs = self._repeated_strings(), np.flatnonzero(marked[self._inverse])
+            at = np.concatenate([runs[:0], *(at[~known[at]] for at, _ in block.strings(runs))])
             self._refine(at, at + LENGTH, block.names(at))
         else:
             self._learn(answer)
 
-    def _spread(self, of_bucket: np.ndarray) -> np.ndarray:
-        """A value of each bucket, for all its strings."""
-        return np.repeat(of_bucket[self._inverse], self._lengths)
-
     def _refine(self, start: np.ndarray, end: np.ndarray, names: np.ndarray) -> None:
         """Sorts strings by name; the first of each name in this block speaks for it."""
         checks = self.block.checks(start, end)
@@ -182,11 +213,11 @@ class Search:
         edges = np.zeros(len(self.block.data) + 1, dtype=np.int32)
         np.add.at(edges, starts, 1)
         np.add.at(edges, ends, -1)
-        return np.cumsum(edges[:-1]) > 0
+        return np.cumsum(edges[:-1], dtype=np.int32) > 0
 
     def _repeated_strings(self) -> np.ndarray:
-        """Where the strings start that lie within one repeated stretch."""
-        return np.flatnonzero(self._over(self.repeated[:, 0], self.repeated[:, 1] - LENGTH + 1))
+        """Per byte, whether a string starts there that lies within one repeated stretch."""
+        return self._over(self.repeated[:, 0], self.repeated[:, 1] - LENGTH + 1)
 
     def covered(self) -> np.ndarray:
         """Per byte, whether a repeated string covers it."""
@@ -231,7 +262,7 @@ def text_blocks(docs: DataFrame) -> DataFrame:
 
         for batch in batches:
             for doc, text in zip(batch["doc_id"], batch["text"]):
-                data = (text or "").encode("utf-8", "surrogatepass")
+                data = text or b""
                 if held and size + len(data) > BLOCK_BYTES:
                     yield block()
                     number, held, size = number + 1, [], 0
@@ -242,7 +273,7 @@ def text_blocks(docs: DataFrame) -> DataFrame:
 
     spark = docs.sparkSession
     name, spread = f"text_blocks_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
-    numbered = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(int(_LAST))).alias("doc_id"), "text")
+    numbered = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(int(_LAST))).alias("doc_id"), F.col("text").cast("binary").alias("text"))
     (numbered.mapInPandas(gather, "block long, data binary, docs array<long>, lengths array<int>")
      .write.bucketBy(spread, "block").option("path", f"{shared_folder(spark)}/{name}").saveAsTable(name))
     blocks = spark.table(name)
@@ -304,13 +335,18 @@ def _answer(sent: DataFrame, rounds: int) -> DataFrame:
 
     def answer(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("block")
-        names = [np.frombuffer(x, dtype=np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel() for x in group["names"]]
-        numbers = [np.frombuffer(x, dtype=f"u{w}").astype(np.int64) + b for x, w, b in zip(group["numbers"], group["width"], group["base"])]
-        sizes = np.cumsum([0] + [len(x) for x in names])
-        every, check, number = np.concatenate(names), np.frombuffer(b"".join(group["checks"]), dtype=np.uint32), np.concatenate(numbers)
+        sizes = np.cumsum([0] + [len(x) // 8 for x in group["names"]])
+        every, number = np.empty(sizes[-1], dtype=np.uint64), np.empty(sizes[-1], dtype=np.int64)
+        for a, b, names, numbers, width, base in zip(sizes[:-1], sizes[1:], group["names"], group["numbers"], group["width"], group["base"]):
+            every[a:b].view(np.uint8).reshape(-1, 8)[:] = np.frombuffer(names, dtype=np.uint8).reshape(8, -1).T
+            number[a:b] = np.frombuffer(numbers, dtype=f"u{width}")
+            number[a:b] += base
+        check = np.frombuffer(b"".join(group["checks"]), dtype=np.uint32)
         order = np.lexsort((number, check, every))
-        found = np.zeros(len(every), dtype=bool)
-        found[order] = decide(np.cumsum(_firsts(every[order], check[order])) - 1, number[order])
+        first = _firsts(every[order], check[order])
+        del every, check
+        found = np.zeros(len(order), dtype=bool)
+        found[order] = decide(np.cumsum(first) - 1, number[order])
         return pd.DataFrame({"block": group["block"], "round": rounds, "part": group["part"],
                              "bits": [np.packbits(found[a:b]).tobytes() for a, b in zip(sizes[:-1], sizes[1:])]})
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -84,3 +85,12 @@ def test_rows_that_repeat_an_identifier_lose_the_later_copy(spark):
 def test_strings_with_equal_names_but_other_sums_are_told_apart():
     names, checks = np.array([5, 5, 5, 9], dtype=np.uint64), np.array([1, 1, 2, 2], dtype=np.uint32)
     assert rp._firsts(names, checks).tolist() == [True, False, True, True]
+
+
+def test_a_block_takes_few_bytes_of_memory_for_each_of_its_text():
+    data = np.random.default_rng(1).integers(97, 123, 1_000_000, dtype=np.uint8).tobytes()  # made up for the test
+    tracemalloc.start()
+    rp.Search(rp.Block(data, np.arange(2), np.array([400_000, 600_000]))).count_members()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 * len(data)
