@@ -123,14 +123,13 @@ def telemetry_ingest_stream(spark: SparkSession, landing: str, turbines: DataFra
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         st.write_run(telemetry_quarantine(batch, turbines), quarantine_path, batch_id)
-        clean = clean_telemetry(batch, turbines).withColumn("kmonth", F.trunc(F.to_date("ts"), "month"))
+        month = F.trunc(F.to_date("ts"), "month").alias("kmonth")
         ledger = st.read_or_empty(batch.sparkSession, keys_path, keys_schema)
-        seen = st.only_values(st.before(ledger, batch_id), "kmonth", clean)
-        new = clean.join(seen.select("turbine_id", "ts", "kmonth"), ["turbine_id", "ts", "kmonth"], "left_anti")
-        st.write_run(new.select("turbine_id", "ts", "kmonth"), keys_path, batch_id, ["kmonth"])
-        written = st.read_or_empty(batch.sparkSession, keys_path, keys_schema).where(F.col(st.RUN) == F.lit(int(batch_id)))
-        fresh = clean.join(written.select("turbine_id", "ts"), ["turbine_id", "ts"], "left_semi").drop("kmonth")
-        st.write_run(fresh, clean_path, batch_id, ["site"])
+        seen = st.only_values(st.before(ledger, batch_id), "kmonth", batch.select(month))
+        fresh = clean_telemetry(batch, turbines).join(seen.select("turbine_id", "ts"), ["turbine_id", "ts"], "left_anti")
+        st.write_run(fresh.select(*TELEMETRY_COLUMNS), clean_path, batch_id, ["site"])
+        written = st.read_or_empty(batch.sparkSession, clean_path, st.with_run(schemas.TELEMETRY)).where(F.col(st.RUN) == F.lit(int(batch_id)))
+        st.write_run(written.select("turbine_id", "ts", month), keys_path, batch_id, ["kmonth"])
         batch.unpersist()
 
     writer = landing_stream(spark, landing, schemas.TELEMETRY, max_files_per_trigger).writeStream.foreachBatch(process)
