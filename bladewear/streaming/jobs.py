@@ -178,10 +178,11 @@ def daily_exposure_stream(spark: SparkSession, landing: str, turbines: DataFrame
         ledger_schema = st.with_run(T.StructType(_LEDGER.fields[:-1]), _LEDGER.fields[-1])
         fresh = exposure_readings(batch)
         ledger = st.read_or_empty(spark_, ledger_path, ledger_schema)
-        seen = st.only_values(st.before(ledger, batch_id), "day", fresh)
+        seen = st.only_values(st.before(ledger, batch_id), "day", batch.select(F.to_date("ts").alias("day")))
         new = fresh.join(seen.select("turbine_id", "ts", "day"), ["turbine_id", "ts", "day"],
                          "left_anti").select(*[f.name for f in _LEDGER.fields])
-        st.write_run(new, ledger_path, batch_id, ["day"])
+        # A day's readings gather in few tasks, or each task would write a small file for every day.
+        st.write_run(new.hint("rebalance", "day"), ledger_path, batch_id, ["day"])
         written = st.read_or_empty(spark_, ledger_path, ledger_schema)
         touched = (written.where(F.col(st.RUN) == F.lit(int(batch_id)))
                    .select("site", "farm_id", "turbine_id", "day").distinct())
