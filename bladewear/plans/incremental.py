@@ -15,6 +15,7 @@ half-way is simply run again and overwrites its own partitions (see
 from __future__ import annotations
 
 import datetime
+import math
 import uuid
 from dataclasses import dataclass
 
@@ -57,6 +58,7 @@ INSPECTIONS = T.StructType([
     T.StructField("severity", T.DoubleType()),
 ])
 REGISTER = T.StructType([T.StructField("turbine_id", T.LongType()), T.StructField("dims_hash", T.LongType())])
+READINGS_A_TASK = 400_000
 HALF_YEARS = [datetime.datetime(2023, 7, 1), datetime.datetime(2024, 1, 1), datetime.datetime(2024, 7, 1)]
 
 
@@ -79,15 +81,18 @@ class SnapshotState:
 def _new_readings(state: SnapshotState, telemetry: DataFrame, run: int) -> DataFrame:
     """Readings of a slice whose (turbine_id, ts) no earlier run recorded, with exposure terms.
 
-    The ledger is partitioned by month of ts and read only for the months the slice touches.
+    The ledger is partitioned by month of ts and read only for the months the slice touches. A longer
+    slice is dealt to more tasks, by reading, so the memory of a task does not follow its length.
     """
     spark = telemetry.sparkSession
-    batch = exposure_terms(valid_readings(telemetry, EXPOSURE_INPUTS, with_day=True)).withColumn(
+    timed = telemetry.where(F.col("ts").isNotNull())
+    months = timed.groupBy(F.trunc(F.to_date("ts"), "month").alias("kmonth")).agg(F.count(F.lit(1)).alias("readings")).collect()
+    tasks = math.ceil(sum(m["readings"] for m in months) / READINGS_A_TASK) or 1
+    batch = exposure_terms(valid_readings(timed.repartition(tasks, "turbine_id", "ts"), EXPOSURE_INPUTS, with_day=True)).withColumn(
         "kmonth", F.trunc("day", "month"))
     ledger = state.table(spark, "readings", LEDGER, T.StructField("kmonth", T.DateType()))
-    months = telemetry.select(F.trunc(F.to_date("ts"), "month").alias("kmonth"))
-    seen = st.only_values(st.before(ledger, run), "kmonth", months)
-    fresh = batch.join(seen.select("turbine_id", "ts", "kmonth"), ["turbine_id", "ts", "kmonth"], "left_anti")
+    seen = st.before(ledger, run).where(F.col("kmonth").isin([m["kmonth"] for m in months]))
+    fresh = batch.join(seen.select("turbine_id", "ts"), ["turbine_id", "ts"], "left_anti")
     return fresh.select(*[f.name for f in LEDGER.fields], "kmonth")
 
 

@@ -73,3 +73,16 @@ def test_a_run_stopped_before_its_commit_is_done_again(spark, sf001, monkeypatch
             inc.run_incremental(tables, state)
     assert state.last_committed(spark) == 0
     same(inc.run_incremental(tables, state), fleet_snapshot(tables))
+
+
+def test_a_task_gets_few_readings_however_long_the_slice(spark, tmp_path, monkeypatch):
+    """Readings made up for the test: 2000 of four turbines, each delivered twice."""
+    monkeypatch.setattr(inc, "READINGS_A_TASK", 200)
+    fields = [f.name for f in schemas.TELEMETRY.fields]
+    made = {"turbine_id": "id % 4", "site": "'AAA'", "farm_id": "1", "ts": "timestampadd(MINUTE, id % 2000 * 10, timestamp_ntz'2024-01-01 00:00:00')",
+            "ingested_at": "timestamp_ntz'2024-03-01 00:00:00'", "wind_speed": "8D", "wind_speed_std": "1D", "rotor_rpm": "10D", "rainfall": "0.5D"}
+    telemetry = spark.range(4000).selectExpr(*[f"CAST({made.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS {f.name}"
+                                               for f in schemas.TELEMETRY.fields]).select(*fields)
+    new = inc._new_readings(inc.SnapshotState(str(tmp_path)), telemetry, 0)
+    tasks = [r["count"] for r in new.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(tasks) == 2000 and max(tasks) < 400
