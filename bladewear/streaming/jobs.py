@@ -86,10 +86,13 @@ def ten_minute_rollup_stream(spark: SparkSession, landing: str, out: str, checkp
     s = landing_stream(spark, landing, schemas.TELEMETRY, max_files_per_trigger)
     s = nans_to_nulls(s.where(F.col("ts").isNotNull()))
     s = s.withColumn("event_time", _instant(F.col("ts"))).withWatermark("event_time", lateness)
-    # The smallest structure wins, so what decides between copies comes first; flags put NULLs last.
-    ranked = [field for i, c in enumerate(first_arrival_order(ROLLED_UP)) for field in (c.isNull().alias(f"missing_{i}"), c.alias(f"order_{i}"))]
-    first = s.groupBy("turbine_id", "event_time").agg(F.min(F.struct(*ranked, *ROLLED_UP)).alias("first"))
-    agg = first.select("turbine_id", "event_time", *[f"first.{c}" for c in ROLLED_UP]).groupBy(
+    # The smallest structure wins, so what decides between copies comes first. It is kept for every reading, so it holds each
+    # value once: a missing one as NaN, which sorts last as NULLs do in the batch table.
+    arrival, missing, *_ = first_arrival_order(ROLLED_UP)
+    values = [F.coalesce(c, F.lit(float("nan"))).alias(c) for c in ROLLED_UP]
+    copy = F.struct(arrival.isNull().alias("undated"), arrival.alias("arrival"), missing.alias("missing"), *values)
+    first = s.groupBy("turbine_id", "event_time").agg(F.min(copy).alias("first"))
+    agg = nans_to_nulls(first.select("turbine_id", "event_time", *[f"first.{c}" for c in ROLLED_UP])).groupBy(
         "turbine_id", F.window("event_time", f"{int(minutes)} minutes").alias("w")).agg(
         F.count("turbine_id").alias("readings"),
         F.avg("wind_speed").alias("wind_speed_mean"),
